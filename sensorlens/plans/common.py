@@ -34,17 +34,23 @@ def parsed(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("message
     return parse_messages(raw, keep)
 
 
+RAW_COLUMNS = ("message_id", "received_at", "partition_no")
+
+
+def _raw_columns(keep: tuple[str, ...]) -> tuple[str, ...]:
+    # Columns copied from the raw topic (the message id always); others come from decoding.
+    return tuple(dict.fromkeys(("message_id",) + tuple(c for c in keep if c in RAW_COLUMNS)))
+
+
 def metrics(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the metrics job (calibrated, registered, São Paulo wall time)."""
-    keep_in = tuple(dict.fromkeys(("message_id",) + keep))
-    readings = parsed(spark, data_dir, keep_in).readings
+    readings = parsed(spark, data_dir, _raw_columns(keep)).readings
     return metrics_pipeline(readings, registry(spark, data_dir), keep=keep)
 
 
 def status(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the status job (wifi, channel label, reading age, wall time)."""
-    keep_in = tuple(dict.fromkeys(("message_id",) + keep))
-    readings = parsed(spark, data_dir, keep_in).readings
+    readings = parsed(spark, data_dir, _raw_columns(keep)).readings
     return status_pipeline(readings, registry(spark, data_dir), keep=keep)
 
 

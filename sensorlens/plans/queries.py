@@ -1,0 +1,145 @@
+"""Dashboard queries built from the filter, projection and paging operators."""
+
+from __future__ import annotations
+
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorlens.operators import filters as Fl
+from sensorlens.plans import common
+from sensorlens.sources.tables import read_table
+
+ROW_COLUMNS = ["id", "municipality", "pm2_5", "date"]
+CAPITAL = "Vila Açaí"
+
+
+def filter_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High PM2.5 readings after 1 August 2026 (a number on a time column is epoch ms),
+    excluding saturated humidity; flags rows a municipality == NULL filter would keep."""
+    rows = common.metrics(spark, data_dir)
+    kept = Fl.filter_compare(rows, [("pm2_5", ">=", 35), ("date", ">", 1785542400000),
+                                    ("humidity", "!=", 100)])
+    return kept.select("id", "pm2_5", "humidity", "date", "municipality",
+                       Fl.compare(rows, "municipality", "==", None).alias("null_town"))
+
+
+def filter_in(spark: SparkSession, data_dir: str,
+              values: tuple = (CAPITAL, "Nova Tarumã", None)) -> DataFrame:
+    """IN and NOT IN of a municipality list holding NULL, tagged by branch."""
+    rows = common.metrics(spark, data_dir).select("id", "municipality", "pm2_5", "date")
+    inside = Fl.in_list(rows, "municipality", list(values))
+    return rows.select(F.when(inside, "in").otherwise("not_in").alias("branch"), *rows.columns)
+
+
+def filter_is(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of IS NULL / IS NOT NULL on PM2.5 and IS TRUE / IS FALSE on rule activity."""
+    m = common.metrics(spark, data_dir).agg(
+        F.count_if(Fl.is_test("pm2_5", "IS NULL")).alias("a"),
+        F.count_if(Fl.is_test("pm2_5", "IS NOT NULL")).alias("b"))
+    r = read_table(spark, data_dir, "alert_rules").agg(
+        F.count_if(Fl.is_test("active", "IS TRUE")).alias("c"),
+        F.count_if(Fl.is_test("active", "IS FALSE")).alias("d"))
+    return m.crossJoin(r).selectExpr(
+        "stack(4, 'pm2_5 is null', a, 'pm2_5 is not null', b, 'active is true', c, "
+        "'active is false', d) as (test, matched)")
+
+
+def filter_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ILIKE on municipality and LIKE on pressure's text form, tagged by branch."""
+    rows = common.metrics(spark, data_dir).select("id", "municipality", "pressure", "date")
+    a = rows.filter(Fl.like("municipality", "%açaí%", ignore_case=True)).select(F.lit("ilike").alias("branch"), "*")
+    b = rows.filter(Fl.like("pressure", "10__.%")).select(F.lit("like").alias("branch"), "*")
+    return a.unionByName(b)
+
+
+def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A raw half-open range, the same range on ISO-week buckets, and an open-start range."""
+    rows = common.metrics(spark, data_dir).select("id", "municipality", "pm2_5", "date")
+    since, until = "2026-07-01 00:00:00", "2026-07-15 12:00:00"
+    parts = [("raw", Fl.time_range("date", since, until)),
+             ("week", Fl.time_range("date", since, until, grain="P1W")),
+             ("open", Fl.time_range("date", None, "2026-03-02 00:00:00"))]
+    return reduce(DataFrame.unionByName, [rows.filter(c).select(F.lit(n).alias("branch"), *rows.columns)
+                                          for n, c in parts])
+
+
+RELATIVE_RANGES = ("last day", "last week", "last month", "last quarter", "previous calendar week",
+                   "previous calendar month", "previous calendar year")
+
+
+def filter_relative_range(spark: SparkSession, data_dir: str,
+                          anchor: dt.datetime = dt.datetime(2026, 9, 15)) -> DataFrame:
+    """Relative ranges resolved against an explicit anchor, with the rows in each.
+
+    All ranges are counted in one scan with conditional counts.
+    """
+    bounds = {n: Fl.relative_range(n, anchor) for n in RELATIVE_RANGES}
+    rows = common.metrics(spark, data_dir).select("date")
+    counts = rows.agg(*[F.count_if((F.col("date") >= F.lit(a)) & (F.col("date") < F.lit(b))).alias(f"c{i}")
+                        for i, (a, b) in enumerate(bounds.values())])
+    stack = ", ".join(f"'{n}', timestamp'{a:%Y-%m-%d %H:%M:%S}', timestamp'{b:%Y-%m-%d %H:%M:%S}', c{i}"
+                      for i, (n, (a, b)) in enumerate(bounds.items()))
+    return counts.selectExpr(f"stack({len(bounds)}, {stack}) as (range_name, since, until, readings)")
+
+
+def filter_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A free-form predicate ANDed with a time filter."""
+    rows = common.metrics(spark, data_dir).select("id", "municipality", "pm2_5", "humidity", "date")
+    return Fl.filter_expression(rows, "pm2_5 > humidity / 4 OR municipality IS NULL",
+                                F.col("date") >= F.lit("2026-06-01 00:00:00").cast("timestamp"))
+
+
+def apply_row_policies(spark: SparkSession, data_dir: str,
+                       roles: tuple[str, ...] = ("analista_norte",)) -> DataFrame:
+    """Metrics rows visible to a user with ``roles`` under the row rules."""
+    rows = common.metrics(spark, data_dir, keep=("last_seen", "rssi", "channel_status", "confidence"))
+    kept = Fl.apply_row_policies(rows, read_table(spark, data_dir, "row_rules"), set(roles))
+    return kept.select(*ROW_COLUMNS)
+
+
+def cross_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dashboard selection applied to the metrics, status and history datasets."""
+    datasets = {"metrics": common.metrics(spark, data_dir), "status": common.status(spark, data_dir),
+                "history": common.history(spark, data_dir)}
+    selection = {"municipality": F.col("municipality").isin(CAPITAL),
+                 "status": F.col("status") == "Normal"}
+    applied = Fl.cross_filter(datasets, selection, "date", "2026-07-01", "2026-08-01")
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("dataset"), "rows", F.lit(",".join(skipped)).alias("skipped"))
+        for name, (df, skipped) in applied.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def drill_to_detail(spark: SparkSession, data_dir: str, place: str = CAPITAL, day: str = "2026-08-15",
+                    page_no: int = 2, per_page: int = 20) -> DataFrame:
+    """One page of the raw rows behind a (municipality, day) cell, with the cell's row count.
+
+    The page is a bounded top-k; the total is a one-row aggregate joined to it.
+    """
+    cell = common.metrics(spark, data_dir).filter(
+        (F.col("municipality") == place) & (F.to_date("date") == F.lit(day).cast("date")))
+    order = [F.desc_nulls_last("date")] + [F.asc_nulls_last(c) for c in
+                                          ("id", "pm2_5", "humidity", "temperature", "pressure")]
+    rows = Fl.page(cell, order, per_page, (page_no - 1) * per_page)
+    total = cell.agg(F.count(F.lit(1)).alias("total"))
+    return rows.crossJoin(F.broadcast(total))
+
+
+def select_rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select, exclude and rename columns for display."""
+    return Fl.select_columns(common.metrics(spark, data_dir), ["municipality", "date", "pm2_5", "humidity"],
+                             exclude=["humidity"], rename={"pm2_5": "pm25", "date": "reading_time"})
+
+
+def virtual_dataset(spark: SparkSession, data_dir: str, place: str = CAPITAL,
+                    since: str = "2026-08-01 00:00:00") -> DataFrame:
+    """A parameterised read-only SELECT used as a dataset, then grouped by sensor."""
+    from sensorlens.operators.datasets import virtual_dataset as vd
+    sql = ("SELECT id, municipality, pm2_5, date FROM metrics "
+           "WHERE municipality = :place AND date >= :since")
+    ds = vd(spark, sql, {"metrics": common.metrics(spark, data_dir)},
+            {"place": place, "since": dt.datetime.fromisoformat(since)})
+    return ds.groupBy("id").agg(F.count(F.lit(1)).alias("readings"), F.max("pm2_5").alias("max_pm2_5"))
