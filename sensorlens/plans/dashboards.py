@@ -15,15 +15,14 @@ from sensorlens.operators import aggregates as A
 from sensorlens.operators.sensors import attach_region_code
 from sensorlens.plans import common
 
-PM = F.col("pm2_5")
 
 
 def aggregate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, distinct sensors, sum, mean, min and max of PM2.5 by municipality."""
     return A.aggregate_metrics(common.metrics(spark, data_dir), ["municipality"], {
         "readings": F.count(F.lit(1)), "sensors": F.count_distinct("id"),
-        "sum_pm2_5": F.sum(PM), "avg_pm2_5": F.avg(PM), "min_pm2_5": F.min(PM),
-        "max_pm2_5": F.max(PM)})
+        "sum_pm2_5": F.sum(F.col("pm2_5")), "avg_pm2_5": F.avg(F.col("pm2_5")), "min_pm2_5": F.min(F.col("pm2_5")),
+        "max_pm2_5": F.max(F.col("pm2_5"))})
 
 
 def expression_metrics(spark: SparkSession, data_dir: str, min_rows: int = 100) -> DataFrame:
@@ -39,7 +38,7 @@ def time_series(spark: SparkSession, data_dir: str,
                 grains: tuple[str, ...] = ("PT15M", "P1W_SUNDAY", "P1M")) -> DataFrame:
     """Readings and mean PM2.5 per time bucket and municipality at several grains."""
     out = A.time_series(common.metrics(spark, data_dir), "date", list(grains), ["municipality"],
-                        {"readings": F.count(F.lit(1)), "avg_pm2_5": F.avg(PM)})
+                        {"readings": F.count(F.lit(1)), "avg_pm2_5": F.avg(F.col("pm2_5"))})
     return out.select("grain", "municipality", "bucket", "readings", "avg_pm2_5")
 
 
@@ -56,8 +55,8 @@ def approximate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.metrics(spark, data_dir).groupBy("municipality").agg(
         F.count(F.lit(1)).alias("readings"),
         F.approx_count_distinct("id", 0.02).alias("approx_sensors"),
-        F.percentile_approx(PM, 0.5, 10000).alias("approx_median"),
-        F.percentile_approx(PM, 0.95, 10000).alias("approx_p95"))
+        F.percentile_approx(F.col("pm2_5"), 0.5, 10000).alias("approx_median"),
+        F.percentile_approx(F.col("pm2_5"), 0.95, 10000).alias("approx_p95"))
 
 
 def distinct_values(spark: SparkSession, data_dir: str, search: str = "ar", limit: int = 10
@@ -99,11 +98,11 @@ def summary_table(spark: SparkSession, data_dir: str, top: int = 10) -> DataFram
     """Top municipalities by readings with percentage column and a totals row over all rows."""
     rows = common.metrics(spark, data_dir)
     groups = rows.groupBy("municipality").agg(F.count(F.lit(1)).alias("readings"),
-                                              F.sum(PM).alias("sum_pm2_5"))
+                                              F.sum(F.col("pm2_5")).alias("sum_pm2_5"))
     order = [F.desc("readings"), F.asc_nulls_last("municipality")]
     kept = groups.orderBy(*order).limit(top)
     kept = kept.withColumn("pct_readings", F.col("readings") / F.sum("readings").over(Window.partitionBy()))
-    totals = rows.agg(F.count(F.lit(1)).alias("readings"), F.sum(PM).alias("sum_pm2_5"))
+    totals = rows.agg(F.count(F.lit(1)).alias("readings"), F.sum(F.col("pm2_5")).alias("sum_pm2_5"))
     totals = totals.select(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("municipality"),
                            "readings", "sum_pm2_5", F.lit(None).cast("double").alias("pct_readings"))
     return kept.select(F.lit(False).alias("is_total"), "municipality", "readings", "sum_pm2_5",
@@ -113,17 +112,17 @@ def summary_table(spark: SparkSession, data_dir: str, top: int = 10) -> DataFram
 def drill_by(spark: SparkSession, data_dir: str, place: str = "Vila Açaí") -> DataFrame:
     """Rows of one municipality cell regrouped by sensor."""
     return (common.metrics(spark, data_dir).filter(F.col("municipality") == place)
-            .groupBy("id").agg(F.count(F.lit(1)).alias("readings"), F.avg(PM).alias("avg_pm2_5")))
+            .groupBy("id").agg(F.count(F.lit(1)).alias("readings"), F.avg(F.col("pm2_5")).alias("avg_pm2_5")))
 
 
 def _with_band(df: DataFrame) -> DataFrame:
-    return df.withColumn("band", pm25_band(PM))
+    return df.withColumn("band", pm25_band(F.col("pm2_5")))
 
 
 def calculated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings by municipality, calculated PM2.5 band and calculated hour of day."""
     rows = common.metrics(spark, data_dir).withColumns({
-        "band": pm25_band(PM), "hour": F.hour("date")})
+        "band": pm25_band(F.col("pm2_5")), "hour": F.hour("date")})
     return rows.groupBy("municipality", "band", "hour").agg(F.count(F.lit(1)).alias("readings"))
 
 
@@ -145,7 +144,7 @@ def pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tab of municipality by band with subtotals and grand total (grouping sets)."""
     rows = _with_band(common.metrics(spark, data_dir))
     cube = rows.cube("municipality", "band").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg(PM).alias("avg_pm2_5"),
+        F.count(F.lit(1)).alias("readings"), F.avg(F.col("pm2_5")).alias("avg_pm2_5"),
         F.grouping("municipality").alias("_gm"), F.grouping("band").alias("_gb"))
     return cube.select("municipality", "band", (F.col("_gm") == 1).alias("municipality_total"),
                        (F.col("_gb") == 1).alias("band_total"), "readings", "avg_pm2_5")
@@ -181,7 +180,7 @@ def histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings at every level of municipality -> sensor, with shares of parent and total."""
     out = A.hierarchy_rollup(common.metrics(spark, data_dir), ["municipality", "id"],
-                             {"avg_pm2_5": F.avg(PM)})
+                             {"avg_pm2_5": F.avg(F.col("pm2_5"))})
     return out.select("level", "municipality", "id", "readings", "share_of_parent", "share_of_total",
                       "avg_pm2_5")
 
@@ -233,7 +232,7 @@ def calendar_heatmap(spark: SparkSession, data_dir: str, since: str = "2026-06-0
     rows = common.metrics(spark, data_dir).filter(
         (F.col("date") >= F.lit(since).cast("timestamp")) & (F.col("date") < F.lit(until).cast("timestamp")))
     daily = rows.groupBy(common.day_of().alias("day")).agg(F.count(F.lit(1)).alias("readings"),
-                                                            F.avg(PM).alias("avg_pm2_5"))
+                                                            F.avg(F.col("pm2_5")).alias("avg_pm2_5"))
     return daily.select(F.trunc("day", "month").alias("month"), "day", "readings", "avg_pm2_5")
 
 
@@ -255,7 +254,7 @@ def region_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PM2.5 and readings per region code, for a regional map."""
     rows = attach_region_code(common.metrics(spark, data_dir), common.place_codes(spark, data_dir))
     return (rows.filter(F.col("iso_code").isNotNull()).groupBy(F.col("iso_code").alias("country_id"))
-            .agg(F.avg(PM).alias("avg_pm2_5"), F.count(F.lit(1)).alias("readings")))
+            .agg(F.avg(F.col("pm2_5")).alias("avg_pm2_5"), F.count(F.lit(1)).alias("readings")))
 
 
 def time_bucketed(df: DataFrame, grain: str, col: str = "date") -> DataFrame:

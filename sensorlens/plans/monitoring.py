@@ -21,7 +21,6 @@ from sensorlens.sources.polls import unpack_poll_responses
 from sensorlens.sources.tables import read_table
 from sensorlens.sources.topic import is_json_object
 
-PM = F.col("pm2_5")
 
 
 def sensor_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +130,7 @@ def air_quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = common.history(spark, data_dir).select(F.lit("history").alias("origin"), "municipality", "pm2_5", "date")
     rows = live.unionByName(hist).filter(F.col("date").isNotNull())
     daily = rows.groupBy("origin", "municipality", F.to_date("date").alias("day")).agg(
-        F.avg(PM).alias("avg_pm2_5"), F.count(PM).alias("readings"))
+        F.avg(F.col("pm2_5")).alias("avg_pm2_5"), F.count(F.col("pm2_5")).alias("readings"))
     return attach_region_code(daily, common.place_codes(spark, data_dir)).select(
         "origin", "municipality", "iso_code", "day", "avg_pm2_5", "readings")
 

@@ -18,21 +18,20 @@ from sensorlens.operators.quantiles import quantiles
 from sensorlens.plans import common
 
 M = ["municipality"]
-PM = F.col("pm2_5")
 
 
 def hourly_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series H: mean of non-null PM2.5 per municipality and hour (hours without values absent)."""
-    rows = common.metrics(spark, data_dir).filter(PM.isNotNull() & F.col("date").isNotNull())
+    rows = common.metrics(spark, data_dir).filter(F.col("pm2_5").isNotNull() & F.col("date").isNotNull())
     return rows.groupBy("municipality", epoch_bucket(F.col("date"), 3600).alias("hour")).agg(
-        F.avg(PM).alias("value"))
+        F.avg(F.col("pm2_5")).alias("value"))
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series D: rows per municipality and calendar day (null dates left out)."""
     rows = common.metrics(spark, data_dir).filter(F.col("date").isNotNull())
     return rows.groupBy("municipality", common.day_of().alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"), F.max(PM).alias("max_pm2_5"), F.avg(PM).alias("avg_pm2_5"))
+        F.count(F.lit(1)).alias("readings"), F.max(F.col("pm2_5")).alias("max_pm2_5"), F.avg(F.col("pm2_5")).alias("avg_pm2_5"))
 
 
 def daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean PM2.5 against daily mean humidity: difference, percentage and ratio."""
     rows = common.metrics(spark, data_dir).filter(F.col("date").isNotNull())
     d = rows.groupBy("municipality", common.day_of().alias("day")).agg(
-        F.avg(PM).alias("avg_pm2_5"), F.avg("humidity").alias("avg_humidity"))
+        F.avg(F.col("pm2_5")).alias("avg_pm2_5"), F.avg("humidity").alias("avg_humidity"))
     out = S.compare_metrics(d, "avg_pm2_5", "avg_humidity")
     return out.drop("avg_pm2_5", "avg_humidity")
 
@@ -111,12 +110,12 @@ def resample_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_aggregate(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Mean, median and sum of PM2.5 per municipality in 7-day buckets from the first day,
     empty buckets kept (sum 0, others NULL)."""
-    rows = (common.metrics(spark, data_dir).filter(PM.isNotNull() & F.col("date").isNotNull())
+    rows = (common.metrics(spark, data_dir).filter(F.col("pm2_5").isNotNull() & F.col("date").isNotNull())
             .withColumn("day", common.day_of()))
     start = rows.agg(F.min("day").alias("_start"))
     bucketed = rows.crossJoin(F.broadcast(start)).withColumn(
         "bucket", F.date_add("_start", (F.floor(F.datediff("day", "_start") / days) * days).cast("int")))
-    stats = bucketed.groupBy("municipality", "bucket").agg(F.avg(PM).alias("mean"), F.sum(PM).alias("sum"))
+    stats = bucketed.groupBy("municipality", "bucket").agg(F.avg(F.col("pm2_5")).alias("mean"), F.sum(F.col("pm2_5")).alias("sum"))
     med = quantiles(bucketed, ["municipality", "bucket"], "pm2_5", {"median": 0.5}, "midpoint")
     stats = join_on_keys(stats, med, ["municipality", "bucket"], "left")
     grid = S.day_grid(bucketed.select("municipality", F.col("bucket").alias("day")), M, "day", days) \
@@ -127,9 +126,9 @@ def resample_aggregate(spark: SparkSession, data_dir: str, days: int = 7) -> Dat
 
 def normalize_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PM2.5 per (municipality, hour of day) cell, min-max scaled and ranked within x."""
-    rows = common.metrics(spark, data_dir).filter(PM.isNotNull())
+    rows = common.metrics(spark, data_dir).filter(F.col("pm2_5").isNotNull())
     cells = rows.groupBy(F.col("municipality").alias("x"), F.hour("date").alias("y")).agg(
-        F.avg(PM).alias("metric"))
+        F.avg(F.col("pm2_5")).alias("metric"))
     w = Window.partitionBy("x")
     lo, hi = F.min("metric").over(w), F.max("metric").over(w)
     cells = cells.withColumn("scaled", F.when(hi != lo, (F.col("metric") - lo) / (hi - lo)))
@@ -205,7 +204,7 @@ def join_time_offsets(spark: SparkSession, data_dir: str, since: str = "2026-08-
 
     def daily(lo, hi):
         return rows.filter((F.col("day") >= lo) & (F.col("day") < hi)).groupBy("municipality", "day") \
-            .agg(F.avg(PM).alias("v"))
+            .agg(F.avg(F.col("pm2_5")).alias("v"))
 
     lo, hi = F.lit(since).cast("date"), F.lit(until).cast("date")
     cur = daily(lo, hi).withColumnRenamed("v", "avg_pm2_5")
@@ -232,7 +231,7 @@ def top_series(spark: SparkSession, data_dir: str, n: int = 5, since: str = "202
                 F.col("municipality").alias("_m")))
     kept = rows.join(F.broadcast(best), F.col("municipality").eqNullSafe(F.col("_m")), "left_semi")
     return kept.groupBy("municipality", common.day_of().alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg(PM).alias("avg_pm2_5"))
+        F.count(F.lit(1)).alias("readings"), F.avg(F.col("pm2_5")).alias("avg_pm2_5"))
 
 
 def rank_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +253,7 @@ def rank_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sorted_sensors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list]:
     per = common.metrics(spark, data_dir).groupBy("id").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg(PM).alias("avg_pm2_5"), F.max(PM).alias("_max"))
+        F.count(F.lit(1)).alias("readings"), F.avg(F.col("pm2_5")).alias("avg_pm2_5"), F.max(F.col("pm2_5")).alias("_max"))
     order = [F.desc_nulls_last("_max"), F.asc_nulls_last("readings"), F.asc_nulls_last("id")]
     return per, order
 
