@@ -304,3 +304,15 @@ def period_over_period(spark: SparkSession, data_dir: str, since: str = "2026-08
     change = (F.when((c == 0) & (p == 0), 0.0).when(p == 0, 1.0).when(c == 0, -1.0)
               .otherwise((c - p) / F.abs(p)))
     return out.select("against", "current", "previous", change.alias("change"))
+
+
+def forecast_series(spark: SparkSession, data_dir: str, cutoff: str = "2026-09-01 00:00:00",
+                    horizon_days: int = 14) -> DataFrame:
+    """Hourly mean PM2.5 per municipality fitted before ``cutoff`` and forecast hourly for
+    ``horizon_days`` days, with an 80% interval. Series with an hour of rows but no values
+    are skipped."""
+    from sensorlens.operators.forecast import forecast_series as fit
+    rows = common.metrics(spark, data_dir).filter(F.col("date").isNotNull())
+    hourly = rows.groupBy("municipality", epoch_bucket(F.col("date"), 3600).alias("hour")).agg(
+        F.avg("pm2_5").alias("value"))
+    return fit(hourly, "municipality", "hour", "value", cutoff, horizon_days * 24, 3600)
