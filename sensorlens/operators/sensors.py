@@ -47,27 +47,19 @@ def calibrate_metrics(df: DataFrame, zone: str = DASHBOARD_ZONE) -> DataFrame:
     })
 
 
-def metrics_pipeline(readings: DataFrame, registry: DataFrame, zone: str = DASHBOARD_ZONE,
-                     keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decoded readings -> registered sensors -> calibrated metrics rows.
-
-    Emits ``id, pm2_5, humidity, temperature, pressure, date, municipality`` (plus ``keep``).
-    """
-    enriched = enrich_readings(readings.select(*keep, "id", "pm2_5", "humidity", "temperature",
-                                               "pressure", "date"),
-                               registry, ("municipality",))
+def metrics_columns(enriched: DataFrame, zone: str = DASHBOARD_ZONE, keep: tuple[str, ...] = ()
+                    ) -> DataFrame:
+    """Calibrated metrics rows from readings already joined to the registry."""
     return calibrate_metrics(enriched, zone).select(*METRICS_COLUMNS, *keep)
 
 
-def status_pipeline(readings: DataFrame, registry: DataFrame, zone: str = DASHBOARD_ZONE,
-                    keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decoded readings -> registered sensors -> device status rows.
+def status_columns(enriched: DataFrame, zone: str = DASHBOARD_ZONE, keep: tuple[str, ...] = ()
+                   ) -> DataFrame:
+    """Device status rows from readings already joined to the registry.
 
     The reading age is measured between the two UTC instants before any wall-time shift,
     so daylight-saving changes cannot distort it.
     """
-    enriched = enrich_readings(readings.select(*keep, "id", "last_seen", "rssi", "channel_status",
-                                               "confidence", "date"), registry)
     out = enriched.withColumns({
         "wifi": wifi_strength(F.col("rssi")),
         "status": channel_status_label(F.col("channel_status")),
@@ -79,6 +71,26 @@ def status_pipeline(readings: DataFrame, registry: DataFrame, zone: str = DASHBO
     return out.select(*STATUS_COLUMNS, *keep)
 
 
+def metrics_pipeline(readings: DataFrame, registry: DataFrame, zone: str = DASHBOARD_ZONE,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded readings -> registered sensors -> calibrated metrics rows.
+
+    Emits ``id, pm2_5, humidity, temperature, pressure, date, municipality`` (plus ``keep``).
+    """
+    enriched = enrich_readings(readings.select(*keep, "id", "pm2_5", "humidity", "temperature",
+                                               "pressure", "date"),
+                               registry, ("municipality",))
+    return metrics_columns(enriched, zone, keep)
+
+
+def status_pipeline(readings: DataFrame, registry: DataFrame, zone: str = DASHBOARD_ZONE,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded readings -> registered sensors -> device status rows."""
+    enriched = enrich_readings(readings.select(*keep, "id", "last_seen", "rssi", "channel_status",
+                                               "confidence", "date"), registry)
+    return status_columns(enriched, zone, keep)
+
+
 def attach_region_code(df: DataFrame, place_codes: DataFrame, name_col: str = "municipality"
                        ) -> DataFrame:
     """Left join the region code whose municipality equals the row's name exactly.

@@ -1,19 +1,32 @@
 """Shared inputs of the dashboard queries: the processed outputs derived from a data folder.
 
-Every dashboard query starts from the raw tables of one data folder and derives the rows of
-the processing jobs lazily, so the whole chain (decode, enrich, calibrate, aggregate) is a
-single plan that Catalyst prunes and pushes filters through.
+The expensive step of every sensor query is decoding the raw JSON messages and joining them
+to the registry. As in a deployment, where the processing jobs land their output in a
+stored table that dashboards query, that step runs once per session and data folder: the
+decoded readings (and their registry join) are written as Parquet tables to the session's
+shared checkpoint folder and read back by every query. The written tables also cut the
+lineage, so a lost executor recomputes from them rather than from the raw topic. The
+metrics and status rows are cheap projections over the stored join.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.operators.sensors import metrics_pipeline, status_pipeline
+from sensorlens.operators.sensors import enrich_readings, metrics_columns, status_columns
+from sensorlens.session import scratch_path
 from sensorlens.sources.history import load_history_csv
-from sensorlens.sources.tables import read_table
-from sensorlens.sources.topic import ParsedMessages, parse_messages
+from sensorlens.sources.tables import read_table, table_path
+from sensorlens.sources.topic import READING_COLUMNS, ParsedMessages, parse_messages
+
+RAW_COLUMNS = ("message_id", "received_at", "partition_no")
+REGISTRY_COLUMNS = ("name", "municipality", "latitude", "longitude")
+
+_STORED: dict[tuple, str] = {}
 
 
 def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,30 +41,74 @@ def place_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "place_codes").select("iso_code", "municipality")
 
 
-def parsed(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("message_id",)
-           ) -> ParsedMessages:
-    raw = raw_messages(spark, data_dir).select(*keep, "value")
-    return parse_messages(raw, keep)
+def spread_for_decoding(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan yields fewer partitions.
 
+    A large topic already arrives in many more splits than cores, so it is left as it is
+    (no extra shuffle); a small file with few row groups would otherwise decode on a few
+    cores only.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
-RAW_COLUMNS = ("message_id", "received_at", "partition_no")
+
+def _fingerprint(data_dir: str, names: tuple[str, ...]) -> tuple:
+    parts = []
+    for name in names:
+        try:
+            st = os.stat(table_path(data_dir, name))
+            parts.append((name, st.st_mtime_ns, st.st_size))
+        except OSError:
+            parts.append((name, None, None))
+    return tuple(parts)
+
+
+def stored(spark: SparkSession, data_dir: str, name: str, inputs: tuple[str, ...],
+           build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()`` written once per session, data folder and input version, then read back."""
+    folder = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = (spark.sparkContext.applicationId, folder, name, _fingerprint(data_dir, inputs))
+    path = _STORED.get(key)
+    if path is None:
+        path = scratch_path(spark, name)
+        build().write.mode("errorifexists").parquet(path)
+        _STORED[key] = path
+    return spark.read.parquet(path)
+
+
+def _decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = spread_for_decoding(raw_messages(spark, data_dir).select("message_id", "received_at", "value"))
+    return parse_messages(raw, ("message_id", "received_at")).readings
+
+
+def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw message that is a JSON object as a typed reading, with its message id and
+    arrival time (stored once per session)."""
+    return stored(spark, data_dir, "decoded-readings", ("sensor_messages",), lambda: _decode(spark, data_dir))
+
+
+def parsed(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("message_id",)
+           ) -> ParsedMessages:
+    """Decoded readings with the ``keep`` topic columns, and the undecodable messages."""
+    readings = decoded(spark, data_dir).select(*keep, *READING_COLUMNS)
+    quarantine = parse_messages(raw_messages(spark, data_dir).select(*keep, "value"), keep).quarantine
+    return ParsedMessages(readings, quarantine)
 
 
-def _raw_columns(keep: tuple[str, ...]) -> tuple[str, ...]:
-    # Columns copied from the raw topic (the message id always); others come from decoding.
-    return tuple(dict.fromkeys(("message_id",) + tuple(c for c in keep if c in RAW_COLUMNS)))
+def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded readings joined to every matching registry row (UTC, uncalibrated)."""
+    return stored(spark, data_dir, "registered-readings", ("sensor_messages", "sensor_registry"),
+                  lambda: enrich_readings(decoded(spark, data_dir), registry(spark, data_dir), REGISTRY_COLUMNS))
 
 
 def metrics(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the metrics job (calibrated, registered, São Paulo wall time)."""
-    readings = parsed(spark, data_dir, _raw_columns(keep)).readings
-    return metrics_pipeline(readings, registry(spark, data_dir), keep=keep)
+    return metrics_columns(enriched(spark, data_dir), keep=keep)
 
 
 def status(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the status job (wifi, channel label, reading age, wall time)."""
-    readings = parsed(spark, data_dir, _raw_columns(keep)).readings
-    return status_pipeline(readings, registry(spark, data_dir), keep=keep)
+    return status_columns(enriched(spark, data_dir), keep=keep)
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

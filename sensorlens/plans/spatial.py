@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 from sensorlens.functions.geo import geohash_bounds, geohash_encode, hex_cell, mercator_pixel
 from sensorlens.operators.quantiles import quantiles
 from sensorlens.operators.aggregates import join_on_keys
-from sensorlens.operators.sensors import calibrate_metrics, enrich_readings
+from sensorlens.operators.sensors import calibrate_metrics
 from sensorlens.plans import common
 from sensorlens.sources.tables import read_table
 
 
 def positioned_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics rows with the registry position of the same reading's sensor row."""
-    readings = common.parsed(spark, data_dir).readings.select(
-        "id", "pm2_5", "humidity", "temperature", "pressure", "date")
-    enriched = enrich_readings(readings, common.registry(spark, data_dir), ("municipality", "latitude", "longitude"))
-    return calibrate_metrics(enriched)
+    return calibrate_metrics(common.enriched(spark, data_dir)).select(
+        "id", "pm2_5", "humidity", "temperature", "pressure", "date", "municipality", "latitude", "longitude")
 
 
 def _valid_position(lat: str = "latitude", lon: str = "longitude"):
@@ -28,10 +26,15 @@ def _valid_position(lat: str = "latitude", lon: str = "longitude"):
 
 
 def geohash_rollup(spark: SparkSession, data_dir: str, precision: int = 5) -> DataFrame:
-    """Status rows per geohash cell of the sensor position: readings and distinct sensors."""
+    """Status rows per geohash cell of the sensor position: readings and distinct sensors.
+
+    Rows are first counted per (position, sensor) with a partial aggregate; the geohash is
+    then encoded once per distinct position instead of once per reading.
+    """
     rows = common.status(spark, data_dir).filter(_valid_position())
-    return rows.groupBy(geohash_encode(F.col("latitude"), F.col("longitude"), precision).alias("geohash")).agg(
-        F.count(F.lit(1)).alias("readings"), F.count_distinct("id").alias("sensors"))
+    per_point = rows.groupBy("latitude", "longitude", "id").agg(F.count(F.lit(1)).alias("_n"))
+    cells = per_point.withColumn("geohash", geohash_encode(F.col("latitude"), F.col("longitude"), precision))
+    return cells.groupBy("geohash").agg(F.sum("_n").alias("readings"), F.count_distinct("id").alias("sensors"))
 
 
 def locate_geohashes(spark: SparkSession, data_dir: str) -> DataFrame:
