@@ -97,13 +97,36 @@ def parsed(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("message
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded readings joined to every matching registry row (UTC, uncalibrated)."""
+    # Sorted by reading time inside each file, so Parquet row-group statistics let time-range
+    # filters skip most of a large table.
     return stored(spark, data_dir, "registered-readings", ("sensor_messages", "sensor_registry"),
-                  lambda: enrich_readings(decoded(spark, data_dir), registry(spark, data_dir), REGISTRY_COLUMNS))
+                  lambda: enrich_readings(decoded(spark, data_dir), registry(spark, data_dir), REGISTRY_COLUMNS)
+                  .sortWithinPartitions("date"))
 
 
-def metrics(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows of the metrics job (calibrated, registered, São Paulo wall time)."""
-    return metrics_columns(enriched(spark, data_dir), keep=keep)
+def utc_prefilter(df: DataFrame, since: str | None, until: str | None, col: str = "date") -> DataFrame:
+    """A coarse filter on the UTC reading time that reaches the Parquet scan.
+
+    Range bounds are given in wall time, which no zone shifts by more than a day; the exact
+    bound is applied afterwards on the wall-time column.
+    """
+    if since is not None:
+        df = df.filter(F.col(col) >= F.lit(since).cast("timestamp") - F.expr("INTERVAL 1 DAY"))
+    if until is not None:
+        df = df.filter(F.col(col) < F.lit(until).cast("timestamp") + F.expr("INTERVAL 1 DAY"))
+    return df
+
+
+def metrics(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), since: str | None = None,
+            until: str | None = None) -> DataFrame:
+    """Rows of the metrics job (calibrated, registered, São Paulo wall time), optionally only
+    those with ``since <= date < until`` (wall time)."""
+    rows = metrics_columns(utc_prefilter(enriched(spark, data_dir), since, until), keep=keep)
+    if since is not None:
+        rows = rows.filter(F.col("date") >= F.lit(since).cast("timestamp"))
+    if until is not None:
+        rows = rows.filter(F.col("date") < F.lit(until).cast("timestamp"))
+    return rows
 
 
 def status(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -229,8 +229,7 @@ def hierarchy_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_heatmap(spark: SparkSession, data_dir: str, since: str = "2026-06-01",
                      until: str = "2026-09-01") -> DataFrame:
     """Readings and mean PM2.5 per day within each month of [since, until)."""
-    rows = common.metrics(spark, data_dir).filter(
-        (F.col("date") >= F.lit(since).cast("timestamp")) & (F.col("date") < F.lit(until).cast("timestamp")))
+    rows = common.metrics(spark, data_dir, since=since, until=until)
     daily = rows.groupBy(common.day_of().alias("day")).agg(F.count(F.lit(1)).alias("readings"),
                                                             F.avg(F.col("pm2_5")).alias("avg_pm2_5"))
     return daily.select(F.trunc("day", "month").alias("month"), "day", "readings", "avg_pm2_5")

@@ -119,8 +119,8 @@ def drill_to_detail(spark: SparkSession, data_dir: str, place: str = CAPITAL, da
 
     The page is a bounded top-k; the total is a one-row aggregate joined to it.
     """
-    cell = common.metrics(spark, data_dir).filter(
-        (F.col("municipality") == place) & (F.to_date("date") == F.lit(day).cast("date")))
+    next_day = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
+    cell = common.metrics(spark, data_dir, since=day, until=next_day).filter(F.col("municipality") == place)
     order = [F.desc_nulls_last("date")] + [F.asc_nulls_last(c) for c in
                                           ("id", "pm2_5", "humidity", "temperature", "pressure")]
     rows = Fl.page(cell, order, per_page, (page_no - 1) * per_page)

@@ -61,8 +61,7 @@ def daily_pm25_by_municipality(spark: SparkSession, data_dir: str,
     partial (map-side) then final hash aggregate on (day, municipality), and only the small
     aggregate meets the broadcast place list.
     """
-    rows = common.metrics(spark, data_dir).filter(
-        (F.col("date") >= F.lit(since).cast("timestamp")) & (F.col("date") < F.lit(until).cast("timestamp")))
+    rows = common.metrics(spark, data_dir, since=since, until=until)
     daily = rows.groupBy(common.day_of().alias("day"), "municipality").agg(
         F.avg("pm2_5").alias("avg_pm2_5"), F.count("pm2_5").alias("readings"))
     return attach_region_code(daily, common.place_codes(spark, data_dir)).select(

@@ -224,8 +224,7 @@ def top_series(spark: SparkSession, data_dir: str, n: int = 5, since: str = "202
 
     The ranking is a bounded top-n; its ``n`` keys are broadcast into a null-safe semi join.
     """
-    rows = common.metrics(spark, data_dir).filter(
-        (F.col("date") >= F.lit(since).cast("timestamp")) & (F.col("date") < F.lit(until).cast("timestamp")))
+    rows = common.metrics(spark, data_dir, since=since, until=until)
     best = (rows.groupBy("municipality").agg(F.count(F.lit(1)).alias("_n"))
             .orderBy(F.desc("_n"), F.asc_nulls_last("municipality")).limit(n).select(
                 F.col("municipality").alias("_m")))
