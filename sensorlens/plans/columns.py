@@ -15,6 +15,18 @@ from sensorlens.sources.tables import read_table
 PLAIN_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+# Reference SQL (DuckDB dialect) for the poll-time normalisation; times are UTC.
+NORMALIZE_TIMESTAMPS_SQL = """
+SELECT poll_id,
+       make_timestamp(time_stamp * 1000000) AS response_time,
+       make_timestamp(data_time_stamp * 1000000) AS data_time,
+       make_timestamp(data_time_stamp * 1000000) - INTERVAL 5 HOUR AS local_data_time,
+       make_timestamp(data_time_stamp * 1000000) - INTERVAL 5 HOUR + INTERVAL 1 DAY AS shifted,
+       time_stamp - data_time_stamp AS lag_seconds
+FROM poll_responses
+"""
+
+
 def normalize_timestamps(spark: SparkSession, data_dir: str, offset_hours: int = -5,
                          shift: str = "1 DAY") -> DataFrame:
     """Poll envelope times as timestamps, with an hour offset and a shift applied."""

@@ -14,6 +14,7 @@ from sensorlens.functions.timegrains import time_bucket
 from sensorlens.operators import aggregates as A
 from sensorlens.operators.sensors import attach_region_code
 from sensorlens.plans import common
+from sensorlens.plans.pipelines import METRICS_SQL
 
 
 
@@ -258,3 +259,44 @@ def region_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_bucketed(df: DataFrame, grain: str, col: str = "date") -> DataFrame:
     return df.withColumn("bucket", time_bucket(F.col(col), grain))
+
+
+# Reference SQL (DuckDB dialect) for aggregates over the metrics rows.
+AGGREGATE_METRICS_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT municipality, count(*) AS readings, count(DISTINCT id) AS sensors, sum(pm2_5) AS sum_pm2_5,
+       avg(pm2_5) AS avg_pm2_5, min(pm2_5) AS min_pm2_5, max(pm2_5) AS max_pm2_5
+FROM m GROUP BY municipality
+"""
+
+EXPRESSION_METRICS_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT municipality, count(*) FILTER (WHERE pm2_5 >= 35.5) AS unhealthy_readings,
+       avg(humidity) AS avg_humidity, max(pm2_5) - min(pm2_5) AS spread
+FROM m GROUP BY municipality HAVING count(*) >= 100
+"""
+
+CALCULATED_COLUMNS_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT municipality,
+       CASE WHEN pm2_5 < 12 THEN 'good' WHEN pm2_5 < 35.5 THEN 'moderate' WHEN pm2_5 >= 35.5 THEN 'unhealthy' END AS band,
+       CAST(hour(date) AS INTEGER) AS hour, count(*) AS readings
+FROM m GROUP BY 1, 2, 3
+"""
+
+RESULT_COUNT_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+g AS (SELECT municipality, CAST(date AS DATE) AS day, count(*) AS n FROM m GROUP BY 1, 2)
+SELECT count(*) AS groups, CAST(COALESCE(sum(n), 0) AS BIGINT) AS readings FROM g
+"""
+
+DRILL_BY_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT id, count(*) AS readings, avg(pm2_5) AS avg_pm2_5 FROM m WHERE municipality = 'Vila Açaí' GROUP BY id
+"""
+
+REGION_METRIC_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT p.iso_code AS country_id, avg(m.pm2_5) AS avg_pm2_5, count(*) AS readings
+FROM m JOIN place_codes p ON m.municipality = p.municipality GROUP BY p.iso_code
+"""

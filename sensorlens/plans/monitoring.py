@@ -171,6 +171,16 @@ def annotate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("day", "readings", "annotation_id", "layer", "short_descr")
 
 
+# Reference SQL (DuckDB dialect) for the country lookup.
+ATTACH_COUNTRY_SQL = """
+SELECT c.c_custkey, COALESCE(n.n_name, 'XXX') AS country_name,
+       CASE WHEN n.n_nationkey IS NOT NULL THEN r.r_name END AS region_name
+FROM customer c
+LEFT JOIN nation n ON c.c_nationkey = n.n_nationkey
+LEFT JOIN region r ON n.n_regionkey = r.r_regionkey
+"""
+
+
 def attach_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with their country name and region from the nation table; 'XXX' if unmatched."""
     nation = read_table(spark, data_dir, "nation").select("n_nationkey", "n_name", "n_regionkey")

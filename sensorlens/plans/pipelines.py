@@ -16,6 +16,44 @@ from sensorlens.sources.polls import unpack_poll_responses as unpack
 from sensorlens.sources.tables import read_table
 
 
+# Reference SQL (DuckDB dialect, tables as views under their own names) for the metrics
+# job's rows: JSON-object messages, typed fields, the registry join on the integer id,
+# calibration rounded half up on the decimal value, and the São Paulo wall time.
+METRICS_SQL = r"""
+WITH objects AS (
+  SELECT message_id, value FROM sensor_messages
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'),
+decoded AS (
+  SELECT message_id,
+    CASE json_type(value, '$.id') WHEN 'VARCHAR' THEN json_extract_string(value, '$.id')
+         WHEN 'BIGINT' THEN CAST(json_extract(value, '$.id') AS VARCHAR)
+         WHEN 'UBIGINT' THEN CAST(json_extract(value, '$.id') AS VARCHAR) END AS id,
+    CASE WHEN json_type(value, '$.pm2_5') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(value, '$.pm2_5') AS DOUBLE) END AS pm2_5,
+    CASE WHEN json_type(value, '$.humidity') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(value, '$.humidity') AS INTEGER) END AS humidity,
+    CASE WHEN json_type(value, '$.temperature') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(value, '$.temperature') AS DOUBLE) END AS temperature,
+    CASE WHEN json_type(value, '$.pressure') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(value, '$.pressure') AS DOUBLE) END AS pressure,
+    CASE WHEN json_type(value, '$.date') = 'VARCHAR'
+              AND regexp_matches(json_extract_string(value, '$.date'), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$')
+         THEN CAST(TRY_CAST(CASE WHEN regexp_matches(json_extract_string(value, '$.date'), '(Z|[+-]\d{2}:\d{2})$')
+                                 THEN replace(json_extract_string(value, '$.date'), 'Z', '+00:00')
+                                 ELSE json_extract_string(value, '$.date') || '+00:00' END AS TIMESTAMPTZ) AS TIMESTAMPTZ)
+         WHEN json_type(value, '$.date') IN ('BIGINT', 'UBIGINT') THEN to_timestamp(CAST(json_extract_string(value, '$.date') AS BIGINT)) END AS date
+  FROM objects),
+joined AS (
+  SELECT CAST(r.id AS VARCHAR) AS id, d.pm2_5, d.humidity, d.temperature, d.pressure, d.date, r.municipality
+  FROM decoded d JOIN sensor_registry r
+    ON regexp_matches(d.id, '^\s*[+-]?\d{1,18}\s*$') AND TRY_CAST(trim(d.id) AS BIGINT) = r.id)
+SELECT id,
+  CASE WHEN pm2_5 = 0 THEN 0.0 ELSE CAST(round(CAST(CAST(0.5 * pm2_5 - 0.66 AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS pm2_5,
+  CAST(round(CAST(humidity AS DECIMAL(12, 0)) * 1.04, 2) AS DOUBLE) AS humidity,
+  CASE WHEN temperature = 0 THEN 0.0 ELSE CAST(round(CAST(CAST((temperature - 40.0) * 5.0 / 9.0 AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS temperature,
+  CAST(round(CAST(CAST(pressure AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS pressure,
+  timezone('America/Sao_Paulo', date) AS date,
+  municipality
+FROM joined
+"""
+
+
 def parse_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message that is a JSON object, as one typed reading row."""
     return common.parsed(spark, data_dir).readings
@@ -66,3 +104,19 @@ def daily_pm25_by_municipality(spark: SparkSession, data_dir: str,
         F.avg("pm2_5").alias("avg_pm2_5"), F.count("pm2_5").alias("readings"))
     return attach_region_code(daily, common.place_codes(spark, data_dir)).select(
         "day", "municipality", "iso_code", "avg_pm2_5", "readings")
+
+
+DAILY_PM25_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT CAST(m.date AS DATE) AS day, m.municipality, p.iso_code, avg(m.pm2_5) AS avg_pm2_5,
+       count(m.pm2_5) AS readings
+FROM m LEFT JOIN place_codes p ON m.municipality = p.municipality
+WHERE m.date >= TIMESTAMP '2026-06-01' AND m.date < TIMESTAMP '2026-09-01'
+GROUP BY CAST(m.date AS DATE), m.municipality, p.iso_code
+"""
+
+REGION_CODES_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT m.id, m.municipality, p.iso_code, m.pm2_5, m.date
+FROM m LEFT JOIN place_codes p ON m.municipality = p.municipality
+"""

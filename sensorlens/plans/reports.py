@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sensorlens.functions.stats import student_t_p_value
 from sensorlens.operators import flows as Fw
 from sensorlens.plans import common
+from sensorlens.plans.pipelines import METRICS_SQL
 from sensorlens.sources.tables import read_table
 
 CAPITAL = "Vila Açaí"
@@ -165,3 +166,51 @@ def expand_tree(spark: SparkSession, data_dir: str, root: str = "r3") -> DataFra
         F.concat(F.lit("n"), F.col("c_nationkey").cast("string")).alias("parent"))
     nodes = reduce(DataFrame.unionByName, [region, nation, cust])
     return Fw.expand_tree(nodes, root)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for the trade-flow
+# reports; tests compare the Spark results with these.
+TRADE_EDGES_SQL = """
+SELECT sn.n_name AS source, cn.n_name AS target, SUM(l.l_extendedprice) AS value
+FROM lineitem l
+JOIN orders o ON l.l_orderkey = o.o_orderkey
+JOIN customer c ON o.o_custkey = c.c_custkey
+JOIN supplier s ON l.l_suppkey = s.s_suppkey
+JOIN nation sn ON s.s_nationkey = sn.n_nationkey
+JOIN nation cn ON c.c_nationkey = cn.n_nationkey
+GROUP BY sn.n_name, cn.n_name
+"""
+
+FLOW_EDGES_SQL = f"""
+WITH e AS ({TRADE_EDGES_SQL})
+SELECT source, target, value,
+       value / SUM(value) OVER (PARTITION BY source) AS share_of_source,
+       value / SUM(value) OVER (PARTITION BY target) AS share_of_target
+FROM e
+"""
+
+NODE_WEIGHTS_SQL = f"""
+WITH e AS ({TRADE_EDGES_SQL}),
+kept AS (SELECT * FROM e WHERE value IS NOT NULL AND value <> 0),
+ends AS (SELECT target AS node, value AS w_in, 0.0 AS w_out FROM kept
+         UNION ALL SELECT source AS node, 0.0 AS w_in, value AS w_out FROM kept)
+SELECT node, SUM(w_in) AS weight_in, SUM(w_out) AS weight_out, SUM(w_in) + SUM(w_out) AS total
+FROM ends GROUP BY node
+"""
+
+FLOW_MATRIX_SQL = f"""
+WITH e AS ({TRADE_EDGES_SQL}),
+nodes AS (SELECT source AS n FROM e UNION SELECT target FROM e)
+SELECT t.n AS target, s.n AS source, COALESCE(e.value, 0.0) AS value
+FROM nodes t CROSS JOIN nodes s
+LEFT JOIN e ON e.source = s.n AND e.target = t.n
+"""
+
+
+CLASSIFY_BREAKS_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT CASE WHEN pm2_5 IS NULL THEN NULL WHEN pm2_5 < 0 THEN 0 WHEN pm2_5 < 12 THEN 1 WHEN pm2_5 < 35.5 THEN 2
+            WHEN pm2_5 < 55.5 THEN 3 WHEN pm2_5 < 150.5 THEN 4 WHEN pm2_5 < 250.5 THEN 5 ELSE 6 END AS band,
+       count(*) AS readings
+FROM m GROUP BY 1
+"""

@@ -45,6 +45,16 @@ def locate_geohashes(spark: SparkSession, data_dir: str) -> DataFrame:
                         "_b.south", "_b.north", "_b.west", "_b.east")
 
 
+# Reference SQL (DuckDB dialect) for the coordinate check.
+CLEAN_COORDINATES_SQL = """
+SELECT id, longitude AS lon, latitude AS lat,
+       CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
+            WHEN latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180 THEN 'out_of_range'
+       END AS reason
+FROM sensor_registry
+"""
+
+
 def clean_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry positions as (lon, lat) with a reason for unusable rows instead of failing."""
     reg = common.registry(spark, data_dir)
