@@ -9,6 +9,7 @@ per group on that group's window checks only (one row per window, not per readin
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def evaluate_alerts(values: DataFrame, rules: DataFrame) -> DataFrame:
     dated = values.filter(F.col("date").isNotNull())
     secs = F.unix_micros("date") / 1_000_000
     span = dated.agg(F.min(secs).alias("_lo"), F.max(secs).alias("_hi"))
-    places = dated.filter(F.col("municipality").isNotNull()).select("municipality").distinct()
+    places = values.filter(F.col("municipality").isNotNull()).select("municipality").distinct()
     w = F.col("window_seconds")
     scoped = active.crossJoin(F.broadcast(span))
     per_rule_places = (scoped.filter(F.col("_scope").isNull()).crossJoin(places)
@@ -69,23 +70,65 @@ def evaluate_alerts(values: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _grace_states(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("window_start")
-    last = None
-    states = []
-    for ws, fire, grace in zip(pdf["window_start"], pdf["fired"], pdf["grace_seconds"]):
-        if last is not None and ws < last + pd.Timedelta(seconds=int(grace)):
-            states.append("grace")
-        elif bool(fire):
-            states.append("fired")
-            last = ws
+    """Grace-period states of one rule's checks, series by series in time order."""
+    pdf = pdf.sort_values(["municipality", "window_start"], na_position="first", kind="stable")
+    towns = pdf["municipality"].to_numpy()
+    starts = pdf["window_start"].to_numpy(dtype="datetime64[us]").astype("int64")
+    fires = pdf["fired"].fillna(False).to_numpy(dtype=bool)
+    graces = pdf["grace_seconds"].to_numpy(dtype="int64") * 1_000_000
+    states = np.empty(len(pdf), dtype=object)
+    last, prev_town, first = 0, None, True
+    for i in range(len(pdf)):
+        if first or towns[i] != prev_town:
+            last_set, prev_town, first = False, towns[i], False
+        if last_set and starts[i] < last + graces[i]:
+            states[i] = "grace"
+        elif fires[i]:
+            states[i] = "fired"
+            last, last_set = starts[i], True
         else:
-            states.append("ok")
-    return pd.DataFrame({"rule_id": pdf["rule_id"].to_numpy(), "municipality": pdf["municipality"].to_numpy(),
+            states[i] = "ok"
+    return pd.DataFrame({"rule_id": pdf["rule_id"].to_numpy(), "municipality": towns,
                          "window_start": pdf["window_start"].to_numpy(), "state": states})
 
 
 def alert_states(checks: DataFrame, rules: DataFrame) -> DataFrame:
     """Notification state of every check: 'fired', 'grace' (within ``grace_seconds`` after
-    the last fired check, whatever its value) or 'ok'. Grace checks never extend the period."""
+    the last fired check, whatever its value) or 'ok'. Grace checks never extend the period.
+
+    Each rule's checks (one row per municipality and window, so bounded by the time span, not
+    by the number of readings) are processed in one pandas call.
+    """
+    with_grace = checks.join(F.broadcast(rules.select("rule_id", "grace_seconds")), "rule_id")
+    return with_grace.groupBy("rule_id").applyInPandas(_grace_states, STATE_SCHEMA)
+
+
+STREAM_STATE_SCHEMA = T.StructType([T.StructField("last_fired", T.TimestampType())])
+
+
+def _grace_stream(key, batches, state):
+    """Streaming grace states per (rule, municipality): the last fired time is the state."""
+    last = state.get[0] if state.exists else None
+    out = []
+    for pdf in batches:
+        for row in pdf.sort_values("window_start").itertuples(index=False):
+            ws = pd.Timestamp(row.window_start)
+            if last is not None and ws < pd.Timestamp(last) + pd.Timedelta(seconds=int(row.grace_seconds)):
+                st = "grace"
+            elif bool(row.fired):
+                st, last = "fired", ws
+            else:
+                st = "ok"
+            out.append((row.rule_id, row.municipality, ws, st))
+    if last is not None:
+        state.update((pd.Timestamp(last).to_pydatetime(),))
+    if out:
+        yield pd.DataFrame(out, columns=["rule_id", "municipality", "window_start", "state"])
+
+
+def alert_states_stream(checks: DataFrame, rules: DataFrame) -> DataFrame:
+    """Streaming form of ``alert_states``: checks arrive in window order per rule and
+    municipality; the last fired time per key is kept in state between micro-batches."""
     with_grace = checks.join(F.broadcast(rules.select("rule_id", "grace_seconds")), "rule_id")
-    return with_grace.groupBy("rule_id", "municipality").applyInPandas(_grace_states, STATE_SCHEMA)
+    return with_grace.groupBy("rule_id", "municipality").applyInPandasWithState(
+        _grace_stream, STATE_SCHEMA, STREAM_STATE_SCHEMA, "append", "NoTimeout")

@@ -63,9 +63,11 @@ def paired_t_test(spark: SparkSession, data_dir: str, control: str = CAPITAL, al
     daily = rows.groupBy("municipality", common.day_of().alias("day")).agg(F.avg(F.col("pm2_5")).alias("v"))
     ctrl = daily.filter(F.col("municipality") == control).select("day", F.col("v").alias("c"))
     others = daily.filter(F.col("municipality").isNotNull() & (F.col("municipality") != control))
-    pairs = others.join(ctrl, "day").withColumn("d", F.col("c") - F.col("v"))
+    # Left join: a municipality without any day shared with the control still gets a row (n 0).
+    pairs = others.join(ctrl, "day", "left").withColumn("d", F.col("c") - F.col("v"))
+    paired = F.col("c").isNotNull()
     g = pairs.groupBy("municipality").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("v").alias("sv"), F.sum("c").alias("sc"),
+        F.count("c").alias("n"), F.sum(F.when(paired, F.col("v"))).alias("sv"), F.sum("c").alias("sc"),
         F.sum("d").alias("sd"), F.sum(F.col("d") * F.col("d")).alias("sd2"))
     n = F.col("n")
     denom = n * F.col("sd2") - F.col("sd") * F.col("sd")
