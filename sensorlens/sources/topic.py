@@ -140,9 +140,14 @@ def parse_messages(raw: DataFrame, keep: tuple[str, ...] = ("message_id",)) -> P
     return ParsedMessages(readings, quarantine)
 
 
+# Timestamps in message bodies keep microseconds, so a decode of the body is exact.
+LOSSLESS_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def encode_messages(df: DataFrame) -> DataFrame:
     """One JSON object per row in a ``value`` column, NULL fields written out."""
-    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("value"))
+    return df.select(F.to_json(F.struct(*df.columns), {
+        "ignoreNullFields": "false", "timestampFormat": LOSSLESS_TIME}).alias("value"))
 
 
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,

@@ -194,3 +194,24 @@ def test_status_paths_collapse_repeats(spark):
     df = spark.createDataFrame(rows, "id string, status string, date timestamp")
     got = {tuple(r["path"]): r["sensors"] for r in status_paths(df, 3, 5).collect()}
     assert got == {("N",): 6, ("N", "A"): 5, ("N", "A", "N"): 5}
+
+
+def test_export_csv_defuses_formulas(spark, tmp_path):
+    from sensorlens.sources.files import export_csv
+    # Cell texts made up for the test, including spreadsheet formula look-alikes.
+    df = spark.createDataFrame([("=SUM(A1)", -5.0), ("  @cmd|x", 1.0), ("plain", 2.0), ("-7", 3.0)],
+                               "name string, v double")
+    export_csv(df, str(tmp_path / "out"), labels={"name": "=label"})
+    back = spark.read.option("header", True).csv(str(tmp_path / "out"))
+    assert back.columns == ["'=label", "v"]
+    got = sorted(r[0] for r in back.collect())
+    assert got == sorted(["'=SUM(A1)", "'  @cmd\\|x", "plain", "-7"])
+
+
+def test_json_export_turns_large_integers_to_text(spark, tmp_path):
+    from sensorlens.sources.files import export_json
+    df = spark.createDataFrame([(1, 2 ** 60), (2, 5)], "a long, b long")
+    export_json(df, str(tmp_path / "j"))
+    rows = [r.value for r in spark.read.text(str(tmp_path / "j")).collect()]
+    assert any('"b":"1152921504606846976"' in r for r in rows) and any('"b":"5"' in r for r in rows)
+    assert all('"a":1' in r or '"a":2' in r for r in rows)

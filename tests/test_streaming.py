@@ -104,3 +104,30 @@ def test_history_replay_blocks(spark, small_dir):
     jobs.run_history_job(spark, f"{run}/topic", f"{run}/out", f"{run}/ckpt").awaitTermination()
     out = jobs.read_processed(spark, f"{run}/out", HISTORY_SCHEMA)
     assert _rows(out) == _rows(lines)
+
+
+def test_alert_states_stream_equals_batch(spark):
+    import datetime as dt
+
+    from sensorlens.operators import alerts as Al
+    staging = tempfile.mkdtemp(prefix="checks-")
+    t = [dt.datetime(2026, 1, 1, h) for h in range(8)]
+    fired = [True, True, True, False, True, True, False, True]
+    rows = [(1, "m", ts, f) for ts, f in zip(t, fired)] + [(1, "n", ts, not f) for ts, f in zip(t, fired)]
+    schema = "rule_id long, municipality string, window_start timestamp, fired boolean"
+    # Two files arriving in order: each key's checks are split across micro-batches.
+    spark.createDataFrame([r for r in rows if r[2].hour < 4], schema).write.parquet(f"{staging}/a")
+    rules = spark.createDataFrame([(1, 7200)], "rule_id long, grace_seconds long")
+    run = tempfile.mkdtemp(prefix="alert-stream-")
+    stream = spark.readStream.schema(schema).parquet(f"{staging}/*")
+    q = (Al.alert_states_stream(stream, rules).writeStream.format("parquet")
+         .option("checkpointLocation", f"{run}/ckpt").trigger(availableNow=True).start(f"{run}/out"))
+    q.awaitTermination()
+    spark.createDataFrame([r for r in rows if r[2].hour >= 4], schema).write.parquet(f"{staging}/b")
+    stream = spark.readStream.schema(schema).parquet(f"{staging}/*")
+    q = (Al.alert_states_stream(stream, rules).writeStream.format("parquet")
+         .option("checkpointLocation", f"{run}/ckpt").trigger(availableNow=True).start(f"{run}/out"))
+    q.awaitTermination()
+    streamed = spark.read.parquet(f"{run}/out")
+    batch = Al.alert_states(spark.createDataFrame(rows, schema), rules)
+    assert _rows(streamed.select(*batch.columns)) == _rows(batch)
