@@ -49,10 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     A cluster names it in ``spark.checkpoint.dir``; that setting wins. Only when it is unset
     (a local session, as in tests) a fresh folder is created for this application.
     """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        sc.setCheckpointDir(configured)
         return configured
+    already = sc.getCheckpointDir()
+    if already:
+        return already
     app = spark.sparkContext.applicationId
     if app not in _LOCAL_CHECKPOINTS:
         _LOCAL_CHECKPOINTS[app] = tempfile.mkdtemp(prefix="sensorlens-ckpt-")

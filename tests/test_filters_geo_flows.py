@@ -98,7 +98,7 @@ def test_geohash_known_point(spark):
     assert b["north"] - b["south"] == pytest.approx(180 / 2 ** 12)
 
 
-def _hex_reference(x, y, s):
+def _hex_python(x, y, s):
     q, r = (math.sqrt(3) / 3 * x - y / 3) / s, (2 / 3 * y) / s
     z = -q - r
     rq, rr, rz = round(q), round(r), round(z)
@@ -115,7 +115,7 @@ def test_hex_cells(spark):
     df = spark.createDataFrame(pts, "x double, y double")
     q, r = hex_cell(F.col("x"), F.col("y"), 0.1)
     got = [(row["q"], row["r"]) for row in df.select(q.alias("q"), r.alias("r")).collect()]
-    assert got == [_hex_reference(x, y, 0.1) for x, y in pts]
+    assert got == [_hex_python(x, y, 0.1) for x, y in pts]
 
 
 def test_peel_cycles(spark):

@@ -45,7 +45,7 @@ def _is_num(v):
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 
 
-def reference_decode(value):
+def python_decode(value):
     """Plain-Python decoding of one message body; None when it is not a JSON object."""
     try:
         obj = json.loads(value, parse_float=float) if value is not None else None
@@ -71,7 +71,7 @@ def _as_utc(t):
     return None if t is None else t.replace(tzinfo=UTC)
 
 
-def test_parse_matches_reference_on_made_up_rows(spark):
+def test_parse_matches_python_decoder_on_made_up_rows(spark):
     # Message bodies made up for the test, covering the dirty cases of the topic.
     bodies = [
         '{"id":"23176","pm2_5":7.47,"humidity":69,"temperature":93.2,"pressure":1026.136,'
@@ -88,7 +88,7 @@ def test_parse_matches_reference_on_made_up_rows(spark):
     got = {r["message_id"]: r.asDict() for r in parsed.readings.collect()}
     quarantined = {r["message_id"] for r in parsed.quarantine.collect()}
     for i, body in enumerate(bodies):
-        want = reference_decode(body)
+        want = python_decode(body)
         if want is None:
             assert i in quarantined and i not in got, body
             continue
@@ -98,7 +98,7 @@ def test_parse_matches_reference_on_made_up_rows(spark):
             assert actual == v, (body, k, actual, v)
 
 
-def test_parse_matches_reference_on_stored_topic(spark, small_dir):
+def test_parse_matches_python_decoder_on_stored_topic(spark, small_dir):
     path = os.path.join(small_dir, "sensor_messages.parquet")
     table = pq.read_table(path, columns=["message_id", "value"]).to_pylist()
     raw = spark.read.parquet(path)
@@ -107,7 +107,7 @@ def test_parse_matches_reference_on_stored_topic(spark, small_dir):
     quarantined = {r["message_id"] for r in parsed.quarantine.collect()}
     assert len(got) + len(quarantined) == len(table)
     for rec in table:
-        want = reference_decode(rec["value"])
+        want = python_decode(rec["value"])
         if want is None:
             assert rec["message_id"] in quarantined
             continue
