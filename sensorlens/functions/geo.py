@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Standard geohash base-32 alphabet.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
@@ -98,3 +100,60 @@ def mercator_pixel(lon: Column, lat: Column, zoom: Column) -> tuple[Column, Colu
     px = (lon + 180) / 360 * scale
     py = (1 - F.log(F.tan(phi) + 1 / F.cos(phi)) / math.pi) / 2 * scale
     return px, py
+
+
+# Altitude text: a number followed by a unit (kilometres or metres), as in '5.5km' or '12m'.
+ALTITUDE_TEXT = r"^\s*([+-]?\d+(\.\d+)?)\s*(km|m)?\s*$"
+
+
+def altitude_km(text: Column) -> Column:
+    """Altitude text to kilometres ('5.5km' -> 5.5, '12m' -> 0.012, bare numbers are km)."""
+    number = F.regexp_extract(text, ALTITUDE_TEXT, 1)
+    unit = F.regexp_extract(text, ALTITUDE_TEXT, 3)
+    value = F.when(number != "", number.try_cast("double"))
+    return F.when(unit == "m", value / 1000).otherwise(value)
+
+
+def parse_geodetic(text: Column) -> Column:
+    """'lat, lon[, altitude]' text to a struct (lat, lon, altitude_km); NULL fields when the
+    text does not hold two numbers."""
+    parts = F.split(F.trim(text), r"\s*,\s*")
+    lat = F.element_at(parts, 1).try_cast("double")
+    lon = F.when(F.size(parts) >= 2, F.element_at(parts, 2)).try_cast("double")
+    alt = F.when(F.size(parts) >= 3, altitude_km(F.element_at(parts, 3)))
+    return F.struct(lat.alias("lat"), lon.alias("lon"), alt.alias("altitude_km"))
+
+
+def _decode_polyline(encoded: str | None, precision: int = 5) -> list | None:
+    if encoded is None:
+        return None
+    points, index, lat, lon, factor = [], 0, 0, 0, 10 ** precision
+    while index < len(encoded):
+        deltas = []
+        for _ in range(2):
+            shift, result = 0, 0
+            while True:
+                if index >= len(encoded):
+                    return None
+                b = ord(encoded[index]) - 63
+                index += 1
+                result |= (b & 0x1F) << shift
+                shift += 5
+                if b < 0x20:
+                    break
+            deltas.append(~(result >> 1) if result & 1 else result >> 1)
+        lat += deltas[0]
+        lon += deltas[1]
+        points.append([lon / factor, lat / factor])
+    return points
+
+
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
+def _polyline_udf(encoded: pd.Series) -> pd.Series:
+    return encoded.map(_decode_polyline)
+
+
+def decode_polyline(encoded: Column) -> Column:
+    """Encoded polyline text (precision 5) to an array of [lon, lat] positions; malformed
+    text gives NULL. Runs as an Arrow-batched pandas UDF (a small per-row helper)."""
+    return _polyline_udf(encoded)

@@ -156,3 +156,46 @@ def hierarchy_rollup(df: DataFrame, levels: list[str], metrics: dict[str, Column
             F.col(count_name) / F.sum(count_name).over(siblings)),
         "share_of_total": F.col(count_name) / F.col("_total"),
     }).drop("_gid", "_total", *[f"_pk{i}" for i in range(n)])
+
+
+NULL_LABEL = "<NULL>"
+
+
+def pivot_metrics(df: DataFrame, index: list[str], column: str, aggregates: dict[str, Column],
+                  values: list | None = None, fill_value=None, drop_missing: bool = True,
+                  margins: bool = False, max_values: int = 10_000) -> DataFrame:
+    """Wide pivot: one row per ``index`` key, one column per (aggregate, ``column`` value)
+    named ``<aggregate>, <value>``. NULL column keys are labelled ``<NULL>``.
+
+    Pass ``values`` explicitly when they are known; otherwise they are discovered with one
+    distinct query, refused beyond ``max_values`` (a wide result must stay bounded). With
+    ``drop_missing`` columns that are NULL in every row are dropped; ``margins`` adds an
+    ``All`` column per aggregate computed from the records.
+    """
+    keyed = df.withColumn("_pv", F.coalesce(F.col(column).cast("string"), F.lit(NULL_LABEL)))
+    if values is None:
+        found = keyed.select("_pv").distinct().limit(max_values + 1).collect()
+        if len(found) > max_values:
+            raise ValueError(f"more than {max_values} pivot values in {column!r}; pass them explicitly")
+        labels = sorted(r["_pv"] for r in found)
+    else:
+        labels = [NULL_LABEL if v is None else str(v) for v in values]
+    aggs = [c.alias(n) for n, c in aggregates.items()]
+    wide = keyed.groupBy(*index).pivot("_pv", labels).agg(*aggs)
+    rename = {}
+    for lab in labels:
+        for n in aggregates:
+            src = f"{lab}_{n}" if len(aggregates) > 1 else lab
+            rename[src] = f"{n}, {lab}"
+    wide = wide.withColumnsRenamed({k: v for k, v in rename.items() if k in wide.columns})
+    if margins:
+        totals = keyed.groupBy(*index).agg(*[c.alias(f"{n}, All") for n, c in aggregates.items()])
+        wide = join_on_keys(wide, totals, index, "left") if index else wide.crossJoin(totals)
+    value_cols = [c for c in wide.columns if c not in index]
+    if drop_missing and value_cols:
+        present = wide.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in value_cols]).first()
+        keep = [c for c in value_cols if present[c]]
+        wide = wide.select(*index, *[F.col(f"`{c}`") for c in keep])
+    if fill_value is not None:
+        wide = wide.fillna(fill_value)
+    return wide

@@ -28,19 +28,33 @@ def _running(keys: list[str], order: list[Column] | str) -> Window:
 
 
 def rolling(df: DataFrame, keys: list[str], order: str, column: str, window: int,
-            funcs: dict[str, str], min_periods: int | None = None, center: bool = False) -> DataFrame:
-    """Row-count rolling statistics in sample form (``mean, sum, count, min, max, std, var,
-    median``). Below ``min_periods`` values (default: the window) the result is NULL; an
-    explicit ``min_periods`` also drops the first ``min_periods − 1`` rows of each series."""
+            funcs: dict[str, str], min_periods: int | None = None, center: bool = False,
+            other: str | None = None, quantile: float = 0.5) -> DataFrame:
+    """Row-count rolling statistics in sample form: ``mean, sum, count, min, max, std, var,
+    median, quantile, skew, kurt``, and with ``other`` (a second column) ``corr`` and ``cov``.
+
+    Below ``min_periods`` values (default: the window) the result is NULL; an explicit
+    ``min_periods`` also drops the first ``min_periods − 1`` rows of each series.
+    """
     lo, hi = (-(window // 2), (window - 1) // 2) if center else (-(window - 1), 0)
     w = _series(keys).orderBy(order).rowsBetween(lo, hi)
     need = window if min_periods is None else min_periods
     x = F.col(column)
-    makers = {"mean": F.avg, "sum": F.sum, "count": F.count, "min": F.min, "max": F.max,
-              "std": F.stddev_samp, "var": F.var_samp,
-              "median": lambda c: F.percentile(c, 0.5)}
-    enough = F.count(x).over(w) >= need
-    out = df.withColumns({name: F.when(enough, makers[f](x).over(w)) for name, f in funcs.items()})
+    n = F.count(x).over(w)
+    # Spark's moments are population forms; convert to the sample (bias-corrected) forms.
+    g1, g2 = F.skewness(x).over(w), F.kurtosis(x).over(w)
+    makers = {
+        "mean": F.avg(x).over(w), "sum": F.sum(x).over(w), "count": n, "min": F.min(x).over(w),
+        "max": F.max(x).over(w), "std": F.stddev_samp(x).over(w), "var": F.var_samp(x).over(w),
+        "median": F.percentile(x, 0.5).over(w), "quantile": F.percentile(x, quantile).over(w),
+        "skew": F.when(n > 2, g1 * F.sqrt(n * (n - 1)) / (n - 2)),
+        "kurt": F.when(n > 3, ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))),
+    }
+    if other is not None:
+        makers["corr"] = F.corr(x, F.col(other)).over(w)
+        makers["cov"] = F.covar_samp(x, F.col(other)).over(w)
+    enough = n >= need
+    out = df.withColumns({name: F.when(enough, makers[f]) for name, f in funcs.items()})
     if min_periods is not None and min_periods > 1:
         out = (out.withColumn("_rn", F.row_number().over(_series(keys).orderBy(order)))
                .filter(F.col("_rn") >= min_periods).drop("_rn"))
@@ -79,6 +93,14 @@ def difference(df: DataFrame, keys: list[str], order: str, column: str, periods:
     return df.withColumn(name, F.col(column) - other)
 
 
+def difference_across(df: DataFrame, columns: list[str], periods: int = 1) -> DataFrame:
+    """Row-wise difference of each column from the column ``periods`` places before it
+    (NULL for the first ``periods`` columns)."""
+    return df.withColumns({c: (F.col(c) - F.col(columns[i - periods])) if i - periods >= 0 and
+                           i - periods < len(columns) else F.lit(None).cast("double")
+                           for i, c in enumerate(columns)})
+
+
 def percentile_rank(df: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
     """Average 1-based rank of each value (ties share the mean of their ranks) divided by the
     group's count of values. NULL values get NULL and are not counted."""
@@ -95,6 +117,13 @@ def contribution(df: DataFrame, group: list[str], column: str, name: str) -> Dat
     return df.withColumn(name, F.try_divide(F.coalesce(F.col(column), F.lit(0)), total))
 
 
+def contribution_across(df: DataFrame, columns: list[str], prefix: str = "%") -> DataFrame:
+    """Each column's share of the row total over ``columns`` (NULL counts as 0)."""
+    total = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0)) for c in columns])
+    return df.withColumns({f"{prefix}{c}": F.try_divide(F.coalesce(F.col(c), F.lit(0)), total)
+                           for c in columns})
+
+
 def compare_metrics(df: DataFrame, source: str, baseline: str, kinds: tuple[str, ...] = (
         "difference", "percentage", "ratio"), precision: int = 4) -> DataFrame:
     """``s − c``, ``(s − c)/c`` and ``s/c`` named ``<kind>__<s>__<c>``; the last two are
@@ -124,6 +153,12 @@ def fill_forward(df: DataFrame, keys: list[str], order: str, column: str, name:
     return df.withColumn(name, F.last(column, ignorenulls=True).over(_running(keys, order)))
 
 
+def fill_backward(df: DataFrame, keys: list[str], order: str, column: str, name: str) -> DataFrame:
+    """The earliest non-null value at or after each row (``last`` over a descending frame)."""
+    ahead = _series(keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(name, F.last(column, ignorenulls=True).over(ahead))
+
+
 def interpolate_linear(df: DataFrame, keys: list[str], order: str, column: str, name: str) -> DataFrame:
     """Linear interpolation in the order position between the nearest non-null values;
     NULL before the first and after the last non-null value of a series."""
