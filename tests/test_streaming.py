@@ -3,6 +3,8 @@ checkpoint with new files neither loses nor repeats rows."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -131,3 +133,24 @@ def test_alert_states_stream_equals_batch(spark):
     streamed = spark.read.parquet(f"{run}/out")
     batch = Al.alert_states(spark.createDataFrame(rows, schema), rules)
     assert _rows(streamed.select(*batch.columns)) == _rows(batch)
+
+
+def test_time_range_reads_only_matching_day_partitions(spark, small_dir):
+    from sensorlens.operators.filters import filter_time_range
+    run = tempfile.mkdtemp(prefix="store-")
+    registry = spark.read.parquet(os.path.join(small_dir, "sensor_registry.parquet"))
+    staging, _ = _split_topic(small_dir, 2)
+    rows = jobs.metrics_stream(jobs.read_topic_stream(spark, staging), registry)
+    jobs.store_readings(rows, f"{run}/table", f"{run}/ckpt").awaitTermination()
+    table = spark.read.parquet(f"{run}/table")
+    since, until = "2026-07-01 00:00:00", "2026-07-15 12:00:00"
+    picked = filter_time_range(table, "date", since, until, partition_col="day")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        picked.explain()
+    plan = buf.getvalue()
+    assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan.split("PartitionFilters:")[1].split("]")[0]
+    exact = table.filter((F.col("date") >= since) & (F.col("date") < until))
+    assert _rows(picked) == _rows(exact)
+    days = {r["day"] for r in picked.select("day").distinct().collect()}
+    assert all(str(d) >= "2026-07-01" and str(d) <= "2026-07-15" for d in days)
