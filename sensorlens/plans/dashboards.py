@@ -300,3 +300,75 @@ WITH m AS ({METRICS_SQL})
 SELECT p.iso_code AS country_id, avg(m.pm2_5) AS avg_pm2_5, count(*) AS readings
 FROM m JOIN place_codes p ON m.municipality = p.municipality GROUP BY p.iso_code
 """
+
+TIME_SERIES_SQL = f"""
+WITH m AS ({METRICS_SQL} ), d AS (SELECT * FROM m WHERE date IS NOT NULL),
+b AS (
+  SELECT 'PT15M' AS grain, municipality, make_timestamp(CAST(floor(epoch_us(date) / 900000000) AS BIGINT) * 900000000) AS bucket, pm2_5 FROM d
+  UNION ALL SELECT 'P1W_SUNDAY', municipality, date_trunc('week', date + INTERVAL 1 DAY) - INTERVAL 1 DAY, pm2_5 FROM d
+  UNION ALL SELECT 'P1M', municipality, date_trunc('month', date), pm2_5 FROM d)
+SELECT grain, municipality, CAST(bucket AS TIMESTAMP) AS bucket, count(*) AS readings, avg(pm2_5) AS avg_pm2_5
+FROM b GROUP BY 1, 2, 3
+"""
+
+SUMMARY_TABLE_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+g AS (SELECT municipality, count(*) AS readings, sum(pm2_5) AS sum_pm2_5 FROM m GROUP BY municipality),
+top AS (SELECT * FROM g ORDER BY readings DESC, municipality ASC NULLS LAST LIMIT 10)
+SELECT false AS is_total, municipality, readings, sum_pm2_5, readings / sum(readings) OVER () AS pct_readings FROM top
+UNION ALL
+SELECT true, NULL, count(*), sum(pm2_5), NULL FROM m
+"""
+
+DISTINCT_VALUES_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+v AS (SELECT municipality, count(*) AS readings FROM m WHERE municipality ILIKE '%ar%' GROUP BY municipality)
+SELECT CAST(row_number() OVER (ORDER BY readings DESC, municipality ASC) AS INTEGER) AS rank, municipality, readings
+FROM v ORDER BY readings DESC, municipality ASC LIMIT 10
+"""
+
+PIVOT_FRACTIONS_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+b AS (SELECT municipality, CASE WHEN pm2_5 < 12 THEN 'good' WHEN pm2_5 < 35.5 THEN 'moderate'
+                                WHEN pm2_5 >= 35.5 THEN 'unhealthy' END AS band FROM m),
+c AS (SELECT municipality, band, count(*) AS readings FROM b GROUP BY municipality, band)
+SELECT municipality, band, readings,
+       readings / sum(readings) OVER () AS of_total,
+       readings / sum(readings) OVER (PARTITION BY municipality) AS of_row,
+       readings / sum(readings) OVER (PARTITION BY band) AS of_column
+FROM c
+"""
+
+CALENDAR_HEATMAP_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, CAST(date AS DATE) AS day, count(*) AS readings,
+       avg(pm2_5) AS avg_pm2_5
+FROM m WHERE date >= TIMESTAMP '2026-06-01' AND date < TIMESTAMP '2026-09-01' GROUP BY 1, 2
+"""
+
+CATEGORY_BREAKDOWN_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+b AS (SELECT COALESCE(municipality, '<NULL>') AS category,
+             COALESCE(CASE WHEN pm2_5 < 12 THEN 'good' WHEN pm2_5 < 35.5 THEN 'moderate'
+                           WHEN pm2_5 >= 35.5 THEN 'unhealthy' END, '<NULL>') AS breakdown FROM m),
+c AS (SELECT category, breakdown, count(*) AS readings FROM b GROUP BY 1, 2),
+t AS (SELECT category, sum(readings) AS total FROM c GROUP BY 1),
+r AS (SELECT category, total, CAST(row_number() OVER (ORDER BY total DESC, category ASC) AS INTEGER) AS category_rank FROM t)
+SELECT c.category, c.breakdown, c.readings, c.readings / r.total AS share, r.category_rank
+FROM c JOIN r ON c.category = r.category
+"""
+
+HIERARCHY_ROLLUP_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+n AS (
+  SELECT 0 AS level, NULL AS municipality, NULL AS id, count(*) AS readings, avg(pm2_5) AS avg_pm2_5 FROM m
+  UNION ALL SELECT 1, municipality, NULL, count(*), avg(pm2_5) FROM m GROUP BY municipality
+  UNION ALL SELECT 2, municipality, id, count(*), avg(pm2_5) FROM m GROUP BY municipality, id),
+tot AS (SELECT readings AS total FROM n WHERE level = 0)
+SELECT n.level, n.municipality, n.id, n.readings,
+       CASE WHEN n.level = 0 THEN 1.0
+            WHEN n.level = 1 THEN n.readings / tot.total
+            ELSE n.readings / (SELECT p.readings FROM n p WHERE p.level = 1 AND p.municipality IS NOT DISTINCT FROM n.municipality) END AS share_of_parent,
+       n.readings / tot.total AS share_of_total, n.avg_pm2_5
+FROM n, tot
+"""

@@ -17,6 +17,7 @@ from sensorlens.functions.readings import elapsed_seconds, integer_id
 from sensorlens.operators import alerts as Al
 from sensorlens.operators.sensors import attach_region_code
 from sensorlens.plans import common
+from sensorlens.plans.pipelines import METRICS_SQL
 from sensorlens.sources.polls import unpack_poll_responses
 from sensorlens.sources.tables import read_table
 from sensorlens.sources.topic import is_json_object
@@ -197,3 +198,23 @@ def event_paths(spark: SparkSession, data_dir: str, max_depth: int = 3, min_coun
     from sensorlens.operators.readings import status_paths
     rows = common.status(spark, data_dir).select("id", "status", "date")
     return status_paths(rows, max_depth, min_count).select("depth", "path", "sensors")
+
+
+SENSOR_RANK_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+c AS (SELECT municipality, id, count(*) AS readings FROM m GROUP BY municipality, id)
+SELECT municipality, id, readings,
+       CAST(rank() OVER w AS INTEGER) AS rnk, CAST(dense_rank() OVER w AS INTEGER) AS dense,
+       CAST(ntile(4) OVER w AS INTEGER) AS quartile, lag(readings) OVER w AS prev_readings
+FROM c WINDOW w AS (PARTITION BY municipality ORDER BY readings DESC, id ASC)
+"""
+
+LIVE_AIR_QUALITY_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+w AS (SELECT municipality, make_timestamp(CAST(floor(epoch_us(date) / 3600000000) AS BIGINT) * 3600000000) AS window_start, pm2_5
+      FROM m WHERE date IS NOT NULL)
+SELECT municipality, CAST(window_start AS TIMESTAMP) AS window_start,
+       CAST(window_start + INTERVAL 1 HOUR AS TIMESTAMP) AS window_end,
+       avg(pm2_5) AS avg_pm2_5, min(pm2_5) AS min_pm2_5, max(pm2_5) AS max_pm2_5, count(pm2_5) AS readings
+FROM w GROUP BY municipality, window_start
+"""

@@ -216,3 +216,14 @@ SELECT CASE WHEN pm2_5 IS NULL THEN NULL WHEN pm2_5 < 0 THEN 0 WHEN pm2_5 < 12 T
        count(*) AS readings
 FROM m GROUP BY 1
 """
+
+WATERFALL_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+mo AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, sum(COALESCE(pm2_5, 0.0) - 12.0) AS value
+       FROM m WHERE date IS NOT NULL GROUP BY 1)
+SELECT false AS is_total, month, value, CASE WHEN value > 0 THEN value ELSE 0.0 END AS increase,
+       CASE WHEN value < 0 THEN -value ELSE 0.0 END AS decrease,
+       sum(value) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+FROM mo
+UNION ALL SELECT true, NULL, NULL, NULL, NULL, sum(value) FROM mo
+"""
