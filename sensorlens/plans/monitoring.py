@@ -17,7 +17,7 @@ from sensorlens.functions.readings import elapsed_seconds, integer_id
 from sensorlens.operators import alerts as Al
 from sensorlens.operators.sensors import attach_region_code
 from sensorlens.plans import common
-from sensorlens.plans.pipelines import METRICS_SQL
+from sensorlens.plans.pipelines import DECODED_SQL, METRICS_SQL, STATUS_ROWS_SQL, STATUS_SQL
 from sensorlens.sources.polls import unpack_poll_responses
 from sensorlens.sources.tables import read_table
 from sensorlens.sources.topic import is_json_object
@@ -218,3 +218,59 @@ SELECT municipality, CAST(window_start AS TIMESTAMP) AS window_start,
        avg(pm2_5) AS avg_pm2_5, min(pm2_5) AS min_pm2_5, max(pm2_5) AS max_pm2_5, count(pm2_5) AS readings
 FROM w GROUP BY municipality, window_start
 """
+
+SENSOR_HEALTH_DAILY_SQL = f"""
+WITH s AS ({STATUS_SQL})
+SELECT id, CAST(date AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE status = 'Normal') / count(*) AS share_normal, avg(wifi) AS avg_wifi,
+       max(CAST(trunc((epoch_us(date) - epoch_us(last_reading_date)) / 1000000.0) AS BIGINT)) AS max_age_seconds
+FROM s WHERE date IS NOT NULL GROUP BY id, CAST(date AS DATE)
+"""
+
+LATEST_SENSOR_STATUS_SQL = f"""
+SELECT id, message_id, last_reading_date, confidence, date, name, municipality, latitude, longitude, wifi,
+       status, last_reading_time_diff
+FROM (SELECT *, row_number() OVER (PARTITION BY id, name, municipality, latitude, longitude
+                                   ORDER BY date DESC, message_id DESC) AS rn
+      FROM ({STATUS_ROWS_SQL}) WHERE date IS NOT NULL)
+WHERE rn = 1
+"""
+
+UNREGISTERED_SENSORS_SQL = f"""
+WITH d AS ({DECODED_SQL})
+SELECT d.id, count(*) AS messages, timezone('UTC', min(d.received_at)) AS first_received
+FROM d WHERE NOT EXISTS (
+  SELECT 1 FROM sensor_registry r
+  WHERE regexp_matches(d.id, '^\\s*[+-]?\\d{{1,18}}\\s*$') AND TRY_CAST(trim(d.id) AS BIGINT) = r.id)
+GROUP BY d.id
+"""
+
+SENSOR_COVERAGE_SQL = f"""
+WITH d AS (SELECT TRY_CAST(trim(id) AS BIGINT) AS id FROM ({DECODED_SQL})
+           WHERE regexp_matches(id, '^\\s*[+-]?\\d{{1,18}}\\s*$')),
+seen AS (SELECT id, count(*) AS messages FROM d GROUP BY id),
+reg AS (SELECT id, count(*) AS registry_rows FROM sensor_registry GROUP BY id)
+SELECT COALESCE(reg.id, seen.id) AS id, COALESCE(registry_rows, 0) AS registry_rows, COALESCE(messages, 0) AS messages
+FROM reg FULL OUTER JOIN seen ON reg.id = seen.id
+"""
+
+STALE_SENSORS_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+t AS (SELECT max(date) AS t FROM m),
+last AS (SELECT CAST(id AS BIGINT) AS id, max(date) AS last_date FROM m WHERE date IS NOT NULL GROUP BY 1),
+ids AS (SELECT DISTINCT id FROM sensor_registry)
+SELECT ids.id, last.last_date,
+       CAST(floor((epoch_us(t.t) - epoch_us(last.last_date)) / 3600000000.0) AS BIGINT) AS hours_silent
+FROM ids LEFT JOIN last ON ids.id = last.id, t
+WHERE last.last_date IS NULL OR last.last_date < t.t - INTERVAL 24 HOUR
+"""
+
+MESSAGE_EXTRA_FIELDS_SQL = """
+SELECT CASE WHEN json_type(value, '$.fw') = 'VARCHAR' THEN json_extract_string(value, '$.fw')
+            WHEN json_type(value, '$.fw') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN CAST(json_extract(value, '$.fw') AS VARCHAR) END AS fw,
+       list_contains(json_keys(value), 'diag') AS has_diag, count(*) AS messages,
+       CAST(max(length(value)) AS INTEGER) AS max_chars
+FROM sensor_messages
+WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+GROUP BY 1, 2
+"""

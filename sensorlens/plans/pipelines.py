@@ -16,33 +16,51 @@ from sensorlens.sources.polls import unpack_poll_responses as unpack
 from sensorlens.sources.tables import read_table
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) for the metrics
-# job's rows: JSON-object messages, typed fields, the registry join on the integer id,
-# calibration rounded half up on the decimal value, and the São Paulo wall time.
-METRICS_SQL = r"""
+# Reference SQL (DuckDB dialect, tables as views under their own names) for decoded readings:
+# messages that are JSON objects, each field typed by the JSON kind it holds (times kept as
+# UTC instants).
+DECODED_SQL = r"""
 WITH objects AS (
-  SELECT message_id, value FROM sensor_messages
-  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'),
-decoded AS (
-  SELECT message_id,
-    CASE json_type(value, '$.id') WHEN 'VARCHAR' THEN json_extract_string(value, '$.id')
-         WHEN 'BIGINT' THEN CAST(json_extract(value, '$.id') AS VARCHAR)
-         WHEN 'UBIGINT' THEN CAST(json_extract(value, '$.id') AS VARCHAR) END AS id,
-    CASE WHEN json_type(value, '$.pm2_5') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(value, '$.pm2_5') AS DOUBLE) END AS pm2_5,
-    CASE WHEN json_type(value, '$.humidity') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(value, '$.humidity') AS INTEGER) END AS humidity,
-    CASE WHEN json_type(value, '$.temperature') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(value, '$.temperature') AS DOUBLE) END AS temperature,
-    CASE WHEN json_type(value, '$.pressure') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(value, '$.pressure') AS DOUBLE) END AS pressure,
-    CASE WHEN json_type(value, '$.date') = 'VARCHAR'
-              AND regexp_matches(json_extract_string(value, '$.date'), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$')
-         THEN CAST(TRY_CAST(CASE WHEN regexp_matches(json_extract_string(value, '$.date'), '(Z|[+-]\d{2}:\d{2})$')
-                                 THEN replace(json_extract_string(value, '$.date'), 'Z', '+00:00')
-                                 ELSE json_extract_string(value, '$.date') || '+00:00' END AS TIMESTAMPTZ) AS TIMESTAMPTZ)
-         WHEN json_type(value, '$.date') IN ('BIGINT', 'UBIGINT') THEN to_timestamp(CAST(json_extract_string(value, '$.date') AS BIGINT)) END AS date
-  FROM objects),
-joined AS (
-  SELECT CAST(r.id AS VARCHAR) AS id, d.pm2_5, d.humidity, d.temperature, d.pressure, d.date, r.municipality
-  FROM decoded d JOIN sensor_registry r
-    ON regexp_matches(d.id, '^\s*[+-]?\d{1,18}\s*$') AND TRY_CAST(trim(d.id) AS BIGINT) = r.id)
+  SELECT message_id, received_at, value FROM sensor_messages
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT')
+SELECT message_id, received_at,
+  CASE json_type(value, '$.id') WHEN 'VARCHAR' THEN json_extract_string(value, '$.id')
+       WHEN 'BIGINT' THEN CAST(json_extract(value, '$.id') AS VARCHAR)
+       WHEN 'UBIGINT' THEN CAST(json_extract(value, '$.id') AS VARCHAR) END AS id,
+  CASE WHEN json_type(value, '$.pm2_5') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(value, '$.pm2_5') AS DOUBLE) END AS pm2_5,
+  CASE WHEN json_type(value, '$.humidity') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(value, '$.humidity') AS INTEGER) END AS humidity,
+  CASE WHEN json_type(value, '$.temperature') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(value, '$.temperature') AS DOUBLE) END AS temperature,
+  CASE WHEN json_type(value, '$.pressure') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(value, '$.pressure') AS DOUBLE) END AS pressure,
+  CASE WHEN json_type(value, '$.last_seen') IN ('BIGINT', 'UBIGINT') THEN to_timestamp(CAST(json_extract_string(value, '$.last_seen') AS BIGINT)) END AS last_seen,
+  CASE WHEN json_type(value, '$.rssi') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(value, '$.rssi') AS INTEGER) END AS rssi,
+  CASE WHEN json_type(value, '$.channel_status') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(value, '$.channel_status') AS INTEGER) END AS channel_status,
+  CASE WHEN json_type(value, '$.confidence') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(value, '$.confidence') AS INTEGER) END AS confidence,
+  CASE WHEN json_type(value, '$.date') = 'VARCHAR'
+            AND regexp_matches(json_extract_string(value, '$.date'), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$')
+       THEN TRY_CAST(CASE WHEN regexp_matches(json_extract_string(value, '$.date'), '(Z|[+-]\d{2}:\d{2})$')
+                          THEN replace(json_extract_string(value, '$.date'), 'Z', '+00:00')
+                          ELSE json_extract_string(value, '$.date') || '+00:00' END AS TIMESTAMPTZ)
+       WHEN json_type(value, '$.date') IN ('BIGINT', 'UBIGINT') THEN to_timestamp(CAST(json_extract_string(value, '$.date') AS BIGINT)) END AS date
+FROM objects
+"""
+
+PARSE_SQL = f"""
+SELECT message_id, id, pm2_5, humidity, temperature, pressure, timezone('UTC', last_seen) AS last_seen, rssi,
+       channel_status, confidence, timezone('UTC', date) AS date
+FROM ({DECODED_SQL})
+"""
+
+# Decoded readings joined to every registry row whose id equals the reading's id read as an
+# integer (surrounding white space allowed).
+REGISTERED_SQL = f"""
+SELECT CAST(r.id AS VARCHAR) AS id, d.message_id, d.pm2_5, d.humidity, d.temperature, d.pressure, d.last_seen,
+       d.rssi, d.channel_status, d.confidence, d.date, r.name, r.municipality, r.latitude, r.longitude
+FROM ({DECODED_SQL}) d JOIN sensor_registry r
+  ON regexp_matches(d.id, '^\\s*[+-]?\\d{{1,18}}\\s*$') AND TRY_CAST(trim(d.id) AS BIGINT) = r.id
+"""
+
+# The metrics job's rows: calibration rounded half up on the decimal value, São Paulo wall time.
+METRICS_SQL = f"""
 SELECT id,
   CASE WHEN pm2_5 = 0 THEN 0.0 ELSE CAST(round(CAST(CAST(0.5 * pm2_5 - 0.66 AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS pm2_5,
   CAST(round(CAST(humidity AS DECIMAL(12, 0)) * 1.04, 2) AS DOUBLE) AS humidity,
@@ -50,7 +68,31 @@ SELECT id,
   CAST(round(CAST(CAST(pressure AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS pressure,
   timezone('America/Sao_Paulo', date) AS date,
   municipality
-FROM joined
+FROM ({REGISTERED_SQL})
+"""
+
+# The status job's rows (with the message id of each reading): wifi strength, channel label
+# and reading age, São Paulo wall time.
+STATUS_ROWS_SQL = f"""
+WITH a AS (
+  SELECT *, CASE WHEN date IS NULL OR last_seen IS NULL THEN NULL
+                 ELSE CAST(trunc((epoch_us(date) - epoch_us(last_seen)) / 1000000.0) AS BIGINT) END AS secs
+  FROM ({REGISTERED_SQL}))
+SELECT id, timezone('America/Sao_Paulo', last_seen) AS last_reading_date, confidence,
+       timezone('America/Sao_Paulo', date) AS date, name, municipality, latitude, longitude,
+       CAST(greatest(0, 100 + COALESCE(rssi, -100)) AS INTEGER) AS wifi,
+       CASE channel_status WHEN 0 THEN 'Normal' WHEN 1 THEN 'Medidor A desativado'
+            WHEN 2 THEN 'Medidor B desativado' ELSE 'Desativado' END AS status,
+       CASE WHEN secs IS NOT NULL THEN printf('%dd %dh %dm %ds', CAST(floor(secs / 86400.0) AS BIGINT),
+            CAST(floor(((secs % 86400 + 86400) % 86400) / 3600.0) AS BIGINT),
+            CAST(floor(((secs % 3600 + 3600) % 3600) / 60.0) AS BIGINT), (secs % 60 + 60) % 60) END
+         AS last_reading_time_diff,
+       message_id
+FROM a
+"""
+
+STATUS_SQL = f"""
+SELECT * EXCLUDE (message_id) FROM ({STATUS_ROWS_SQL})
 """
 
 
