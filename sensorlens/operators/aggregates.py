@@ -33,6 +33,13 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
+def exact_mean(col: str | Column) -> Column:
+    """Mean summed in decimal, so it does not depend on the order rows reach the aggregate
+    (floating-point sums do, which would make ties between means vary with partitioning)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.avg(c.cast("decimal(38,10)")).cast("double")
+
+
 def aggregate_metrics(df: DataFrame, dims: list[str], metrics: dict[str, Column]) -> DataFrame:
     """Named aggregate Columns by zero or more dimensions."""
     aggs = [c.alias(n) for n, c in metrics.items()]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.functions.timegrains import epoch_bucket
 from sensorlens.plans import common
+from sensorlens.plans.pipelines import METRICS_SQL
 from sensorlens.sources.tables import read_table
 
 PLAIN_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -109,3 +110,29 @@ def formula_series(spark: SparkSession, data_dir: str,
     hours = common.metrics(spark, data_dir).filter(F.col("date").isNotNull()).select(
         epoch_bucket(F.col("date"), 3600).alias("hour")).distinct()
     return hours.withColumn("x", F.unix_millis("hour")).withColumn("y", F.expr(formula).cast("double"))
+
+CLEAN_METRICS_SQL = r"""
+SELECT municipio, pm2_5 AS raw_pm2_5,
+       CASE WHEN regexp_matches(pm2_5, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+                 AND isfinite(TRY_CAST(trim(pm2_5) AS DOUBLE)) THEN TRY_CAST(trim(pm2_5) AS DOUBLE) END AS pm2_5_value
+FROM history_csv
+"""
+
+FORMULA_SERIES_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+h AS (SELECT DISTINCT make_timestamp(CAST(floor(epoch_us(date) / 3600000000) AS BIGINT) * 3600000000) AS hour
+      FROM m WHERE date IS NOT NULL)
+SELECT CAST(hour AS TIMESTAMP) AS hour, CAST(epoch_ms(hour) AS BIGINT) AS x,
+       35.5 - (epoch_ms(hour) - 1772323200000) / 86400000 * 0.01 AS y
+FROM h
+"""
+
+CALENDAR_COLUMNS_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+d AS (SELECT DISTINCT CAST(date AS DATE) AS day FROM m WHERE date IS NOT NULL)
+SELECT day, CAST(date_trunc('week', day) AS DATE) AS week_start, CAST(date_trunc('week', day) + INTERVAL 6 DAY AS DATE) AS week_end,
+       last_day(day) AS month_end, make_date(year(day), 12, 31) AS year_end, CAST(day + INTERVAL 30 DAY AS DATE) AS plus_30,
+       CAST(date_diff('day', DATE '2026-01-01', day) AS INTEGER) AS days_since,
+       CAST(year(day) - 2017 - CASE WHEN strftime(day, '%m-%d') < '01-01' THEN 1 ELSE 0 END AS INTEGER) AS years_since
+FROM d
+"""

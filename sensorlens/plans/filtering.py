@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.operators import filters as Fl
 from sensorlens.plans import common
+from sensorlens.plans.pipelines import METRICS_SQL
 from sensorlens.sources.tables import read_table
 
 ROW_COLUMNS = ["id", "municipality", "pm2_5", "date"]
@@ -143,3 +144,40 @@ def virtual_dataset(spark: SparkSession, data_dir: str, place: str = CAPITAL,
     ds = vd(spark, sql, {"metrics": common.metrics(spark, data_dir)},
             {"place": place, "since": dt.datetime.fromisoformat(since)})
     return ds.groupBy("id").agg(F.count(F.lit(1)).alias("readings"), F.max("pm2_5").alias("max_pm2_5"))
+
+
+# Reference SQL (DuckDB dialect) for the filter queries over the metrics rows.
+FILTER_IN_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT CASE WHEN municipality IN ('Vila Açaí', 'Nova Tarumã') OR municipality IS NULL THEN 'in' ELSE 'not_in' END AS branch,
+       id, municipality, pm2_5, date
+FROM m
+"""
+
+FILTER_COMPARE_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT id, pm2_5, humidity, date, municipality, municipality IS NULL AS null_town
+FROM m WHERE pm2_5 >= 35 AND date > TIMESTAMP '2026-08-01 00:00:00' AND humidity <> 100
+"""
+
+FILTER_EXPRESSION_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT id, municipality, pm2_5, humidity, date FROM m
+WHERE (pm2_5 > humidity / 4 OR municipality IS NULL) AND date >= TIMESTAMP '2026-06-01 00:00:00'
+"""
+
+FILTER_TIME_RANGE_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT 'raw' AS branch, id, municipality, pm2_5, date FROM m
+WHERE date >= TIMESTAMP '2026-07-01 00:00:00' AND date < TIMESTAMP '2026-07-15 12:00:00'
+UNION ALL
+SELECT 'week', id, municipality, pm2_5, date FROM m
+WHERE date_trunc('week', date) >= TIMESTAMP '2026-07-01 00:00:00' AND date_trunc('week', date) < TIMESTAMP '2026-07-15 12:00:00'
+UNION ALL
+SELECT 'open', id, municipality, pm2_5, date FROM m WHERE date < TIMESTAMP '2026-03-02 00:00:00'
+"""
+
+SELECT_RENAME_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT municipality, date AS reading_time, pm2_5 AS pm25 FROM m
+"""

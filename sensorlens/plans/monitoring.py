@@ -17,7 +17,7 @@ from sensorlens.functions.readings import elapsed_seconds, integer_id
 from sensorlens.operators import alerts as Al
 from sensorlens.operators.sensors import attach_region_code
 from sensorlens.plans import common
-from sensorlens.plans.pipelines import DECODED_SQL, METRICS_SQL, STATUS_ROWS_SQL, STATUS_SQL
+from sensorlens.plans.pipelines import DECODED_SQL, HISTORY_SQL, METRICS_SQL, STATUS_ROWS_SQL, STATUS_SQL
 from sensorlens.sources.polls import unpack_poll_responses
 from sensorlens.sources.tables import read_table
 from sensorlens.sources.topic import is_json_object
@@ -274,3 +274,13 @@ FROM sensor_messages
 WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
 GROUP BY 1, 2
 """
+
+AIR_QUALITY_HISTORY_SQL = f"""
+WITH rows AS (
+  SELECT 'live' AS origin, municipality, pm2_5, date FROM ({METRICS_SQL})
+  UNION ALL SELECT 'history', municipality, pm2_5, date FROM ({HISTORY_SQL})),
+d AS (SELECT origin, municipality, CAST(date AS DATE) AS day, avg(pm2_5) AS avg_pm2_5, count(pm2_5) AS readings
+      FROM rows WHERE date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT d.origin, d.municipality, p.iso_code, d.day, d.avg_pm2_5, d.readings
+FROM d LEFT JOIN place_codes p ON d.municipality = p.municipality
+"""

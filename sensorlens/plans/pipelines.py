@@ -162,3 +162,12 @@ WITH m AS ({METRICS_SQL})
 SELECT m.id, m.municipality, p.iso_code, m.pm2_5, m.date
 FROM m LEFT JOIN place_codes p ON m.municipality = p.municipality
 """
+
+# Historical CSV lines as history readings: the longest leading decimal number of the PM2.5
+# text rounded half up to 2 places, and 'YYYY-MM-DD HH:MM:SS' dates read as UTC.
+HISTORY_SQL = r"""
+SELECT municipio AS municipality,
+       CAST(round(CAST(CAST(TRY_CAST(NULLIF(regexp_extract(pm2_5, '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)', 1), '') AS DOUBLE) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS pm2_5,
+       CASE WHEN regexp_matches(date, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$') THEN TRY_STRPTIME(date, '%Y-%m-%d %H:%M:%S') END AS date
+FROM history_csv
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.functions.stats import student_t_p_value
 from sensorlens.operators import flows as Fw
+from sensorlens.operators.aggregates import exact_mean
 from sensorlens.plans import common
 from sensorlens.plans.pipelines import METRICS_SQL
 from sensorlens.sources.tables import read_table
@@ -60,7 +61,7 @@ def paired_t_test(spark: SparkSession, data_dir: str, control: str = CAPITAL, al
                   ) -> DataFrame:
     """Paired t-test of each municipality's daily mean PM2.5 against a control municipality."""
     rows = common.metrics(spark, data_dir).filter(F.col("pm2_5").isNotNull() & F.col("date").isNotNull())
-    daily = rows.groupBy("municipality", common.day_of().alias("day")).agg(F.avg(F.col("pm2_5")).alias("v"))
+    daily = rows.groupBy("municipality", common.day_of().alias("day")).agg(exact_mean("pm2_5").alias("v"))
     ctrl = daily.filter(F.col("municipality") == control).select("day", F.col("v").alias("c"))
     others = daily.filter(F.col("municipality").isNotNull() & (F.col("municipality") != control))
     # Left join: a municipality without any day shared with the control still gets a row (n 0).
@@ -227,3 +228,23 @@ SELECT false AS is_total, month, value, CASE WHEN value > 0 THEN value ELSE 0.0
 FROM mo
 UNION ALL SELECT true, NULL, NULL, NULL, NULL, sum(value) FROM mo
 """
+
+SCORE_THRESHOLDS_SQL = f"""
+WITH m AS (SELECT * FROM ({METRICS_SQL}) WHERE pm2_5 IS NOT NULL), top AS (SELECT max(pm2_5) AS mx FROM m)
+SELECT id, date, pm2_5, 'high' AS rule, CASE WHEN mx <> 35.5 THEN (pm2_5 - 35.5) / (mx - 35.5) END AS score
+FROM m, top WHERE pm2_5 > 35.5
+UNION ALL
+SELECT id, date, pm2_5, 'band', (pm2_5 - 12) / (35.5 - 12) FROM m WHERE pm2_5 >= 12 AND pm2_5 <= 35.5
+"""
+
+SCALE_METRICS_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+g AS (SELECT municipality, avg(pm2_5) AS avg_pm2_5, avg(humidity) AS avg_humidity, avg(temperature) AS avg_temperature
+      FROM m GROUP BY municipality),
+t AS (SELECT max(avg_pm2_5) AS a, max(avg_humidity) AS b, max(avg_temperature) AS c FROM g)
+SELECT municipality, avg_pm2_5, avg_humidity, avg_temperature,
+       CASE WHEN a <> 0 THEN avg_pm2_5 / a END AS scaled_pm2_5,
+       CASE WHEN b <> 0 THEN avg_humidity / b END AS scaled_humidity,
+       CASE WHEN c <> 0 THEN avg_temperature / c END AS scaled_temperature
+FROM g, t
+"""

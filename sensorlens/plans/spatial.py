@@ -11,6 +11,7 @@ from sensorlens.operators.quantiles import quantiles
 from sensorlens.operators.aggregates import join_on_keys
 from sensorlens.operators.sensors import calibrate_metrics
 from sensorlens.plans import common
+from sensorlens.plans.pipelines import REGISTERED_SQL
 from sensorlens.sources.tables import read_table
 
 
@@ -163,3 +164,16 @@ def contour_cells(spark: SparkSession, data_dir: str, thresholds: tuple[float, .
         for k in range(len(thresholds))])
     return agg.select("cell_x", "cell_y", "mean", F.col("band").cast("int"),
                       *[(F.col(f"_c{k}") == 1).alias(names[k]) for k in range(len(thresholds))])
+
+
+# Reference SQL (DuckDB dialect) for the square-cell statistics.
+GRID_BINS_SQL = f"""
+WITH m AS (
+  SELECT CASE WHEN pm2_5 = 0 THEN 0.0 ELSE CAST(round(CAST(CAST(0.5 * pm2_5 - 0.66 AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS pm2_5,
+         latitude, longitude
+  FROM ({REGISTERED_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT CAST(floor(longitude / 0.1) AS BIGINT) AS cell_x, CAST(floor(latitude / 0.1) AS BIGINT) AS cell_y,
+       count(pm2_5) AS count, sum(pm2_5) AS sum, avg(pm2_5) AS mean, quantile_cont(pm2_5, 0.5) AS median,
+       quantile_cont(pm2_5, 0.95) AS p95, max(pm2_5) AS max
+FROM m GROUP BY 1, 2
+"""

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from sensorlens.functions.timegrains import epoch_bucket
 from sensorlens.operators import series as S
-from sensorlens.operators.aggregates import join_on_keys
+from sensorlens.operators.aggregates import exact_mean, join_on_keys
 from sensorlens.operators.quantiles import quantiles
 from sensorlens.plans import common
+from sensorlens.plans.pipelines import METRICS_SQL
 
 M = ["municipality"]
 
@@ -24,14 +25,15 @@ def hourly_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series H: mean of non-null PM2.5 per municipality and hour (hours without values absent)."""
     rows = common.metrics(spark, data_dir).filter(F.col("pm2_5").isNotNull() & F.col("date").isNotNull())
     return rows.groupBy("municipality", epoch_bucket(F.col("date"), 3600).alias("hour")).agg(
-        F.avg(F.col("pm2_5")).alias("value"))
+        exact_mean("pm2_5").alias("value"))
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series D: rows per municipality and calendar day (null dates left out)."""
     rows = common.metrics(spark, data_dir).filter(F.col("date").isNotNull())
     return rows.groupBy("municipality", common.day_of().alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"), F.max(F.col("pm2_5")).alias("max_pm2_5"), F.avg(F.col("pm2_5")).alias("avg_pm2_5"))
+        F.count(F.lit(1)).alias("readings"), F.max(F.col("pm2_5")).alias("max_pm2_5"),
+        exact_mean("pm2_5").alias("avg_pm2_5"))
 
 
 def daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def compare_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean PM2.5 against daily mean humidity: difference, percentage and ratio."""
     rows = common.metrics(spark, data_dir).filter(F.col("date").isNotNull())
     d = rows.groupBy("municipality", common.day_of().alias("day")).agg(
-        F.avg(F.col("pm2_5")).alias("avg_pm2_5"), F.avg("humidity").alias("avg_humidity"))
+        exact_mean("pm2_5").alias("avg_pm2_5"), exact_mean("humidity").alias("avg_humidity"))
     out = S.compare_metrics(d, "avg_pm2_5", "avg_humidity")
     return out.drop("avg_pm2_5", "avg_humidity")
 
@@ -128,7 +130,7 @@ def normalize_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PM2.5 per (municipality, hour of day) cell, min-max scaled and ranked within x."""
     rows = common.metrics(spark, data_dir).filter(F.col("pm2_5").isNotNull())
     cells = rows.groupBy(F.col("municipality").alias("x"), F.hour("date").alias("y")).agg(
-        F.avg(F.col("pm2_5")).alias("metric"))
+        exact_mean("pm2_5").alias("metric"))
     w = Window.partitionBy("x")
     lo, hi = F.min("metric").over(w), F.max("metric").over(w)
     cells = cells.withColumn("scaled", F.when(hi != lo, (F.col("metric") - lo) / (hi - lo)))
@@ -313,5 +315,91 @@ def forecast_series(spark: SparkSession, data_dir: str, cutoff: str = "2026-09-0
     from sensorlens.operators.forecast import forecast_series as fit
     rows = common.metrics(spark, data_dir).filter(F.col("date").isNotNull())
     hourly = rows.groupBy("municipality", epoch_bucket(F.col("date"), 3600).alias("hour")).agg(
-        F.avg("pm2_5").alias("value"))
+        exact_mean("pm2_5").alias("value"))
     return fit(hourly, "municipality", "hour", "value", cutoff, horizon_days * 24, 3600)
+
+
+# Reference SQL (DuckDB dialect) for series queries over the metrics rows.
+_HOURLY = f"""
+SELECT municipality, make_timestamp(CAST(floor(epoch_us(date) / 3600000000) AS BIGINT) * 3600000000) AS hour,
+       CAST(avg(CAST(pm2_5 AS DECIMAL(38, 10))) AS DOUBLE) AS value
+FROM ({METRICS_SQL}) WHERE pm2_5 IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2
+"""
+
+_DAILY = f"""
+SELECT municipality, CAST(date AS DATE) AS day, count(*) AS readings, max(pm2_5) AS max_pm2_5,
+       CAST(avg(CAST(pm2_5 AS DECIMAL(38, 10))) AS DOUBLE) AS avg_pm2_5
+FROM ({METRICS_SQL}) WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+
+ROLLING_STATS_SQL = f"""
+WITH h AS ({_HOURLY}),
+w AS (SELECT *, count(value) OVER r AS n, avg(value) OVER r AS m, stddev_samp(value) OVER r AS s,
+             row_number() OVER (PARTITION BY municipality ORDER BY hour) AS rn
+      FROM h WINDOW r AS (PARTITION BY municipality ORDER BY hour ROWS BETWEEN 23 PRECEDING AND CURRENT ROW))
+SELECT municipality, hour, value, CASE WHEN n >= 12 THEN m END AS rolling_mean, CASE WHEN n >= 12 THEN s END AS rolling_std
+FROM w WHERE rn >= 12
+"""
+
+DIFFERENCE_SQL = f"""
+WITH h AS ({_HOURLY})
+SELECT municipality, hour, value,
+       value - lag(value) OVER (PARTITION BY municipality ORDER BY hour) AS diff_back,
+       value - lead(value) OVER (PARTITION BY municipality ORDER BY hour) AS diff_ahead
+FROM h
+"""
+
+PERCENTILE_RANK_SQL = f"""
+WITH h AS ({_HOURLY})
+SELECT municipality, hour, value,
+       (rank() OVER (PARTITION BY municipality ORDER BY value) + (count(*) OVER (PARTITION BY municipality, value) - 1) / 2.0)
+       / count(*) OVER (PARTITION BY municipality) AS pct_rank
+FROM h
+"""
+
+CONTRIBUTION_SQL = f"""
+WITH d AS ({_DAILY})
+SELECT municipality, day, readings, readings / sum(readings) OVER (PARTITION BY day) AS share FROM d
+"""
+
+CUMULATIVE_SQL = f"""
+WITH d AS ({_DAILY})
+SELECT municipality, day, readings,
+       sum(readings) OVER w AS cum_readings, max(COALESCE(max_pm2_5, 0.0)) OVER w AS cum_max
+FROM d WINDOW w AS (PARTITION BY municipality ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+COMPARE_METRICS_SQL = f"""
+WITH d AS (SELECT municipality, CAST(date AS DATE) AS day, CAST(avg(CAST(pm2_5 AS DECIMAL(38, 10))) AS DOUBLE) AS s,
+                  CAST(avg(CAST(humidity AS DECIMAL(38, 10))) AS DOUBLE) AS c
+           FROM ({METRICS_SQL}) WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT municipality, day, s - c AS difference__avg_pm2_5__avg_humidity,
+       CASE WHEN c <> 0 THEN round_even((s - c) / c, 4) END AS percentage__avg_pm2_5__avg_humidity,
+       CASE WHEN c <> 0 THEN round_even(s / c, 4) END AS ratio__avg_pm2_5__avg_humidity
+FROM d
+"""
+
+TOP_SERIES_SQL = f"""
+WITH m AS (SELECT * FROM ({METRICS_SQL}) WHERE date >= TIMESTAMP '2026-07-01' AND date < TIMESTAMP '2026-10-01'),
+best AS (SELECT municipality FROM m GROUP BY municipality ORDER BY count(*) DESC, municipality ASC NULLS LAST LIMIT 5)
+SELECT municipality, CAST(date AS DATE) AS day, count(*) AS readings, avg(pm2_5) AS avg_pm2_5
+FROM m WHERE municipality IN (SELECT municipality FROM best WHERE municipality IS NOT NULL)
+   OR (municipality IS NULL AND EXISTS (SELECT 1 FROM best WHERE municipality IS NULL))
+GROUP BY 1, 2
+"""
+
+PERIOD_OVER_PERIOD_SQL = f"""
+WITH m AS ({METRICS_SQL}),
+c AS (SELECT count(*) FILTER (WHERE date >= TIMESTAMP '2026-08-01' AND date < TIMESTAMP '2026-09-01') AS cur,
+             count(*) FILTER (WHERE date >= TIMESTAMP '2026-07-01' AND date < TIMESTAMP '2026-08-01') AS prev_month,
+             count(*) FILTER (WHERE date >= TIMESTAMP '2026-07-25' AND date < TIMESTAMP '2026-08-25') AS prev_week,
+             count(*) FILTER (WHERE date >= TIMESTAMP '2025-08-01' AND date < TIMESTAMP '2025-09-01') AS prev_year FROM m),
+p AS (SELECT 'previous range' AS against, cur, prev_month AS previous FROM c
+      UNION ALL SELECT 'month earlier', cur, prev_month FROM c
+      UNION ALL SELECT 'week earlier', cur, prev_week FROM c
+      UNION ALL SELECT 'year earlier', cur, prev_year FROM c)
+SELECT against, cur AS current, previous,
+       CASE WHEN cur = 0 AND previous = 0 THEN 0.0 WHEN previous = 0 THEN 1.0 WHEN cur = 0 THEN -1.0
+            ELSE (cur - previous) / abs(previous) END AS change
+FROM p
+"""
