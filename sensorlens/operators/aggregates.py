@@ -17,11 +17,6 @@ from sensorlens.functions.timegrains import time_bucket
 from sensorlens.operators.quantiles import order_statistics, value_counts
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    conds = [left[k].eqNullSafe(right[k]) for k in keys]
-    return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL matching NULL; keeps one copy of each key column."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],

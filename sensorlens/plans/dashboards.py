@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlens.functions.readings import pm25_band
-from sensorlens.functions.timegrains import time_bucket
 from sensorlens.operators import aggregates as A
 from sensorlens.operators.sensors import attach_region_code
 from sensorlens.plans import common
@@ -257,10 +256,6 @@ def region_metric(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.avg(F.col("pm2_5")).alias("avg_pm2_5"), F.count(F.lit(1)).alias("readings")))
 
 
-def time_bucketed(df: DataFrame, grain: str, col: str = "date") -> DataFrame:
-    return df.withColumn("bucket", time_bucket(F.col(col), grain))
-
-
 # Reference SQL (DuckDB dialect) for aggregates over the metrics rows.
 AGGREGATE_METRICS_SQL = f"""
 WITH m AS ({METRICS_SQL})

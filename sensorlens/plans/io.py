@@ -4,7 +4,6 @@ JSON record exports. Written files go to fresh folders under the shared checkpoi
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +72,3 @@ def history_import(spark: SparkSession, path: str) -> DataFrame:
 def registry_import(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Registry pieces stored as Parquet files with differing columns, concatenated by name."""
     return files.import_parquet(spark, paths).select("id", "name", "municipality", "latitude", "longitude")
-
-
-def union_tables(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

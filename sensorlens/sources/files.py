@@ -4,7 +4,6 @@ queries, JSON records, CSV exports and partitioned JDBC scans."""
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -182,7 +181,3 @@ def read_database(spark: SparkSession, url: str, table: str, partition_column: s
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
                   .option("upperBound", upper).option("numPartitions", partitions))
     return reader.load()
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

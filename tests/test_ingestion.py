@@ -10,6 +10,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sensorlens.sources.history import load_history_csv
 from sensorlens.sources.polls import unpack_poll_responses
@@ -160,3 +161,30 @@ def test_unpack_polls_addresses_cells_by_field_name(spark):
     assert (c["id"], c["pm2_5"], c["humidity"]) == ("303", 3.0, None)
     assert out[(2, 2)]["id"] is None
     assert _as_utc(a["date"]) == dt.datetime.fromtimestamp(1772330700, UTC)
+
+
+def test_poll_readings_round_trip_through_topic(spark):
+    from sensorlens.sources.polls import poll_readings_to_messages
+    # An envelope made up for the test.
+    fields = ["sensor_index", "last_seen", "rssi", "channel_flags", "confidence", "humidity",
+              "temperature", "pressure", "pm2.5"]
+    polls = spark.createDataFrame(
+        [(7, fields, [["101", "1772330668", "-60", "1", "85", "80", "87.6", "997.52", "15.6"],
+                      ["102", None, "", "0", "9", "70", "70", "1001", "0"]], 1772330700)],
+        "poll_id long, fields array<string>, data array<array<string>>, data_time_stamp long")
+    readings = unpack_poll_responses(polls)
+    messages = poll_readings_to_messages(readings).withColumn("message_id", F.monotonically_increasing_id())
+    back = parse_messages(messages.select("message_id", "value")).readings
+    cols = ["id", "pm2_5", "humidity", "temperature", "pressure", "last_seen", "rssi", "channel_status",
+            "confidence", "date"]
+    assert sorted(tuple(r) for r in back.select(*cols).collect()) == sorted(tuple(r) for r in readings.select(*cols).collect())
+
+
+def test_read_history_csv(spark, tmp_path):
+    from sensorlens.sources.history import read_history_csv
+    # History lines made up for the test, with a padded name and a comma decimal.
+    (tmp_path / "h.csv").write_text('municipio,pm2_5,date\n"Vila Açaí ",7.2,2017-01-01 06:40:00\nOutra,"12,5",x\n',
+                                     encoding="utf-8")
+    rows = load_history_csv(read_history_csv(spark, str(tmp_path / "h.csv"))).collect()
+    assert [(r["municipality"], r["pm2_5"]) for r in rows] == [("Vila Açaí ", 7.2), ("Outra", 12.0)]
+    assert rows[1]["date"] is None
