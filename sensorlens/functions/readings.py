@@ -20,8 +20,13 @@ CHANNEL_STATUS_OTHER = "Desativado"
 
 
 def calibrate_pm25(x: Column) -> Column:
-    """LRAPA correction: 0 stays 0, otherwise round(0.5·x − 0.66, 2); not clamped."""
-    return F.when(x == 0, F.lit(0.0)).otherwise(F.round(x * 0.5 - 0.66, 2))
+    """LRAPA correction: 0 stays 0, otherwise round(0.5·x − 0.66, 2); not clamped.
+
+    Computed in decimal from the reading's decimal value, so half-cent results round half up
+    exactly (in binary floating point 0.5·7.47 − 0.66 is 3.0749999…, not 3.075).
+    """
+    exact = x.cast("decimal(30,10)") * F.lit(Decimal("0.5")) - F.lit(Decimal("0.66"))
+    return F.when(x == 0, F.lit(0.0)).otherwise(F.round(exact, 2).cast("double"))
 
 
 def calibrate_humidity(x: Column) -> Column:

@@ -62,7 +62,7 @@ FROM ({DECODED_SQL}) d JOIN sensor_registry r
 # The metrics job's rows: calibration rounded half up on the decimal value, São Paulo wall time.
 METRICS_SQL = f"""
 SELECT id,
-  CASE WHEN pm2_5 = 0 THEN 0.0 ELSE CAST(round(CAST(CAST(0.5 * pm2_5 - 0.66 AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS pm2_5,
+  CASE WHEN pm2_5 = 0 THEN 0.0 ELSE CAST(round(CAST(CAST(pm2_5 AS VARCHAR) AS DECIMAL(30, 10)) * 0.5 - 0.66, 2) AS DOUBLE) END AS pm2_5,
   CAST(round(CAST(humidity AS DECIMAL(12, 0)) * 1.04, 2) AS DOUBLE) AS humidity,
   CASE WHEN temperature = 0 THEN 0.0 ELSE CAST(round(CAST(CAST((temperature - 40.0) * 5.0 / 9.0 AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS temperature,
   CAST(round(CAST(CAST(pressure AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS pressure,
@@ -167,7 +167,7 @@ FROM m LEFT JOIN place_codes p ON m.municipality = p.municipality
 # text rounded half up to 2 places, and 'YYYY-MM-DD HH:MM:SS' dates read as UTC.
 HISTORY_SQL = r"""
 SELECT municipio AS municipality,
-       CAST(round(CAST(CAST(TRY_CAST(NULLIF(regexp_extract(pm2_5, '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)', 1), '') AS DOUBLE) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS pm2_5,
+       CAST(round(TRY_CAST(NULLIF(regexp_extract(pm2_5, '^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)', 1), '') AS DECIMAL(38, 18)), 2) AS DOUBLE) AS pm2_5,
        CASE WHEN regexp_matches(date, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$') THEN TRY_STRPTIME(date, '%Y-%m-%d %H:%M:%S') END AS date
 FROM history_csv
 """

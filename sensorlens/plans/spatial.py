@@ -169,7 +169,7 @@ def contour_cells(spark: SparkSession, data_dir: str, thresholds: tuple[float, .
 # Reference SQL (DuckDB dialect) for the square-cell statistics.
 GRID_BINS_SQL = f"""
 WITH m AS (
-  SELECT CASE WHEN pm2_5 = 0 THEN 0.0 ELSE CAST(round(CAST(CAST(0.5 * pm2_5 - 0.66 AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS pm2_5,
+  SELECT CASE WHEN pm2_5 = 0 THEN 0.0 ELSE CAST(round(CAST(CAST(pm2_5 AS VARCHAR) AS DECIMAL(30, 10)) * 0.5 - 0.66, 2) AS DOUBLE) END AS pm2_5,
          latitude, longitude
   FROM ({REGISTERED_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
 SELECT CAST(floor(longitude / 0.1) AS BIGINT) AS cell_x, CAST(floor(latitude / 0.1) AS BIGINT) AS cell_y,

@@ -34,6 +34,14 @@ def leading_number(text: Column) -> Column:
     return F.when(number != "", number.try_cast("double"))
 
 
+def round_text_number(text: Column, places: int = 2) -> Column:
+    """The longest leading decimal number of a text rounded half up on its decimal value
+    (exact decimal arithmetic; numbers beyond the decimal range round as doubles)."""
+    number = F.regexp_extract(text, LEADING_NUMBER, 1)
+    exact = F.round(number.try_cast("decimal(38,18)"), places).cast("double")
+    return F.when(number != "", F.coalesce(exact, F.round(number.try_cast("double"), places)))
+
+
 def history_time(text: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' read as a UTC instant; other forms and impossible dates give NULL."""
     return F.when(F.regexp_like(text, F.lit(HISTORY_TIME)),
@@ -48,7 +56,7 @@ def load_history_csv(lines: DataFrame) -> DataFrame:
     """
     return lines.select(
         F.col("municipio").alias("municipality"),
-        F.round(leading_number(F.col("pm2_5")), 2).alias("pm2_5"),
+        round_text_number(F.col("pm2_5")).alias("pm2_5"),
         history_time(F.col("date")).alias("date"),
     )
 

@@ -96,3 +96,8 @@ def test_metrics_pipeline_columns(spark):
     row = metrics_pipeline(readings, registry).first().asDict()
     assert row == {"id": "1", "pm2_5": 4.34, "humidity": 52.0, "temperature": 30.56, "pressure": 1002.46,
                    "date": dt.datetime(2023, 12, 31, 23, 0), "municipality": "Vila"}
+
+
+@pytest.mark.parametrize("x, y", [(7.47, 3.08), (5.25, 1.97), (1.95, 0.32), (0.99, -0.17), (0.001, -0.66)])
+def test_pm25_half_cent_rounds_half_up_on_decimal_value(spark, x, y):
+    assert _one(spark, calibrate_pm25, x, "double") == y
