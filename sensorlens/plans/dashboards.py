@@ -367,3 +367,59 @@ SELECT n.level, n.municipality, n.id, n.readings,
        n.readings / tot.total AS share_of_total, n.avg_pm2_5
 FROM n, tot
 """
+
+SUMMARY_STATISTICS_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT municipality, count(*) AS count, count(pm2_5) FILTER (WHERE pm2_5 <> 0) AS count_nonzero,
+       sum(pm2_5) AS sum, avg(pm2_5) AS mean, min(pm2_5) AS min, max(pm2_5) AS max,
+       quantile_cont(pm2_5, 0.5) AS median, quantile_cont(pm2_5, 0.75) AS p75,
+       stddev_pop(pm2_5) AS std, var_pop(pm2_5) AS var
+FROM m GROUP BY municipality
+"""
+
+BOX_STATISTICS_SQL = f"""
+WITH v AS (SELECT municipality, pm2_5 AS v FROM ({METRICS_SQL}) WHERE pm2_5 IS NOT NULL),
+o AS (SELECT municipality, v, row_number() OVER (PARTITION BY municipality ORDER BY v) - 1 AS pos,
+             count(*) OVER (PARTITION BY municipality) AS n FROM v),
+q AS (SELECT municipality, count(*) AS count, avg(v) AS mean,
+             (max(v) FILTER (WHERE pos = floor((n - 1) * 0.25)) + max(v) FILTER (WHERE pos = ceil((n - 1) * 0.25))) / 2 AS q1,
+             (max(v) FILTER (WHERE pos = floor((n - 1) * 0.5)) + max(v) FILTER (WHERE pos = ceil((n - 1) * 0.5))) / 2 AS median,
+             (max(v) FILTER (WHERE pos = floor((n - 1) * 0.75)) + max(v) FILTER (WHERE pos = ceil((n - 1) * 0.75))) / 2 AS q3
+      FROM o GROUP BY municipality),
+f AS (SELECT q.*, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.municipality, f.count, f.mean, f.q1, f.median, f.q3,
+       min(v.v) FILTER (WHERE v.v BETWEEN f.lo AND f.hi) AS whisker_low,
+       max(v.v) FILTER (WHERE v.v BETWEEN f.lo AND f.hi) AS whisker_high,
+       COALESCE(list_sort(list(v.v) FILTER (WHERE v.v < f.lo OR v.v > f.hi)), []) AS outliers
+FROM f JOIN v ON f.municipality IS NOT DISTINCT FROM v.municipality
+GROUP BY f.municipality, f.count, f.mean, f.q1, f.median, f.q3
+"""
+
+HISTOGRAM_SQL = f"""
+WITH v AS (SELECT municipality, pm2_5 AS v FROM ({METRICS_SQL}) WHERE pm2_5 IS NOT NULL),
+b AS (SELECT min(v) AS lo, max(v) AS hi FROM v),
+binned AS (SELECT municipality,
+                  CAST(least(CASE WHEN hi = lo THEN 0 ELSE floor((v - lo) / ((hi - lo) / 20)) END, 19) AS INTEGER) AS bin
+           FROM v, b),
+c AS (SELECT municipality, bin, count(*) AS n FROM binned GROUP BY 1, 2),
+grid AS (SELECT DISTINCT municipality, CAST(range AS INTEGER) AS bin FROM v, range(20)),
+g AS (SELECT grid.municipality, grid.bin, COALESCE(c.n, 0) AS count
+      FROM grid LEFT JOIN c ON grid.municipality IS NOT DISTINCT FROM c.municipality AND grid.bin = c.bin)
+SELECT g.municipality, g.bin, lo + g.bin * (hi - lo) / 20 AS lower, g.count,
+       g.count / sum(g.count) OVER (PARTITION BY g.municipality) AS density,
+       sum(g.count) OVER (PARTITION BY g.municipality ORDER BY g.bin ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative
+FROM g, b
+"""
+
+HIERARCHY_CHANGE_SQL = f"""
+WITH m AS (SELECT municipality, id, CAST(date AS DATE) AS day FROM ({METRICS_SQL}) WHERE date IS NOT NULL),
+b AS (SELECT min(day) AS f, max(day) AS l FROM m),
+e AS (SELECT m.*, day = f AS is_first, day = l AS is_last FROM m, b WHERE day = f OR day = l),
+n AS (
+  SELECT 0 AS level, NULL AS municipality, NULL AS id, count(*) FILTER (WHERE is_first) AS fv, count(*) FILTER (WHERE is_last) AS lv FROM e
+  UNION ALL SELECT 1, municipality, NULL, count(*) FILTER (WHERE is_first), count(*) FILTER (WHERE is_last) FROM e GROUP BY municipality
+  UNION ALL SELECT 2, municipality, id, count(*) FILTER (WHERE is_first), count(*) FILTER (WHERE is_last) FROM e GROUP BY municipality, id)
+SELECT level, municipality, id, fv AS first_value, lv AS last_value, lv - fv AS difference,
+       CASE WHEN fv <> 0 THEN lv / fv END AS factor, CASE WHEN fv <> 0 THEN (lv - fv) / fv END AS percent
+FROM n WHERE EXISTS (SELECT 1 FROM e)
+"""

@@ -284,3 +284,57 @@ d AS (SELECT origin, municipality, CAST(date AS DATE) AS day, avg(pm2_5) AS avg_
 SELECT d.origin, d.municipality, p.iso_code, d.day, d.avg_pm2_5, d.readings
 FROM d LEFT JOIN place_codes p ON d.municipality = p.municipality
 """
+
+EVALUATE_ALERTS_SQL = f"""
+WITH vals AS (
+  SELECT municipality, date, 'pm2_5' AS metric, pm2_5 AS value FROM ({METRICS_SQL})
+  UNION ALL SELECT municipality, date, 'humidity', humidity FROM ({METRICS_SQL})
+  UNION ALL SELECT municipality, date, 'temperature', temperature FROM ({METRICS_SQL})
+  UNION ALL SELECT municipality, date, 'pressure', pressure FROM ({METRICS_SQL})
+  UNION ALL SELECT municipality, date, 'wifi', CAST(wifi AS DOUBLE) FROM ({STATUS_SQL})
+  UNION ALL SELECT municipality, date, 'confidence', CAST(confidence AS DOUBLE) FROM ({STATUS_SQL})),
+span AS (SELECT min(epoch_us(date)) AS lo, max(epoch_us(date)) AS hi FROM vals WHERE date IS NOT NULL),
+places AS (SELECT DISTINCT municipality FROM vals WHERE municipality IS NOT NULL),
+r AS (SELECT * FROM alert_rules WHERE active),
+scoped AS (SELECT r.rule_id, COALESCE(r.municipality, p.municipality) AS municipality, r.operator, r.threshold, r.window_seconds
+           FROM r LEFT JOIN places p ON r.municipality IS NULL),
+grid AS (SELECT s.*, make_timestamp(w * 1000000) AS window_start
+         FROM scoped s, span, range(CAST(floor(lo / 1e6 / s.window_seconds) * s.window_seconds AS BIGINT),
+                                    CAST(floor(hi / 1e6 / s.window_seconds) * s.window_seconds AS BIGINT) + 1,
+                                    s.window_seconds) t(w)),
+measured AS (
+  SELECT r.rule_id, v.municipality,
+         make_timestamp((epoch_us(v.date) - ((epoch_us(v.date) % (r.window_seconds * 1000000)) + r.window_seconds * 1000000) % (r.window_seconds * 1000000))) AS window_start,
+         avg(v.value) AS value
+  FROM vals v JOIN r ON v.metric = r.metric AND (r.municipality IS NULL OR r.municipality = v.municipality)
+  WHERE v.date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT g.rule_id, g.municipality, CAST(g.window_start AS TIMESTAMP) AS window_start, m.value,
+       CASE g.operator WHEN 'not null' THEN m.value IS NOT NULL AND m.value <> 0
+            WHEN '>=' THEN COALESCE(m.value, 0) >= g.threshold WHEN '>' THEN COALESCE(m.value, 0) > g.threshold
+            WHEN '<=' THEN COALESCE(m.value, 0) <= g.threshold WHEN '<' THEN COALESCE(m.value, 0) < g.threshold
+            WHEN '==' THEN COALESCE(m.value, 0) = g.threshold WHEN '!=' THEN COALESCE(m.value, 0) <> g.threshold END AS fired
+FROM grid g LEFT JOIN measured m ON g.rule_id = m.rule_id AND g.municipality = m.municipality AND g.window_start = m.window_start
+"""
+
+DROP_REPEATED_READINGS_SQL = f"""
+WITH d AS ({DECODED_SQL}),
+k AS (SELECT *, max(received_at) OVER (PARTITION BY id, date ORDER BY message_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM d WHERE id IS NOT NULL AND date IS NOT NULL)
+SELECT message_id, id, pm2_5, humidity, temperature, pressure, timezone('UTC', last_seen) AS last_seen, rssi,
+       channel_status, confidence, timezone('UTC', date) AS date
+FROM k WHERE prev IS NULL OR prev < received_at - INTERVAL 600 SECOND
+UNION ALL
+SELECT message_id, id, pm2_5, humidity, temperature, pressure, timezone('UTC', last_seen), rssi, channel_status,
+       confidence, timezone('UTC', date)
+FROM d WHERE id IS NULL OR date IS NULL
+"""
+
+ANNOTATE_SERIES_SQL = f"""
+WITH d AS (SELECT CAST(date AS DATE) AS day, count(*) AS readings FROM ({METRICS_SQL}) WHERE date IS NOT NULL GROUP BY 1),
+a AS (SELECT annotation_id, layer, short_descr, timezone('UTC', start_time) AS s,
+             timezone('UTC', COALESCE(end_time, start_time)) AS e FROM annotations
+      WHERE end_time IS NULL OR end_time >= start_time)
+SELECT d.day, d.readings, a.annotation_id, a.layer, a.short_descr
+FROM d LEFT JOIN a ON a.s < CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY AND a.e >= CAST(d.day AS TIMESTAMP)
+"""

@@ -171,3 +171,32 @@ SELECT municipio AS municipality,
        CASE WHEN regexp_matches(date, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$') THEN TRY_STRPTIME(date, '%Y-%m-%d %H:%M:%S') END AS date
 FROM history_csv
 """
+
+UNPACK_POLL_RESPONSES_SQL = r"""
+WITH rows AS (
+  SELECT poll_id, fields, data_time_stamp, UNNEST(data) AS row, generate_subscripts(data, 1) - 1 AS row_no
+  FROM poll_responses),
+cells AS (
+  SELECT poll_id, CAST(row_no AS INTEGER) AS row_no, data_time_stamp,
+         NULLIF(CASE WHEN list_position(fields, 'sensor_index') BETWEEN 1 AND len(row) THEN row[list_position(fields, 'sensor_index')] END, '') AS id,
+         NULLIF(CASE WHEN list_position(fields, 'last_seen') BETWEEN 1 AND len(row) THEN row[list_position(fields, 'last_seen')] END, '') AS last_seen,
+         NULLIF(CASE WHEN list_position(fields, 'rssi') BETWEEN 1 AND len(row) THEN row[list_position(fields, 'rssi')] END, '') AS rssi,
+         NULLIF(CASE WHEN list_position(fields, 'channel_flags') BETWEEN 1 AND len(row) THEN row[list_position(fields, 'channel_flags')] END, '') AS channel_status,
+         NULLIF(CASE WHEN list_position(fields, 'confidence') BETWEEN 1 AND len(row) THEN row[list_position(fields, 'confidence')] END, '') AS confidence,
+         NULLIF(CASE WHEN list_position(fields, 'humidity') BETWEEN 1 AND len(row) THEN row[list_position(fields, 'humidity')] END, '') AS humidity,
+         NULLIF(CASE WHEN list_position(fields, 'temperature') BETWEEN 1 AND len(row) THEN row[list_position(fields, 'temperature')] END, '') AS temperature,
+         NULLIF(CASE WHEN list_position(fields, 'pressure') BETWEEN 1 AND len(row) THEN row[list_position(fields, 'pressure')] END, '') AS pressure,
+         NULLIF(CASE WHEN list_position(fields, 'pm2.5') BETWEEN 1 AND len(row) THEN row[list_position(fields, 'pm2.5')] END, '') AS pm2_5
+  FROM rows)
+SELECT poll_id, row_no, id,
+  CASE WHEN regexp_matches(last_seen, '^[+-]?\d+$') THEN make_timestamp(TRY_CAST(last_seen AS BIGINT) * 1000000) END AS last_seen,
+  CASE WHEN regexp_matches(rssi, '^[+-]?\d+$') THEN TRY_CAST(rssi AS INTEGER) END AS rssi,
+  CASE WHEN regexp_matches(channel_status, '^[+-]?\d+$') THEN TRY_CAST(channel_status AS INTEGER) END AS channel_status,
+  CASE WHEN regexp_matches(confidence, '^[+-]?\d+$') THEN TRY_CAST(confidence AS INTEGER) END AS confidence,
+  CASE WHEN regexp_matches(humidity, '^[+-]?\d+$') THEN TRY_CAST(humidity AS INTEGER) END AS humidity,
+  CASE WHEN regexp_matches(temperature, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') THEN TRY_CAST(temperature AS DOUBLE) END AS temperature,
+  CASE WHEN regexp_matches(pressure, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') THEN TRY_CAST(pressure AS DOUBLE) END AS pressure,
+  CASE WHEN regexp_matches(pm2_5, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') THEN TRY_CAST(pm2_5 AS DOUBLE) END AS pm2_5,
+  make_timestamp(data_time_stamp * 1000000) AS date
+FROM cells
+"""

@@ -403,3 +403,27 @@ SELECT against, cur AS current, previous,
             ELSE (cur - previous) / abs(previous) END AS change
 FROM p
 """
+
+SERIES_SCORECARD_SQL = f"""
+WITH d AS (SELECT municipality, day, readings FROM ({_DAILY})),
+r AS (SELECT *, row_number() OVER (PARTITION BY municipality ORDER BY day DESC) AS rn FROM d),
+p AS (SELECT municipality, max(day) FILTER (WHERE rn = 1) AS latest_day, max(readings) FILTER (WHERE rn = 1) AS latest,
+             max(readings) FILTER (WHERE rn = 2) AS lagged, avg(readings) FILTER (WHERE rn <= 7) AS mean_last_7
+      FROM r GROUP BY municipality),
+t AS (SELECT day, sum(readings) AS total FROM d GROUP BY day)
+SELECT p.municipality, p.latest_day, p.latest, p.lagged, p.latest - p.lagged AS difference,
+       CASE WHEN p.lagged <> 0 THEN (p.latest - p.lagged) / p.lagged END AS pct_change,
+       p.latest / t.total AS share, p.mean_last_7
+FROM p LEFT JOIN t ON t.day = p.latest_day
+"""
+
+RESAMPLE_AGGREGATE_SQL = f"""
+WITH v AS (SELECT municipality, CAST(date AS DATE) AS day, pm2_5 FROM ({METRICS_SQL}) WHERE pm2_5 IS NOT NULL AND date IS NOT NULL),
+s AS (SELECT min(day) AS start, max(day) AS stop FROM v),
+b AS (SELECT municipality, CAST(start + INTERVAL (CAST(floor(date_diff('day', start, day) / 7) * 7 AS INTEGER)) DAY AS DATE) AS bucket, pm2_5 FROM v, s),
+stats AS (SELECT municipality, bucket, avg(pm2_5) AS mean, quantile_cont(pm2_5, 0.5) AS median, sum(pm2_5) AS sum FROM b GROUP BY 1, 2),
+grid AS (SELECT DISTINCT v.municipality, CAST(g.bucket AS DATE) AS bucket FROM v, s,
+         generate_series(CAST(s.start AS TIMESTAMP), CAST(s.start + INTERVAL (CAST(floor(date_diff('day', s.start, s.stop) / 7) * 7 AS INTEGER)) DAY AS TIMESTAMP), INTERVAL 7 DAY) g(bucket))
+SELECT grid.municipality, grid.bucket, stats.mean, stats.median, COALESCE(stats.sum, 0.0) AS sum
+FROM grid LEFT JOIN stats ON grid.municipality IS NOT DISTINCT FROM stats.municipality AND grid.bucket = stats.bucket
+"""
