@@ -16,7 +16,7 @@ from sensorlens.operators import series as S
 from sensorlens.operators.aggregates import exact_mean, join_on_keys
 from sensorlens.operators.quantiles import quantiles
 from sensorlens.plans import common
-from sensorlens.plans.pipelines import METRICS_SQL
+from sensorlens.plans.pipelines import HISTORY_SQL, METRICS_SQL
 
 M = ["municipality"]
 
@@ -427,3 +427,119 @@ grid AS (SELECT DISTINCT v.municipality, CAST(g.bucket AS DATE) AS bucket FROM v
 SELECT grid.municipality, grid.bucket, stats.mean, stats.median, COALESCE(stats.sum, 0.0) AS sum
 FROM grid LEFT JOIN stats ON grid.municipality IS NOT DISTINCT FROM stats.municipality AND grid.bucket = stats.bucket
 """
+
+ALIGN_SERIES_SQL = f"""
+WITH d AS ({_DAILY}),
+g AS (SELECT m.municipality, t.day FROM (SELECT DISTINCT municipality FROM d) m, (SELECT DISTINCT day FROM d) t)
+SELECT g.municipality, g.day, d.readings FROM g
+LEFT JOIN d ON g.municipality IS NOT DISTINCT FROM d.municipality AND g.day = d.day
+"""
+
+STACK_SERIES_SQL = f"""
+WITH a AS ({ALIGN_SERIES_SQL})
+SELECT municipality, day, readings,
+       sum(COALESCE(readings, 0)) OVER (PARTITION BY day ORDER BY municipality ASC NULLS LAST
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stack_top,
+       COALESCE(readings / sum(COALESCE(readings, 0)) OVER (PARTITION BY day), 0.0) AS share
+FROM a
+"""
+
+REBASE_SERIES_SQL = f"""
+WITH d AS ({_DAILY})
+SELECT municipality, day, readings,
+       readings / first_value(readings) OVER (PARTITION BY municipality ORDER BY day) - 1 AS rebased
+FROM d
+"""
+
+RESAMPLE_FILL_SQL = f"""
+WITH d AS (SELECT municipality, day, avg_pm2_5 FROM ({_DAILY})),
+r AS (SELECT min(day) AS a, max(day) AS b FROM d),
+g AS (SELECT m.municipality, CAST(t.day AS DATE) AS day
+      FROM (SELECT DISTINCT municipality FROM d) m, r, generate_series(CAST(r.a AS TIMESTAMP), CAST(r.b AS TIMESTAMP), INTERVAL 1 DAY) t(day)),
+j AS (SELECT g.municipality, g.day, d.avg_pm2_5 FROM g
+      LEFT JOIN d ON g.municipality IS NOT DISTINCT FROM d.municipality AND g.day = d.day)
+SELECT municipality, day,
+       last_value(avg_pm2_5 IGNORE NULLS) OVER (PARTITION BY municipality ORDER BY day
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value_ffill,
+       COALESCE(avg_pm2_5, 0.0) AS value_zero
+FROM j
+"""
+
+NORMALIZE_HEATMAP_SQL = f"""
+WITH c AS (SELECT municipality AS x, CAST(hour(date) AS INTEGER) AS y,
+                  CAST(avg(CAST(pm2_5 AS DECIMAL(38, 10))) AS DOUBLE) AS metric
+           FROM ({METRICS_SQL}) WHERE pm2_5 IS NOT NULL GROUP BY 1, 2)
+SELECT x, y, metric,
+       CASE WHEN max(metric) OVER (PARTITION BY x) <> min(metric) OVER (PARTITION BY x)
+            THEN (metric - min(metric) OVER (PARTITION BY x)) / (max(metric) OVER (PARTITION BY x) - min(metric) OVER (PARTITION BY x)) END AS scaled,
+       (rank() OVER (PARTITION BY x ORDER BY metric) + (count(*) OVER (PARTITION BY x, metric) - 1) / 2.0)
+         / count(*) OVER (PARTITION BY x) AS pct_rank
+FROM c
+"""
+
+OVERLAY_PERIODS_SQL = f"""
+WITH d AS (SELECT CAST(date AS DATE) AS day, count(*) AS readings FROM ({METRICS_SQL}) WHERE date IS NOT NULL GROUP BY 1),
+l AS (SELECT CAST(date_trunc('month', max(day)) AS DATE) AS latest FROM d),
+k AS (SELECT d.*, l.latest, CAST(date_diff('month', CAST(date_trunc('month', d.day) AS DATE), l.latest) AS INTEGER) AS k FROM d, l)
+SELECT CASE WHEN k = 0 THEN 'current' ELSE '-' || CAST(k AS VARCHAR) END AS period,
+       make_date(year(latest), month(latest), day(day)) AS day, readings
+FROM k WHERE day(day) <= day(last_day(latest))
+"""
+
+ROLLING_WEIGHTED_SQL = f"""
+WITH h AS ({_HOURLY})
+SELECT municipality, hour, value,
+       (1 * lag(value, 2) OVER w + 2 * lag(value, 1) OVER w + 3 * value) / 6.0 AS weighted_mean
+FROM h WINDOW w AS (PARTITION BY municipality ORDER BY hour)
+"""
+
+LATEST_WITH_TREND_SQL = f"""
+WITH d AS (SELECT municipality, day, avg_pm2_5 FROM ({_DAILY}) WHERE avg_pm2_5 IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY municipality ORDER BY day DESC) AS rn FROM d),
+p AS (SELECT municipality, max(day) FILTER (WHERE rn = 1) AS latest_day, max(avg_pm2_5) FILTER (WHERE rn = 1) AS latest_value,
+             max(avg_pm2_5) FILTER (WHERE rn = 8) AS previous_value FROM r GROUP BY municipality)
+SELECT municipality, latest_day, latest_value, previous_value,
+       CASE WHEN previous_value IS NULL OR previous_value = 0 THEN 0.0
+            ELSE (latest_value - previous_value) / abs(previous_value) END AS change
+FROM p
+"""
+
+_SENSOR_ORDER = f"""
+SELECT id, count(*) AS readings, avg(pm2_5) AS avg_pm2_5, max(pm2_5) AS mx FROM ({METRICS_SQL}) GROUP BY id
+"""
+
+SORT_ROWS_SQL = f"""
+SELECT row_number() OVER (ORDER BY mx DESC NULLS LAST, readings ASC, id ASC) AS position, id, readings, avg_pm2_5
+FROM ({_SENSOR_ORDER})
+"""
+
+PAGE_ROWS_SQL = f"""
+SELECT * FROM ({SORT_ROWS_SQL}) WHERE position > 50 AND position <= 75
+"""
+
+RANK_SERIES_SQL = f"""
+WITH p AS (SELECT municipality, sum(avg_pm2_5) AS s, min(avg_pm2_5) AS mn, max(avg_pm2_5) AS mx, avg(avg_pm2_5) AS a
+           FROM ({_DAILY}) GROUP BY municipality)
+SELECT 'sum' AS ordering, CAST(row_number() OVER (ORDER BY s DESC NULLS LAST, municipality ASC NULLS LAST) AS INTEGER) AS position, municipality FROM p
+UNION ALL SELECT 'min', CAST(row_number() OVER (ORDER BY mn DESC NULLS LAST, municipality ASC NULLS LAST) AS INTEGER), municipality FROM p
+UNION ALL SELECT 'max', CAST(row_number() OVER (ORDER BY mx DESC NULLS LAST, municipality ASC NULLS LAST) AS INTEGER), municipality FROM p
+UNION ALL SELECT 'mean', CAST(row_number() OVER (ORDER BY a DESC NULLS LAST, municipality ASC NULLS LAST) AS INTEGER), municipality FROM p
+UNION ALL SELECT 'name', CAST(row_number() OVER (ORDER BY lower(municipality) ASC NULLS LAST, municipality ASC NULLS LAST) AS INTEGER), municipality FROM p
+"""
+
+COMBINE_SERIES_SQL = f"""
+SELECT 'A' AS query, municipality, day, avg_pm2_5, CAST(NULL AS BIGINT) AS readings FROM ({_DAILY})
+UNION ALL
+SELECT 'B', municipality, CAST(date AS DATE), NULL, count(*) FROM ({HISTORY_SQL}) WHERE date IS NOT NULL GROUP BY 2, 3
+"""
+
+JOIN_TIME_OFFSETS_SQL = f"""
+WITH m AS (SELECT municipality, CAST(date AS DATE) AS day, pm2_5 FROM ({METRICS_SQL})),
+cur AS (SELECT municipality, day, avg(pm2_5) AS v FROM m WHERE day >= DATE '2026-08-01' AND day < DATE '2026-09-01' GROUP BY 1, 2),
+wk AS (SELECT municipality, day, avg(pm2_5) AS v FROM m WHERE day >= DATE '2026-07-25' AND day < DATE '2026-08-25' GROUP BY 1, 2),
+mo AS (SELECT municipality, day, avg(pm2_5) AS v FROM m WHERE day >= DATE '2026-07-01' AND day < DATE '2026-08-01' GROUP BY 1, 2)
+SELECT cur.municipality, cur.day, cur.v AS avg_pm2_5, wk.v AS avg_pm2_5__1_week_ago, mo.v AS avg_pm2_5__1_month_ago
+FROM cur
+LEFT JOIN wk ON wk.municipality IS NOT DISTINCT FROM cur.municipality AND wk.day = cur.day - INTERVAL 7 DAY
+LEFT JOIN mo ON mo.municipality IS NOT DISTINCT FROM cur.municipality AND mo.day = CAST(cur.day - INTERVAL 1 MONTH AS DATE)
+"""
