@@ -136,3 +136,13 @@ SELECT day, CAST(date_trunc('week', day) AS DATE) AS week_start, CAST(date_trunc
        CAST(year(day) - 2017 - CASE WHEN strftime(day, '%m-%d') < '01-01' THEN 1 ELSE 0 END AS INTEGER) AS years_since
 FROM d
 """
+
+FILTER_HOLIDAY_WINDOW_SQL = f"""
+WITH h AS (SELECT DISTINCT holiday_date FROM holidays WHERE starts_with(lower(name), 'festa do açaí')),
+m AS (SELECT *, row_number() OVER () AS rid FROM ({METRICS_SQL}))
+SELECT any_value(m.id) AS id, any_value(m.municipality) AS municipality, any_value(m.pm2_5) AS pm2_5,
+       any_value(m.date) AS date, min(h.holiday_date) AS holiday_date
+FROM m JOIN h ON m.date >= CAST(h.holiday_date - INTERVAL 1 DAY AS TIMESTAMP)
+             AND m.date < CAST(h.holiday_date + INTERVAL 2 DAY AS TIMESTAMP)
+GROUP BY m.rid
+"""

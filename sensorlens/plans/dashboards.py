@@ -423,3 +423,35 @@ SELECT level, municipality, id, fv AS first_value, lv AS last_value, lv - fv AS
        CASE WHEN fv <> 0 THEN lv / fv END AS factor, CASE WHEN fv <> 0 THEN (lv - fv) / fv END AS percent
 FROM n WHERE EXISTS (SELECT 1 FROM e)
 """
+
+HIERARCHY_SERIES_SQL = f"""
+WITH m AS (SELECT municipality, id, CAST(date AS DATE) AS day FROM ({METRICS_SQL}) WHERE date IS NOT NULL),
+c AS (SELECT 0 AS level, NULL AS municipality, NULL AS id, day, count(*) AS n FROM m GROUP BY day
+      UNION ALL SELECT 1, municipality, NULL, day, count(*) FROM m GROUP BY municipality, day
+      UNION ALL SELECT 2, municipality, id, day, count(*) FROM m GROUP BY municipality, id, day),
+nodes AS (SELECT DISTINCT level, municipality, id FROM c),
+r AS (SELECT min(day) AS a, max(day) AS b FROM m),
+days AS (SELECT CAST(t.d AS DATE) AS day FROM r, generate_series(CAST(r.a AS TIMESTAMP), CAST(r.b AS TIMESTAMP), INTERVAL 1 DAY) t(d))
+SELECT nodes.level, nodes.municipality, nodes.id, days.day, COALESCE(c.n, 0) AS readings
+FROM nodes CROSS JOIN days
+LEFT JOIN c ON c.level = nodes.level AND c.municipality IS NOT DISTINCT FROM nodes.municipality
+  AND c.id IS NOT DISTINCT FROM nodes.id AND c.day = days.day
+"""
+
+FLATTEN_SERIES_SQL = f"""
+WITH b AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, municipality,
+                  CASE WHEN pm2_5 < 12 THEN 'good' WHEN pm2_5 < 35.5 THEN 'moderate' WHEN pm2_5 >= 35.5 THEN 'unhealthy' END AS band
+           FROM ({METRICS_SQL}) WHERE date IS NOT NULL)
+SELECT month, concat_ws(', ', 'readings', replace(municipality, ',', '\\,'), replace(band, ',', '\\,')) AS series,
+       count(*) AS value
+FROM b GROUP BY month, municipality, band
+"""
+
+PIVOT_REPORT_SQL = f"""
+WITH b AS (SELECT municipality, CASE WHEN pm2_5 < 12 THEN 'good' WHEN pm2_5 < 35.5 THEN 'moderate'
+                                     WHEN pm2_5 >= 35.5 THEN 'unhealthy' END AS band, pm2_5 FROM ({METRICS_SQL}))
+SELECT municipality, band, false AS municipality_total, false AS band_total, count(*) AS readings, avg(pm2_5) AS avg_pm2_5 FROM b GROUP BY 1, 2
+UNION ALL SELECT municipality, NULL, false, true, count(*), avg(pm2_5) FROM b GROUP BY 1
+UNION ALL SELECT NULL, band, true, false, count(*), avg(pm2_5) FROM b GROUP BY 2
+UNION ALL SELECT NULL, NULL, true, true, count(*), avg(pm2_5) FROM b
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.operators import filters as Fl
 from sensorlens.plans import common
-from sensorlens.plans.pipelines import METRICS_SQL
+from sensorlens.plans.pipelines import HISTORY_SQL, METRICS_SQL, STATUS_SQL
 from sensorlens.sources.tables import read_table
 
 ROW_COLUMNS = ["id", "municipality", "pm2_5", "date"]
@@ -181,3 +181,41 @@ SELECT_RENAME_SQL = f"""
 WITH m AS ({METRICS_SQL})
 SELECT municipality, date AS reading_time, pm2_5 AS pm25 FROM m
 """
+
+FILTER_IS_SQL = f"""
+SELECT 'pm2_5 is null' AS test, count(*) FILTER (WHERE pm2_5 IS NULL) AS matched FROM ({METRICS_SQL})
+UNION ALL SELECT 'pm2_5 is not null', count(*) FILTER (WHERE pm2_5 IS NOT NULL) FROM ({METRICS_SQL})
+UNION ALL SELECT 'active is true', count(*) FILTER (WHERE active IS TRUE) FROM alert_rules
+UNION ALL SELECT 'active is false', count(*) FILTER (WHERE active IS FALSE) FROM alert_rules
+"""
+
+FILTER_RELATIVE_RANGE_SQL = f"""
+WITH r(range_name, since, until) AS (VALUES
+  ('last day', TIMESTAMP '2026-09-14', TIMESTAMP '2026-09-15'),
+  ('last week', TIMESTAMP '2026-09-08', TIMESTAMP '2026-09-15'),
+  ('last month', TIMESTAMP '2026-08-15', TIMESTAMP '2026-09-15'),
+  ('last quarter', TIMESTAMP '2026-06-15', TIMESTAMP '2026-09-15'),
+  ('previous calendar week', TIMESTAMP '2026-09-07', TIMESTAMP '2026-09-14'),
+  ('previous calendar month', TIMESTAMP '2026-08-01', TIMESTAMP '2026-09-01'),
+  ('previous calendar year', TIMESTAMP '2025-01-01', TIMESTAMP '2026-01-01'))
+SELECT r.range_name, r.since, r.until, count(m.date) AS readings
+FROM r LEFT JOIN ({METRICS_SQL}) m ON m.date >= r.since AND m.date < r.until
+GROUP BY 1, 2, 3
+"""
+
+CROSS_FILTER_SQL = f"""
+SELECT 'metrics' AS dataset, count(*) AS rows, 'status' AS skipped FROM ({METRICS_SQL})
+WHERE municipality = 'Vila Açaí' AND date >= TIMESTAMP '2026-07-01' AND date < TIMESTAMP '2026-08-01'
+UNION ALL
+SELECT 'status', count(*), '' FROM ({STATUS_SQL})
+WHERE municipality = 'Vila Açaí' AND status = 'Normal' AND date >= TIMESTAMP '2026-07-01' AND date < TIMESTAMP '2026-08-01'
+UNION ALL
+SELECT 'history', count(*), 'status' FROM ({HISTORY_SQL})
+WHERE municipality = 'Vila Açaí' AND date >= TIMESTAMP '2026-07-01' AND date < TIMESTAMP '2026-08-01'
+"""
+
+VIRTUAL_DATASET_SQL = f"""
+SELECT id, count(*) AS readings, max(pm2_5) AS max_pm2_5 FROM ({METRICS_SQL})
+WHERE municipality = 'Vila Açaí' AND date >= TIMESTAMP '2026-08-01 00:00:00' GROUP BY id
+"""
+

@@ -12,7 +12,7 @@ from sensorlens.functions.stats import student_t_p_value
 from sensorlens.operators import flows as Fw
 from sensorlens.operators.aggregates import exact_mean
 from sensorlens.plans import common
-from sensorlens.plans.pipelines import METRICS_SQL
+from sensorlens.plans.pipelines import DECODED_SQL, METRICS_SQL
 from sensorlens.sources.tables import read_table
 
 CAPITAL = "Vila Açaí"
@@ -248,3 +248,17 @@ SELECT municipality, avg_pm2_5, avg_humidity, avg_temperature,
        CASE WHEN c <> 0 THEN avg_temperature / c END AS scaled_temperature
 FROM g, t
 """
+
+FUNNEL_RATES_SQL = f"""
+WITH c AS (
+  SELECT 1 AS stage_no, 'messages' AS stage, (SELECT count(*) FROM sensor_messages) AS count
+  UNION ALL SELECT 2, 'decoded', (SELECT count(*) FROM ({DECODED_SQL}))
+  UNION ALL SELECT 3, 'registered', (SELECT count(*) FROM ({METRICS_SQL}))
+  UNION ALL SELECT 4, 'with_pm2_5', (SELECT count(pm2_5) FROM ({METRICS_SQL}))
+  UNION ALL SELECT 5, 'unhealthy', (SELECT count(*) FROM ({METRICS_SQL}) WHERE pm2_5 >= 35.5))
+SELECT CAST(stage_no AS INTEGER) AS stage_no, stage, count,
+       count / first_value(count) OVER (ORDER BY stage_no) AS of_first,
+       COALESCE(count / lag(count) OVER (ORDER BY stage_no), 1.0) AS of_previous,
+       count / sum(count) OVER () AS of_total
+FROM c
+"""

@@ -11,7 +11,7 @@ from sensorlens.operators.quantiles import quantiles
 from sensorlens.operators.aggregates import join_on_keys
 from sensorlens.operators.sensors import calibrate_metrics
 from sensorlens.plans import common
-from sensorlens.plans.pipelines import REGISTERED_SQL
+from sensorlens.plans.pipelines import REGISTERED_SQL, STATUS_SQL
 from sensorlens.sources.tables import read_table
 
 
@@ -177,3 +177,53 @@ SELECT CAST(floor(longitude / 0.1) AS BIGINT) AS cell_x, CAST(floor(latitude / 0
        quantile_cont(pm2_5, 0.95) AS p95, max(pm2_5) AS max
 FROM m GROUP BY 1, 2
 """
+
+_POSITIONED_PM = f"""
+SELECT CASE WHEN pm2_5 = 0 THEN 0.0 ELSE CAST(round(CAST(CAST(pm2_5 AS VARCHAR) AS DECIMAL(30, 10)) * 0.5 - 0.66, 2) AS DOUBLE) END AS pm2_5,
+       latitude, longitude
+FROM ({REGISTERED_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+HEX_BINS_SQL = f"""
+WITH p AS (SELECT pm2_5, (sqrt(3) / 3 * longitude - latitude / 3) / 0.1 AS q, (2.0 / 3 * latitude) / 0.1 AS r FROM ({_POSITIONED_PM})),
+c AS (SELECT pm2_5, q, r, -q - r AS s, round(q) AS rq, round(r) AS rr, round(-q - r) AS rs FROM p),
+d AS (SELECT *, abs(rq - q) AS dq, abs(rr - r) AS dr, abs(rs - s) AS ds FROM c),
+h AS (SELECT pm2_5,
+             CAST(CASE WHEN dq > dr AND dq > ds THEN -rr - rs ELSE rq END AS BIGINT) AS q,
+             CAST(CASE WHEN NOT (dq > dr AND dq > ds) AND dr > ds THEN -rq - rs ELSE rr END AS BIGINT) AS r FROM d)
+SELECT q, r, count(pm2_5) AS count, avg(pm2_5) AS mean, max(pm2_5) AS max FROM h GROUP BY q, r
+"""
+
+CLUSTER_POINTS_SQL = f"""
+WITH s AS (SELECT * FROM ({STATUS_SQL}) WHERE latitude BETWEEN -85.05 AND 85.05 AND longitude IS NOT NULL),
+z AS (SELECT s.*, zoom FROM s, (VALUES (4), (6), (8)) t(zoom)),
+p AS (SELECT zoom, wifi, (longitude + 180) / 360 * 256 * pow(2, zoom) AS px,
+             (1 - ln(tan(radians(latitude)) + 1 / cos(radians(latitude))) / pi()) / 2 * 256 * pow(2, zoom) AS py FROM z)
+SELECT CAST(zoom AS INTEGER) AS zoom, CAST(floor(px / 60) AS BIGINT) AS cx, CAST(floor(py / 60) AS BIGINT) AS cy,
+       count(*) AS count, CAST(sum(wifi) AS BIGINT) AS sum_wifi, avg(wifi) AS mean_wifi, var_pop(wifi) AS var_wifi,
+       stddev_pop(wifi) AS std_wifi
+FROM p GROUP BY 1, 2, 3
+"""
+
+DENSITY_SURFACE_SQL = f"""
+WITH g AS (SELECT * FROM ({GRID_BINS_SQL}) WHERE count > 0),
+o AS (SELECT g.cell_x + i AS cell_x, g.cell_y + j AS cell_y, g.count, g.sum
+      FROM g, (VALUES (-1), (0), (1)) a(i), (VALUES (-1), (0), (1)) b(j))
+SELECT cell_x, cell_y, sum(count) AS smoothed_count, sum(sum) / sum(count) AS smoothed_mean FROM o GROUP BY 1, 2
+"""
+
+CONTOUR_CELLS_SQL = f"""
+WITH g AS (SELECT cell_x, cell_y, mean FROM ({GRID_BINS_SQL}) WHERE mean IS NOT NULL)
+SELECT g.cell_x, g.cell_y, g.mean, CAST((g.mean >= 12)::INT + (g.mean >= 35.5)::INT AS INTEGER) AS band,
+       COALESCE(bool_or((g.mean >= 12) <> (n.mean >= 12)), false) AS crosses_12,
+       COALESCE(bool_or((g.mean >= 35.5) <> (n.mean >= 35.5)), false) AS crosses_35_5
+FROM g LEFT JOIN g n ON (abs(n.cell_x - g.cell_x) = 1 AND n.cell_y = g.cell_y)
+                     OR (abs(n.cell_y - g.cell_y) = 1 AND n.cell_x = g.cell_x)
+GROUP BY g.cell_x, g.cell_y, g.mean
+"""
+
+PATH_VERTICES_SQL = """
+WITH r AS (SELECT iso_code, CAST(json_extract(boundary, '$.coordinates[0]') AS DOUBLE[][]) AS ring FROM place_codes)
+SELECT iso_code, CAST(generate_subscripts(ring, 1) - 1 AS INTEGER) AS vertex_no, unnest(ring)[1] AS lon, unnest(ring)[2] AS lat
+FROM r
+"""
