@@ -146,3 +146,19 @@ FROM m JOIN h ON m.date >= CAST(h.holiday_date - INTERVAL 1 DAY AS TIMESTAMP)
              AND m.date < CAST(h.holiday_date + INTERVAL 2 DAY AS TIMESTAMP)
 GROUP BY m.rid
 """
+
+EXPAND_NESTED_SQL = """
+WITH r AS (
+  SELECT poll_id, data_time_stamp, fields,
+         CASE WHEN data IS NULL OR len(data) = 0 THEN [NULL] ELSE data END AS rows,
+         CASE WHEN data IS NULL OR len(data) = 0 THEN [NULL] ELSE range(len(data)) END AS idx
+  FROM poll_responses),
+e AS (SELECT poll_id, data_time_stamp, fields, unnest(rows) AS row, unnest(idx) AS row_no FROM r),
+c AS (SELECT poll_id, data_time_stamp, fields, row_no,
+             CASE WHEN row IS NULL OR len(row) = 0 THEN [NULL] ELSE row END AS cells,
+             CASE WHEN row IS NULL OR len(row) = 0 THEN [NULL] ELSE range(len(row)) END AS cidx
+      FROM e)
+SELECT poll_id, data_time_stamp, CAST(row_no AS INTEGER) AS row_no, CAST(cell_no AS INTEGER) AS cell_no,
+       CASE WHEN cell_no < len(fields) THEN fields[cell_no + 1] END AS field, cell
+FROM (SELECT poll_id, data_time_stamp, fields, row_no, unnest(cells) AS cell, unnest(cidx) AS cell_no FROM c)
+"""

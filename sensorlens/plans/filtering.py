@@ -219,3 +219,11 @@ SELECT id, count(*) AS readings, max(pm2_5) AS max_pm2_5 FROM ({METRICS_SQL})
 WHERE municipality = 'Vila Açaí' AND date >= TIMESTAMP '2026-08-01 00:00:00' GROUP BY id
 """
 
+
+DRILL_TO_DETAIL_SQL = f"""
+WITH c AS (SELECT * FROM ({METRICS_SQL}) WHERE municipality = 'Vila Açaí' AND CAST(date AS DATE) = DATE '2026-08-15'),
+t AS (SELECT count(*) AS total FROM c)
+SELECT id, pm2_5, humidity, temperature, pressure, date, municipality, total
+FROM (SELECT * FROM c ORDER BY date DESC NULLS LAST, id ASC NULLS LAST, pm2_5 ASC NULLS LAST, humidity ASC NULLS LAST,
+                          temperature ASC NULLS LAST, pressure ASC NULLS LAST LIMIT 20 OFFSET 20), t
+"""

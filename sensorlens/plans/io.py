@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from sensorlens.plans import common
+from sensorlens.plans.pipelines import HISTORY_SQL, METRICS_SQL
 from sensorlens.session import scratch_path
 from sensorlens.sources import files
 from sensorlens.sources.tables import read_table
@@ -72,3 +73,18 @@ def history_import(spark: SparkSession, path: str) -> DataFrame:
 def registry_import(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Registry pieces stored as Parquet files with differing columns, concatenated by name."""
     return files.import_parquet(spark, paths).select("id", "name", "municipality", "latitude", "longitude")
+
+
+# Reference SQL (DuckDB dialect) for the outputs these queries read back.
+SAVE_TABLE_MODES_SQL = f"""
+SELECT * FROM ({HISTORY_SQL}) WHERE year(date) IN (2020, 2021)
+"""
+
+MATERIALIZE_QUERY_SQL = f"""
+SELECT id, municipality, count(*) AS readings, max(date) AS last_date FROM ({METRICS_SQL}) GROUP BY id, municipality
+"""
+
+EXPORT_JSON_RECORDS_SQL = """
+SELECT poll_id, time_stamp, data_time_stamp, max_age, strftime(timezone('UTC', polled_at), '%Y-%m-%dT%H:%M:%S.%fZ') AS polled_at
+FROM poll_responses
+"""

@@ -17,7 +17,8 @@ from sensorlens.functions.readings import elapsed_seconds, integer_id
 from sensorlens.operators import alerts as Al
 from sensorlens.operators.sensors import attach_region_code
 from sensorlens.plans import common
-from sensorlens.plans.pipelines import DECODED_SQL, HISTORY_SQL, METRICS_SQL, STATUS_ROWS_SQL, STATUS_SQL
+from sensorlens.plans.pipelines import (DECODED_SQL, HISTORY_SQL, METRICS_SQL, STATUS_ROWS_SQL, STATUS_SQL,
+                                        UNPACK_POLL_RESPONSES_SQL)
 from sensorlens.sources.polls import unpack_poll_responses
 from sensorlens.sources.tables import read_table
 from sensorlens.sources.topic import is_json_object
@@ -338,3 +339,23 @@ a AS (SELECT annotation_id, layer, short_descr, timezone('UTC', start_time) AS s
 SELECT d.day, d.readings, a.annotation_id, a.layer, a.short_descr
 FROM d LEFT JOIN a ON a.s < CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY AND a.e >= CAST(d.day AS TIMESTAMP)
 """
+
+EVENT_PATHS_SQL = f"""
+WITH s AS (SELECT id, status, date FROM ({STATUS_SQL}) WHERE date IS NOT NULL),
+o AS (SELECT id, status, lag(status) OVER (PARTITION BY id ORDER BY date, status) AS prev,
+             row_number() OVER (PARTITION BY id ORDER BY date, status) AS rn FROM s),
+runs AS (SELECT id, status, row_number() OVER (PARTITION BY id ORDER BY rn) AS k FROM o
+         WHERE prev IS NULL OR prev <> status),
+seq AS (SELECT id, list(status ORDER BY k) FILTER (WHERE k <= 3) AS statuses FROM runs GROUP BY id),
+pre AS (SELECT id, d AS depth, statuses[1:d] AS path FROM seq, range(1, 4) t(d) WHERE d <= len(statuses))
+SELECT CAST(depth AS INTEGER) AS depth, path, count(DISTINCT id) AS sensors FROM pre GROUP BY depth, path
+HAVING count(DISTINCT id) >= 5
+"""
+
+POLL_TOPIC_SENSOR_SETS_SQL = f"""
+WITH p AS (SELECT DISTINCT id FROM ({UNPACK_POLL_RESPONSES_SQL}) WHERE id IS NOT NULL),
+t AS (SELECT DISTINCT id FROM ({DECODED_SQL}) WHERE id IS NOT NULL)
+SELECT id, 'both' AS membership FROM (SELECT id FROM p INTERSECT SELECT id FROM t)
+UNION ALL SELECT id, 'poll_only' FROM (SELECT id FROM p EXCEPT SELECT id FROM t)
+UNION ALL SELECT id, 'topic_only' FROM (SELECT id FROM t EXCEPT SELECT id FROM p)
+"""

@@ -200,3 +200,8 @@ SELECT poll_id, row_no, id,
   make_timestamp(data_time_stamp * 1000000) AS date
 FROM cells
 """
+
+QUARANTINED_MESSAGES_SQL = """
+SELECT message_id, value FROM sensor_messages
+WHERE value IS NULL OR NOT json_valid(value) OR json_type(value) <> 'OBJECT'
+"""

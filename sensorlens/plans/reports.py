@@ -262,3 +262,15 @@ SELECT CAST(stage_no AS INTEGER) AS stage_no, stage, count,
        count / sum(count) OVER () AS of_total
 FROM c
 """
+
+EXPAND_TREE_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT 'r' || CAST(r_regionkey AS VARCHAR) AS id, CAST(NULL AS VARCHAR) AS parent FROM region
+  UNION ALL SELECT 'n' || CAST(n_nationkey AS VARCHAR), 'r' || CAST(n_regionkey AS VARCHAR) FROM nation
+  UNION ALL SELECT 'c' || CAST(c_custkey AS VARCHAR), 'n' || CAST(c_nationkey AS VARCHAR) FROM customer),
+t(id, parent, depth, path) AS (
+  SELECT id, parent, 0, [id] FROM nodes WHERE id = 'r3'
+  UNION ALL
+  SELECT n.id, n.parent, t.depth + 1, list_append(t.path, n.id) FROM nodes n JOIN t ON n.parent = t.id)
+SELECT id, parent, CAST(depth AS INTEGER) AS depth, path FROM t
+"""

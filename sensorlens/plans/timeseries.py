@@ -543,3 +543,22 @@ FROM cur
 LEFT JOIN wk ON wk.municipality IS NOT DISTINCT FROM cur.municipality AND wk.day = cur.day - INTERVAL 7 DAY
 LEFT JOIN mo ON mo.municipality IS NOT DISTINCT FROM cur.municipality AND mo.day = CAST(cur.day - INTERVAL 1 MONTH AS DATE)
 """
+
+RESAMPLE_LINEAR_SQL = f"""
+WITH g AS (SELECT municipality, day, value_zero, avg_pm2_5 FROM (
+             SELECT f.*, d.avg_pm2_5 FROM ({RESAMPLE_FILL_SQL}) f
+             LEFT JOIN ({_DAILY}) d ON f.municipality IS NOT DISTINCT FROM d.municipality AND f.day = d.day)),
+k AS (SELECT municipality, day, avg_pm2_5,
+             last_value(CASE WHEN avg_pm2_5 IS NOT NULL THEN day END IGNORE NULLS) OVER b AS d0,
+             last_value(avg_pm2_5 IGNORE NULLS) OVER b AS v0,
+             last_value(CASE WHEN avg_pm2_5 IS NOT NULL THEN day END IGNORE NULLS) OVER a AS d1,
+             last_value(avg_pm2_5 IGNORE NULLS) OVER a AS v1
+      FROM g
+      WINDOW b AS (PARTITION BY municipality ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             a AS (PARTITION BY municipality ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT municipality, day,
+       CASE WHEN avg_pm2_5 IS NOT NULL THEN avg_pm2_5
+            WHEN d0 IS NULL OR d1 IS NULL THEN NULL
+            ELSE v0 + (v1 - v0) * date_diff('day', d0, day) / date_diff('day', d0, d1) END AS value
+FROM k
+"""
