@@ -455,3 +455,14 @@ UNION ALL SELECT municipality, NULL, false, true, count(*), avg(pm2_5) FROM b GR
 UNION ALL SELECT NULL, band, true, false, count(*), avg(pm2_5) FROM b GROUP BY 2
 UNION ALL SELECT NULL, NULL, true, true, count(*), avg(pm2_5) FROM b
 """
+
+COLUMN_BOUNDS_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT 'pm2_5' AS column_name, min(pm2_5) AS min_value, max(pm2_5) AS max_value FROM m
+UNION ALL SELECT 'humidity', min(humidity), max(humidity) FROM m
+UNION ALL SELECT 'temperature', min(temperature), max(temperature) FROM m
+UNION ALL SELECT 'pressure', min(pressure), max(pressure) FROM m
+UNION ALL SELECT 'date', min(epoch_us(date)) / 1e6, max(epoch_us(date)) / 1e6 FROM m
+UNION ALL SELECT 'latitude', min(latitude), max(latitude) FROM sensor_registry
+UNION ALL SELECT 'longitude', min(longitude), max(longitude) FROM sensor_registry
+"""

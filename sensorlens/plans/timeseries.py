@@ -562,3 +562,20 @@ SELECT municipality, day,
             ELSE v0 + (v1 - v0) * date_diff('day', d0, day) / date_diff('day', d0, d1) END AS value
 FROM k
 """
+
+JOIN_SHIFTED_INTERPOLATED_SQL = f"""
+WITH h AS (SELECT municipality, hour AS ts, value FROM ({_HOURLY})),
+s AS (SELECT municipality, ts + INTERVAL 1 DAY AS sts, value AS sv FROM h),
+b AS (SELECT h.*, s.sts AS t0, s.sv AS v0 FROM h ASOF LEFT JOIN s
+      ON h.municipality IS NOT DISTINCT FROM s.municipality AND h.ts >= s.sts),
+a AS (SELECT b.*, s.sts AS t1, s.sv AS v1 FROM b ASOF LEFT JOIN (SELECT municipality, sts, sv FROM s) s
+      ON b.municipality IS NOT DISTINCT FROM s.municipality AND b.ts <= s.sts),
+v AS (SELECT municipality, ts, value,
+             CASE WHEN t0 = ts THEN v0 WHEN t1 = ts THEN v1
+                  WHEN t0 IS NOT NULL AND t1 IS NOT NULL
+                  THEN v0 + (v1 - v0) * (epoch_us(ts) - epoch_us(t0)) / (epoch_us(t1) - epoch_us(t0)) END AS shifted_value
+      FROM a),
+r AS (SELECT *, min(CASE WHEN shifted_value IS NOT NULL THEN ts END) OVER (PARTITION BY municipality) AS lo,
+             max(CASE WHEN shifted_value IS NOT NULL THEN ts END) OVER (PARTITION BY municipality) AS hi FROM v)
+SELECT municipality, ts, value, shifted_value, value - shifted_value AS diff FROM r WHERE ts >= lo AND ts <= hi
+"""
