@@ -10,22 +10,55 @@ from pyspark.sql import functions as F
 REGISTRY_KEY = ["id", "name", "municipality", "latitude", "longitude"]
 
 
+def _drop_repeats_by_window(keyed: DataFrame, delay_seconds: int) -> DataFrame:
+    # Exact form: a row is a repeat when a smaller message id arrived within the delay before
+    # it (same (id, date) group), found as the smallest id over an arrival-time range frame.
+    w = (Window.partitionBy("id", "date").orderBy(F.unix_micros("received_at"))
+         .rangeBetween(-delay_seconds * 1_000_000, 0))
+    return keyed.withColumn("_repeat", F.min("message_id").over(w) < F.col("message_id"))
+
+
 def drop_repeats(rows: DataFrame, delay_seconds: int = 600) -> DataFrame:
-    """Drop a row when an earlier message (smaller ``message_id``) has the same non-null id
-    text and date and arrived at most ``delay_seconds`` before it.
+    """Drop a row when a message with a smaller ``message_id`` has the same non-null id text
+    and date and arrived at most ``delay_seconds`` before it (not after it).
 
-    Only rows sharing (id, date) are compared; such groups are the resends of one reading,
-    so a window over them stays small even when one sensor sends a large share of rows.
+    Rows are bucketed by arrival time in buckets of ``delay_seconds`` within each (id, date)
+    group. When message order follows arrival order inside a group (the normal case), only
+    the first message of each bucket can be kept, and it is kept unless the previous bucket's
+    latest arrival lies within the delay; everything else in the bucket is a repeat. That
+    needs only grouped aggregates (combined map-side), so one reading copied a very large
+    number of times never lands in a single task. Groups whose order disagrees are decided
+    exactly with a window over their rows.
     """
-    keyed = rows.filter(F.col("id").isNotNull() & F.col("date").isNotNull())
+    width = delay_seconds * 1_000_000
+    keyed = rows.filter(F.col("id").isNotNull() & F.col("date").isNotNull()).withColumn(
+        "_bucket", F.floor(F.unix_micros("received_at") / width))
     other = rows.filter(F.col("id").isNull() | F.col("date").isNull())
-    w = (Window.partitionBy("id", "date").orderBy("message_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    latest_before = F.max("received_at").over(w)
-    repeat = latest_before.isNotNull() & (
-        latest_before >= F.col("received_at") - F.make_dt_interval(secs=F.lit(delay_seconds)))
-    kept = keyed.withColumn("_repeat", repeat).filter(~F.col("_repeat")).drop("_repeat")
-    return kept.unionByName(other)
+    group = ["id", "date", "_bucket"]
+    buckets = keyed.groupBy(*group).agg(
+        F.min("message_id").alias("_first_id"),
+        F.min_by("received_at", "message_id").alias("_first_at"),
+        F.min("received_at").alias("_min_at"),
+        F.max("received_at").alias("_max_at"),
+        F.max("message_id").alias("_max_id"))
+    prev = buckets.select("id", "date", (F.col("_bucket") + 1).alias("_bucket"),
+                          F.col("_max_at").alias("_prev_at"), F.col("_max_id").alias("_prev_id"))
+    judged = buckets.join(prev, group, "left")
+    ordered = (F.col("_first_at") == F.col("_min_at")) & (
+        F.col("_prev_id").isNull() | (F.col("_prev_id") < F.col("_first_id")))
+    first_is_repeat = F.col("_prev_at").isNotNull() & (
+        F.col("_prev_at") >= F.col("_first_at") - F.make_dt_interval(secs=F.lit(delay_seconds)))
+    judged = judged.withColumns({"_ordered": ordered, "_keep_first": ~F.coalesce(first_is_repeat, F.lit(False))})
+    # Groups where any bucket breaks the order are decided by the exact window.
+    disordered = judged.groupBy("id", "date").agg(F.min(F.col("_ordered").cast("int")).alias("_ok")) \
+        .filter(F.col("_ok") == 0).select("id", "date")
+    kept_ids = judged.filter(F.col("_keep_first")).select(F.col("_first_id").alias("message_id"))
+    fast = (keyed.join(disordered, ["id", "date"], "left_anti")
+            .join(kept_ids, "message_id", "left_semi"))
+    slow = _drop_repeats_by_window(keyed.join(disordered, ["id", "date"], "left_semi"), delay_seconds)
+    slow = slow.filter(~F.col("_repeat")).drop("_repeat")
+    cols = rows.columns
+    return fast.select(*cols).unionByName(slow.select(*cols)).unionByName(other.select(*cols))
 
 
 def latest_per_sensor(rows: DataFrame, keys: list[str] = REGISTRY_KEY) -> DataFrame:

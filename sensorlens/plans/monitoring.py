@@ -319,12 +319,12 @@ FROM grid g LEFT JOIN measured m ON g.rule_id = m.rule_id AND g.municipality = m
 
 DROP_REPEATED_READINGS_SQL = f"""
 WITH d AS ({DECODED_SQL}),
-k AS (SELECT *, max(received_at) OVER (PARTITION BY id, date ORDER BY message_id
-                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+k AS (SELECT *, min(message_id) OVER (PARTITION BY id, date ORDER BY received_at
+                                      RANGE BETWEEN INTERVAL 600 SECOND PRECEDING AND CURRENT ROW) AS first_near
       FROM d WHERE id IS NOT NULL AND date IS NOT NULL)
 SELECT message_id, id, pm2_5, humidity, temperature, pressure, timezone('UTC', last_seen) AS last_seen, rssi,
        channel_status, confidence, timezone('UTC', date) AS date
-FROM k WHERE prev IS NULL OR prev < received_at - INTERVAL 600 SECOND
+FROM k WHERE first_near = message_id
 UNION ALL
 SELECT message_id, id, pm2_5, humidity, temperature, pressure, timezone('UTC', last_seen), rssi, channel_status,
        confidence, timezone('UTC', date)

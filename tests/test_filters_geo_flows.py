@@ -215,3 +215,27 @@ def test_json_export_turns_large_integers_to_text(spark, tmp_path):
     rows = [r.value for r in spark.read.text(str(tmp_path / "j")).collect()]
     assert any('"b":"1152921504606846976"' in r for r in rows) and any('"b":"5"' in r for r in rows)
     assert all('"a":1' in r or '"a":2' in r for r in rows)
+
+
+def test_drop_repeats_matches_window_on_hot_and_disordered_groups(spark):
+    import random as rnd_mod
+
+    from sensorlens.operators.readings import _drop_repeats_by_window
+    rnd = rnd_mod.Random(9)
+    base = dt.datetime(2026, 3, 1)
+    rows, mid = [], 0
+    # A reading copied many times (a hot group), a few ordinary groups, and one group whose
+    # message ids disagree with arrival order; all made up for the test.
+    for key, copies in (("hot", 400), ("a", 3), ("b", 1), ("c", 6)):
+        t = 0.0
+        for _ in range(copies):
+            mid += 1
+            t += rnd.choice([5, 30, 200, 700, 1300])
+            rows.append((mid, key, base, base + dt.timedelta(seconds=t)))
+    rows.append((mid + 1, "d", base, base + dt.timedelta(seconds=900)))
+    rows.append((mid + 2, "d", base, base + dt.timedelta(seconds=100)))
+    rows.append((mid + 3, "d", base, base + dt.timedelta(seconds=650)))
+    df = spark.createDataFrame(rows, "message_id long, id string, date timestamp, received_at timestamp")
+    got = sorted(r["message_id"] for r in drop_repeats(df, 600).collect())
+    exact = _drop_repeats_by_window(df, 600).filter("NOT _repeat")
+    assert got == sorted(r["message_id"] for r in exact.collect())
