@@ -154,3 +154,22 @@ def test_time_range_reads_only_matching_day_partitions(spark, small_dir):
     assert _rows(picked) == _rows(exact)
     days = {r["day"] for r in picked.select("day").distinct().collect()}
     assert all(str(d) >= "2026-07-01" and str(d) <= "2026-07-15" for d in days)
+
+
+def test_streaming_repeat_removal_drops_resends(spark):
+    import datetime as dt
+    staging = tempfile.mkdtemp(prefix="repeats-")
+    base = dt.datetime(2026, 3, 1)
+    schema = "message_id long, id string, date timestamp, received_at timestamp"
+    # Readings made up for the test: one resent after 2 minutes, one id missing.
+    first = [(1, "a", base, base), (2, "b", base, base + dt.timedelta(minutes=1)), (3, None, base, base)]
+    second = [(4, "a", base, base + dt.timedelta(minutes=2)), (5, "c", base, base + dt.timedelta(minutes=3))]
+    spark.createDataFrame(first, schema).write.parquet(f"{staging}/1")
+    spark.createDataFrame(second, schema).write.parquet(f"{staging}/2")
+    run = tempfile.mkdtemp(prefix="repeats-run-")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{staging}/*")
+    q = (jobs.drop_repeats_stream(stream, "10 minutes").writeStream.format("parquet")
+         .option("checkpointLocation", f"{run}/ckpt").trigger(availableNow=True).start(f"{run}/out"))
+    q.awaitTermination()
+    kept = sorted(r["message_id"] for r in spark.read.parquet(f"{run}/out").collect())
+    assert kept == [1, 2, 3, 5]
