@@ -201,3 +201,30 @@ def pivot_metrics(df: DataFrame, index: list[str], column: str, aggregates: dict
     if fill_value is not None:
         wide = wide.fillna(fill_value)
     return wide
+
+
+def cross_tab_subtotals(df: DataFrame, rows: list[str], cols: list[str], aggregates: dict[str, Column]
+                        ) -> DataFrame:
+    """Cross-tab cells plus subtotals at every prefix of the row and column dimensions, and
+    the grand total, in one grouping-sets aggregate computed from the records.
+
+    ``<dim>_total`` flags mark the dimensions aggregated away, so a real NULL key stays apart
+    from a subtotal.
+    """
+    dims = rows + cols
+    sets = [rows[:i] + cols[:j] for i in range(len(rows) + 1) for j in range(len(cols) + 1)]
+    flags = [F.grouping(d).alias(f"_g_{d}") for d in dims]
+    out = df.groupingSets(sets, *dims).agg(*[c.alias(n) for n, c in aggregates.items()], *flags)
+    return out.select(*dims, *[(F.col(f"_g_{d}") == 1).alias(f"{d}_total") for d in dims],
+                      *aggregates)
+
+
+def positional_extremes(df: DataFrame, keys: list[str], order: str, value: str) -> DataFrame:
+    """Per group: the product of the values and the 0-based positions (in ``order``) of the
+    smallest and largest value (first position on ties); NULL values are skipped."""
+    pos = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1
+    ranked = df.withColumn("_pos", pos).filter(F.col(value).isNotNull())
+    return ranked.groupBy(*keys).agg(
+        F.product(value).alias("prod"),
+        F.min_by("_pos", F.struct(F.col(value), F.col("_pos"))).alias("argmin"),
+        F.max_by("_pos", F.struct(F.col(value), -F.col("_pos"))).alias("argmax"))

@@ -143,11 +143,9 @@ def _escape_commas(name: str):
 def pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tab of municipality by band with subtotals and grand total (grouping sets)."""
     rows = _with_band(common.metrics(spark, data_dir))
-    cube = rows.cube("municipality", "band").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg(F.col("pm2_5")).alias("avg_pm2_5"),
-        F.grouping("municipality").alias("_gm"), F.grouping("band").alias("_gb"))
-    return cube.select("municipality", "band", (F.col("_gm") == 1).alias("municipality_total"),
-                       (F.col("_gb") == 1).alias("band_total"), "readings", "avg_pm2_5")
+    out = A.cross_tab_subtotals(rows, ["municipality"], ["band"], {
+        "readings": F.count(F.lit(1)), "avg_pm2_5": F.avg(F.col("pm2_5"))})
+    return out.select("municipality", "band", "municipality_total", "band_total", "readings", "avg_pm2_5")
 
 
 def pivot_fractions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,3 +90,25 @@ def test_decode_polyline(spark):
     out = [r["v"] for r in df.select(decode_polyline(F.col("p")).alias("v")).collect()]
     assert out[0] == [[-120.2, 38.5], [-120.95, 40.7], [-126.453, 43.252]]
     assert out[1] is None and out[2] is None
+
+
+def test_cross_tab_subtotals_two_row_dims(spark):
+    from sensorlens.operators.aggregates import cross_tab_subtotals
+    df = spark.createDataFrame([("a", "x", "p", 1.0), ("a", "y", "p", 2.0), ("b", None, "q", 4.0)],
+                               "r1 string, r2 string, c string, v double")
+    out = cross_tab_subtotals(df, ["r1", "r2"], ["c"], {"n": F.count(F.lit(1)), "s": F.sum("v")})
+    got = {(r["r1"], r["r2"], r["c"], r["r1_total"], r["r2_total"], r["c_total"]): (r["n"], r["s"]) for r in out.collect()}
+    assert got[(None, None, None, True, True, True)] == (3, 7.0)
+    assert got[("a", None, None, False, True, True)] == (2, 3.0)
+    assert got[("b", None, "q", False, False, False)] == (1, 4.0)
+    assert got[("b", None, "q", False, True, False)] == (1, 4.0)
+    assert got[(None, None, "p", True, True, False)] == (2, 3.0)
+    assert len(got) == 3 + 3 + 2 + 2 + 2 + 1
+
+
+def test_positional_extremes(spark):
+    from sensorlens.operators.aggregates import positional_extremes
+    df = spark.createDataFrame([("g", 0, 3.0), ("g", 1, 1.0), ("g", 2, None), ("g", 3, 5.0), ("g", 4, 1.0)],
+                               "k string, t int, v double")
+    r = positional_extremes(df, ["k"], "t", "v").first()
+    assert (r["prod"], r["argmin"], r["argmax"]) == (15.0, 1, 3)
