@@ -163,7 +163,9 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", streaming:
         reader = spark.readStream if streaming else spark.read
         df = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("subscribe", path).option("startingOffsets", "earliest").load())
-        return df.select(F.col("offset").alias("message_id"),
+        # Offsets restart in every partition; the partition number in the high bits keeps
+        # message ids unique across the topic.
+        return df.select((F.shiftleft(F.col("partition").cast("bigint"), 44) + F.col("offset")).alias("message_id"),
                          F.col("timestamp").alias("received_at"),
                          F.col("partition").alias("partition_no"),
                          F.col("value").cast("string").alias("value"))
