@@ -1,0 +1 @@
+"""Readers, decoders and writers for topics, tables and files."""
