@@ -60,11 +60,14 @@ def waterfall(spark: SparkSession, data_dir: str, baseline: float = 12.0) -> Dat
 def paired_t_test(spark: SparkSession, data_dir: str, control: str = CAPITAL, alpha: float = 0.05
                   ) -> DataFrame:
     """Paired t-test of each municipality's daily mean PM2.5 against a control municipality."""
-    rows = common.metrics(spark, data_dir).filter(F.col("pm2_5").isNotNull() & F.col("date").isNotNull())
+    metrics = common.metrics(spark, data_dir)
+    rows = metrics.filter(F.col("pm2_5").isNotNull() & F.col("date").isNotNull())
     daily = rows.groupBy("municipality", common.day_of().alias("day")).agg(exact_mean("pm2_5").alias("v"))
     ctrl = daily.filter(F.col("municipality") == control).select("day", F.col("v").alias("c"))
-    others = daily.filter(F.col("municipality").isNotNull() & (F.col("municipality") != control))
-    # Left join: a municipality without any day shared with the control still gets a row (n 0).
+    # Every other named municipality gets a row, even without values or shared days (n 0).
+    towns = metrics.select("municipality").filter(
+        F.col("municipality").isNotNull() & (F.col("municipality") != control)).distinct()
+    others = towns.join(daily, "municipality", "left")
     pairs = others.join(ctrl, "day", "left").withColumn("d", F.col("c") - F.col("v"))
     paired = F.col("c").isNotNull()
     g = pairs.groupBy("municipality").agg(
