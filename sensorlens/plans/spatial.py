@@ -227,3 +227,29 @@ WITH r AS (SELECT iso_code, CAST(json_extract(boundary, '$.coordinates[0]') AS D
 SELECT iso_code, CAST(generate_subscripts(ring, 1) - 1 AS INTEGER) AS vertex_no, unnest(ring)[1] AS lon, unnest(ring)[2] AS lat
 FROM r
 """
+
+# Geohash cells of sensor positions (precision 5: 13 longitude and 12 latitude bits,
+# interleaved from the longitude side) from integer cell indices.
+_GEOHASH_CELLS = f"""
+WITH s AS (SELECT id, latitude, longitude FROM ({STATUS_SQL})
+           WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+i AS (SELECT id, CAST(least(floor((longitude + 180) / 360 * 8192), 8191) AS BIGINT) AS xi,
+             CAST(least(floor((latitude + 90) / 180 * 4096), 4095) AS BIGINT) AS yi FROM s),
+c AS (SELECT id, xi, yi, list_sum([((xi >> (12 - k)) & 1) << (24 - 2 * k) for k in range(13)])
+                          + list_sum([((yi >> (11 - k)) & 1) << (23 - 2 * k) for k in range(12)]) AS code FROM i)
+SELECT id, xi, yi,
+       list_aggregate([substring('0123456789bcdefghjkmnpqrstuvwxyz', CAST(((code >> (5 * (4 - k))) & 31) + 1 AS INTEGER), 1)
+                       for k in range(5)], 'string_agg', '') AS geohash
+FROM c
+"""
+
+GEOHASH_ROLLUP_SQL = f"""
+SELECT geohash, count(*) AS readings, count(DISTINCT id) AS sensors FROM ({_GEOHASH_CELLS}) GROUP BY geohash
+"""
+
+LOCATE_GEOHASHES_SQL = f"""
+WITH g AS (SELECT DISTINCT geohash, xi, yi FROM ({_GEOHASH_CELLS})),
+b AS (SELECT geohash, -90 + yi * 180 / 4096 AS south, -90 + (yi + 1) * 180 / 4096 AS north,
+             -180 + xi * 360 / 8192 AS west, -180 + (xi + 1) * 360 / 8192 AS east FROM g)
+SELECT geohash, (south + north) / 2 AS centre_lat, (west + east) / 2 AS centre_lon, south, north, west, east FROM b
+"""
