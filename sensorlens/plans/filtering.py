@@ -227,3 +227,10 @@ SELECT id, pm2_5, humidity, temperature, pressure, date, municipality, total
 FROM (SELECT * FROM c ORDER BY date DESC NULLS LAST, id ASC NULLS LAST, pm2_5 ASC NULLS LAST, humidity ASC NULLS LAST,
                           temperature ASC NULLS LAST, pressure ASC NULLS LAST LIMIT 20 OFFSET 20), t
 """
+
+FILTER_LIKE_SQL = f"""
+WITH m AS ({METRICS_SQL})
+SELECT 'ilike' AS branch, id, municipality, pressure, date FROM m WHERE municipality ILIKE '%açaí%'
+UNION ALL
+SELECT 'like', id, municipality, pressure, date FROM m WHERE CAST(pressure AS VARCHAR) LIKE '10__.%'
+"""

@@ -253,3 +253,13 @@ b AS (SELECT geohash, -90 + yi * 180 / 4096 AS south, -90 + (yi + 1) * 180 / 409
              -180 + xi * 360 / 8192 AS west, -180 + (xi + 1) * 360 / 8192 AS east FROM g)
 SELECT geohash, (south + north) / 2 AS centre_lat, (west + east) / 2 AS centre_lon, south, north, west, east FROM b
 """
+
+POINT_FEATURES_SQL = f"""
+WITH p AS (SELECT longitude AS lon, latitude AS lat, count(*) AS readings, avg(wifi) AS avg_wifi
+           FROM ({STATUS_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2)
+SELECT lon, lat, readings, avg_wifi,
+       CAST(json_object('type', 'Feature',
+                        'geometry', json_object('type', 'Point', 'coordinates', [round(lon, 10), round(lat, 10)]),
+                        'properties', json_object('readings', readings, 'avg_wifi', avg_wifi)) AS VARCHAR) AS feature
+FROM p
+"""
