@@ -359,3 +359,53 @@ SELECT id, 'both' AS membership FROM (SELECT id FROM p INTERSECT SELECT id FROM
 UNION ALL SELECT id, 'poll_only' FROM (SELECT id FROM p EXCEPT SELECT id FROM t)
 UNION ALL SELECT id, 'topic_only' FROM (SELECT id FROM t EXCEPT SELECT id FROM p)
 """
+
+
+def hourly_sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per municipality and hour: status rows, share with normal channel status, mean wifi."""
+    from sensorlens.functions.timegrains import epoch_bucket
+    rows = common.status(spark, data_dir).filter(F.col("date").isNotNull())
+    return rows.groupBy("municipality", epoch_bucket(F.col("date"), 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        (F.count_if(F.col("status") == "Normal") / F.count(F.lit(1))).alias("share_normal"),
+        F.avg("wifi").alias("avg_wifi"))
+
+
+# Accented Latin letters and their base letters, for folding place names.
+ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
+UNACCENTED = "aaaaaeeeeiiiiooooouuuucnAAAAAEEEEIIIIOOOOOUUUUCN"
+
+
+def fold_name(name):
+    """Case-, space- and accent-insensitive key of a place name (combining marks dropped)."""
+    stripped = F.regexp_replace(F.translate(name, ACCENTED, UNACCENTED), r"\p{M}", "")
+    return F.lower(F.regexp_replace(F.trim(stripped), r"\s+", " "))
+
+
+def registry_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry municipality spellings that are not a known place name exactly but match one
+    after folding case, spaces and accents, with the place they stand for and their sensors."""
+    places = common.place_codes(spark, data_dir).select(
+        F.col("municipality").alias("place"), "iso_code", fold_name(F.col("municipality")).alias("_key"))
+    reg = common.registry(spark, data_dir).filter(F.col("municipality").isNotNull())
+    exact = reg.join(F.broadcast(places.select(F.col("place").alias("municipality"))), "municipality", "left_anti")
+    variants = exact.withColumn("_key", fold_name(F.col("municipality"))).join(F.broadcast(places), "_key")
+    return variants.groupBy(F.col("municipality").alias("spelling"), "place", "iso_code").agg(
+        F.count_distinct("id").alias("sensors"))
+
+
+HOURLY_SENSOR_HEALTH_SQL = f"""
+SELECT municipality, make_timestamp(CAST(floor(epoch_us(date) / 3600000000) AS BIGINT) * 3600000000) AS hour,
+       count(*) AS readings, count(*) FILTER (WHERE status = 'Normal') / count(*) AS share_normal, avg(wifi) AS avg_wifi
+FROM ({STATUS_SQL}) WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+
+REGISTRY_NAME_VARIANTS_SQL = """
+WITH p AS (SELECT municipality AS place, iso_code,
+                  lower(regexp_replace(trim(strip_accents(municipality)), '\\s+', ' ', 'g')) AS k FROM place_codes),
+r AS (SELECT id, municipality FROM sensor_registry
+      WHERE municipality IS NOT NULL AND municipality NOT IN (SELECT place FROM p))
+SELECT r.municipality AS spelling, p.place, p.iso_code, count(DISTINCT r.id) AS sensors
+FROM r JOIN p ON lower(regexp_replace(trim(strip_accents(r.municipality)), '\\s+', ' ', 'g')) = p.k
+GROUP BY 1, 2, 3
+"""
