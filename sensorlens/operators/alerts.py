@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,7 +100,13 @@ def alert_states(checks: DataFrame, rules: DataFrame) -> DataFrame:
     by the number of readings) are processed in one pandas call.
     """
     with_grace = checks.join(F.broadcast(rules.select("rule_id", "grace_seconds")), "rule_id")
-    return with_grace.groupBy("rule_id").applyInPandas(_grace_states, STATE_SCHEMA)
+    # A series that never fires is 'ok' throughout; only the others need the sequential pass.
+    marked = with_grace.withColumn("_fires", F.max(F.coalesce(F.col("fired"), F.lit(False)).cast("int"))
+                                   .over(Window.partitionBy("rule_id", "municipality")))
+    quiet = marked.filter(F.col("_fires") == 0).select("rule_id", "municipality", "window_start",
+                                                       F.lit("ok").alias("state"))
+    active = marked.filter(F.col("_fires") == 1).drop("_fires")
+    return active.groupBy("rule_id").applyInPandas(_grace_states, STATE_SCHEMA).unionByName(quiet)
 
 
 STREAM_STATE_SCHEMA = T.StructType([T.StructField("last_fired", T.TimestampType())])
