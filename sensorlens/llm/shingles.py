@@ -30,32 +30,39 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes the words of texts; equal words get equal hashes wherever they stand."""
+    """Hashes the words of texts; equal words get equal hashes wherever they stand.
 
-    def __init__(self):
+    ``breaks`` are further bytes that end a word, as white space does.
+    """
+
+    def __init__(self, breaks: bytes = b""):
+        self.fold = bytes(32 if b in breaks else _FOLD[b] for b in range(256))
         self.up, self.down = _powers(_BASE, _BLOCK), _powers(_BASE_INVERSE, _BLOCK)
 
-    def _block(self, raw: bytes) -> np.ndarray:
+    def _block(self, raw: bytes, letters: int | None) -> np.ndarray:
         data = np.frombuffer(raw, np.uint8)
         if len(data) + 1 > len(self.up):
             self.up, self.down = _powers(_BASE, len(data) + 1), _powers(_BASE_INVERSE, len(data) + 1)
         inside = np.concatenate([[False], data != 32, [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
+        if letters:
+            ends = np.minimum(ends, starts + letters)
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE[data] * self.up[:len(data)], out=sums[1:])
         return mixed((sums[ends] - sums[starts]) * self.down[starts])
 
-    def words(self, text: str | None) -> np.ndarray:
-        """One hash per word of the text, in order; A-Z count as lower case."""
-        raw = (text or "").encode("utf-8", "surrogatepass").translate(_FOLD)
+    def words(self, text: str | None, letters: int | None = None) -> np.ndarray:
+        """One hash per word of the text, in order; A-Z count as lower case. With ``letters``,
+        only so many bytes of each word count."""
+        raw = (text or "").encode("utf-8", "surrogatepass").translate(self.fold)
         if len(raw) < _BLOCK:
-            return self._block(raw)
+            return self._block(raw, letters)
         parts, start = [], 0
         while start < len(raw):
             stop = raw.find(b" ", start + _BLOCK - 1)
             stop = len(raw) if stop < 0 else stop
-            parts.append(self._block(raw[start:stop]))
+            parts.append(self._block(raw[start:stop], letters))
             start = stop
         return np.concatenate(parts)
 
