@@ -143,7 +143,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, settings:
     blocks = written(_blocks(postings, "blocks", settings.block).join(_blocks(scans, "query_blocks", settings.block), "list"), "blocks")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     held = postings.join(blocks, "list").withColumn("block", _one_of("blocks", "vec_id")).withColumn("query_block", each("query_blocks"))
-    asking = scans.join(blocks, "list").withColumn("query_block", _one_of("query_blocks", "vec_id")).withColumn("block", each("blocks"))
+    again = blocks.select(*(F.col(c).alias(c) for c in blocks.columns))  # both sides of the cogroup need columns of their own
+    asking = scans.join(again, "list").withColumn("query_block", _one_of("query_blocks", "vec_id")).withColumn("block", each("blocks"))
 
     def compare(ask: pd.DataFrame, have: pd.DataFrame) -> pd.DataFrame:
         out = []
