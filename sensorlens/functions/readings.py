@@ -23,10 +23,11 @@ def calibrate_pm25(x: Column) -> Column:
     """LRAPA correction: 0 stays 0, otherwise round(0.5·x − 0.66, 2); not clamped.
 
     Computed in decimal from the reading's decimal value, so half-cent results round half up
-    exactly (in binary floating point 0.5·7.47 − 0.66 is 3.0749999…, not 3.075).
+    exactly (in binary floating point 0.5·7.47 − 0.66 is 3.0749999…, not 3.075). Values beyond the
+    decimal's range, where cents no longer count, are computed in floating point.
     """
-    exact = x.cast("decimal(30,10)") * F.lit(Decimal("0.5")) - F.lit(Decimal("0.66"))
-    return F.when(x == 0, F.lit(0.0)).otherwise(F.round(exact, 2).cast("double"))
+    exact = x.try_cast("decimal(30,10)") * F.lit(Decimal("0.5")) - F.lit(Decimal("0.66"))
+    return F.when(x == 0, F.lit(0.0)).otherwise(F.coalesce(F.round(exact, 2).cast("double"), x * 0.5 - 0.66))
 
 
 def calibrate_humidity(x: Column) -> Column:
@@ -49,8 +50,8 @@ def to_wall_time(ts: Column, zone: str = DASHBOARD_ZONE) -> Column:
 
 
 def wifi_strength(rssi: Column) -> Column:
-    """max(0, 100 + rssi); a NULL rssi gives 0; no upper bound."""
-    return F.greatest(F.lit(0), rssi + 100).cast("int")
+    """max(0, 100 + rssi); a NULL rssi gives 0; the only upper bound is the largest int."""
+    return F.least(F.greatest(F.lit(0), rssi.cast("bigint") + 100), F.lit(2**31 - 1)).cast("int")
 
 
 def channel_status_label(code: Column) -> Column:
@@ -85,5 +86,4 @@ def pm25_band(pm25: Column) -> Column:
 
 def integer_id(text: Column) -> Column:
     """A sensor id text read as an integer, surrounding white space allowed; else NULL."""
-    digits = F.regexp_extract(text, r"^\s*([+-]?\d{1,18})\s*$", 1)
-    return F.when(digits != "", digits.cast("bigint"))
+    return F.regexp_extract(text, r"^\s*([+-]?\d+)\s*$", 1).try_cast("bigint")

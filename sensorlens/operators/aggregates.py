@@ -165,20 +165,18 @@ NULL_LABEL = "<NULL>"
 
 def pivot_metrics(df: DataFrame, index: list[str], column: str, aggregates: dict[str, Column],
                   values: list | None = None, fill_value=None, drop_missing: bool = True,
-                  margins: bool = False, max_values: int = 10_000) -> DataFrame:
+                  margins: bool = False) -> DataFrame:
     """Wide pivot: one row per ``index`` key, one column per (aggregate, ``column`` value)
     named ``<aggregate>, <value>``. NULL column keys are labelled ``<NULL>``.
 
     Pass ``values`` explicitly when they are known; otherwise they are discovered with one
-    distinct query, refused beyond ``max_values`` (a wide result must stay bounded). With
+    distinct query (every value becomes a column, so there should not be very many). With
     ``drop_missing`` columns that are NULL in every row are dropped; ``margins`` adds an
     ``All`` column per aggregate computed from the records.
     """
     keyed = df.withColumn("_pv", F.coalesce(F.col(column).cast("string"), F.lit(NULL_LABEL)))
     if values is None:
-        found = keyed.select("_pv").distinct().limit(max_values + 1).collect()
-        if len(found) > max_values:
-            raise ValueError(f"more than {max_values} pivot values in {column!r}; pass them explicitly")
+        found = keyed.select("_pv").distinct().collect()
         labels = sorted(r["_pv"] for r in found)
     else:
         labels = [NULL_LABEL if v is None else str(v) for v in values]

@@ -99,7 +99,7 @@ def alert_states(checks: DataFrame, rules: DataFrame) -> DataFrame:
     Each rule's checks (one row per municipality and window, so bounded by the time span, not
     by the number of readings) are processed in one pandas call.
     """
-    with_grace = checks.join(F.broadcast(rules.select("rule_id", "grace_seconds")), "rule_id")
+    with_grace = checks.join(rules.select("rule_id", "grace_seconds"), "rule_id")
     return with_grace.groupBy("rule_id").applyInPandas(_grace_states, STATE_SCHEMA)
 
 
@@ -129,6 +129,6 @@ def _grace_stream(key, batches, state):
 def alert_states_stream(checks: DataFrame, rules: DataFrame) -> DataFrame:
     """Streaming form of ``alert_states``: checks arrive in window order per rule and
     municipality; the last fired time per key is kept in state between micro-batches."""
-    with_grace = checks.join(F.broadcast(rules.select("rule_id", "grace_seconds")), "rule_id")
+    with_grace = checks.join(rules.select("rule_id", "grace_seconds"), "rule_id")
     return with_grace.groupBy("rule_id", "municipality").applyInPandasWithState(
         _grace_stream, STATE_SCHEMA, STREAM_STATE_SCHEMA, "append", "NoTimeout")

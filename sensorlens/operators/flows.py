@@ -7,6 +7,8 @@ lineage stays short and a lost executor only recomputes the last round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,12 +54,12 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def peel_to_cycles(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def peel_to_cycles(edges: DataFrame) -> DataFrame:
     """Repeatedly remove edges whose source has no incoming edge or whose target has no
     outgoing edge. What remains is empty exactly when the graph has no directed cycle."""
     current = _cut(edges.select("source", "target", "value"))
     size = current.count()
-    for _ in range(max_rounds):
+    while True:
         has_in = current.select(F.col("target").alias("source")).distinct()
         has_out = current.select(F.col("source").alias("target")).distinct()
         nxt = current.join(has_in, "source", "left_semi").join(has_out, "target", "left_semi") \
@@ -71,17 +73,17 @@ def peel_to_cycles(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     return current
 
 
-def expand_tree(nodes: DataFrame, root: str, max_depth: int = 1000) -> DataFrame:
+def expand_tree(nodes: DataFrame, root: str) -> DataFrame:
     """Nodes reachable from ``root`` in (id, parent) rows, with depth and root-to-node path.
 
     Breadth-first: each round joins the frontier to the children of its nodes; nodes seen
     before are skipped, so cycles end the expansion.
     """
     top = nodes.filter(F.col("id") == root).select(
-        "id", "parent", F.lit(0).alias("depth"), F.array(F.col("id")).alias("path")).limit(1)
+        "id", "parent", F.lit(0).alias("depth"), F.array(F.col("id")).alias("path"))
     found = _cut(top)
     frontier = found
-    for depth in range(1, max_depth + 1):
+    for depth in count(1):
         children = nodes.join(frontier.select(F.col("id").alias("_pid"), F.col("path").alias("_ppath")),
                               F.col("parent") == F.col("_pid"))
         children = children.join(found.select("id"), "id", "left_anti").select(

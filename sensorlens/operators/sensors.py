@@ -98,5 +98,5 @@ def attach_region_code(df: DataFrame, place_codes: DataFrame, name_col: str = "m
     The place list is a fixed lookup (one row per municipality), so it is broadcast.
     """
     codes = place_codes.select(F.col("municipality").alias("_place"), "iso_code")
-    return (df.join(F.broadcast(codes), F.col(name_col) == F.col("_place"), "left")
+    return (df.join(codes, F.col(name_col) == F.col("_place"), "left")
             .drop("_place"))

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlens.session import scratch_path
+
 from sensorlens.operators.aggregates import join_on_keys
 
 
@@ -241,11 +243,15 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
                      partitions: int | None = None) -> DataFrame:
     """1-based position of every row in a total order, without a single-task global window.
 
-    Rows are range-partitioned by the order, numbered inside each range, and offset by the
-    row counts of the preceding ranges (a table with one row per range).
+    Rows are range-partitioned by the order and stored with the number of their range: ranges are
+    chosen from a sample, so computing them twice could place rows differently. The stored rows are
+    then numbered inside each range and offset by the row counts of the preceding ranges (a table
+    with one row per range).
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = df.repartitionByRange(int(n), *order).withColumn("_pid", F.spark_partition_id())
+    path = scratch_path(df.sparkSession, "ranges")
+    df.repartitionByRange(int(n), *order).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn("_off", F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.functions.readings import elapsed_seconds, integer_id
@@ -53,7 +53,7 @@ def message_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = common.raw_messages(spark, data_dir).select("value")
     parsed = raw.select("value", F.from_json("value", "fw string, diag variant, _corrupt string",
                                              {"columnNameOfCorruptRecord": "_corrupt"}).alias("m"))
-    objects = parsed.filter(is_json_object(F.col("value"), F.col("m._corrupt")))
+    objects = parsed.filter(is_json_object(F.col("value")))
     return objects.groupBy(F.col("m.fw").alias("fw"), F.col("m.diag").isNotNull().alias("has_diag")).agg(
         F.count(F.lit(1)).alias("messages"), F.max(F.length("value")).alias("max_chars"))
 
@@ -115,7 +115,14 @@ def latest_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest status row of every sensor and registry row (latest date, then message id)."""
     from sensorlens.operators.readings import latest_per_sensor
     rows = common.status(spark, data_dir, keep=("message_id",))
-    return latest_per_sensor(rows).select(
+    newest = latest_per_sensor(rows)
+    # A registry row that is repeated exactly counts each time.
+    place = ["name", "municipality", "latitude", "longitude"]
+    repeats = common.registry(spark, data_dir).groupBy("id", *place).count().where("count > 1") \
+        .select(F.col("id").alias("_id"), *(F.col(c).alias(f"_{c}") for c in place), "count")
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place), integer_id(F.col("id")) == F.col("_id"))
+    each = newest.join(repeats, same, "left").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(1)).cast("int"))))
+    return each.select(
         "id", "message_id", "last_reading_date", "confidence", "date", "name", "municipality",
         "latitude", "longitude", "wifi", "status", "last_reading_time_diff")
 
@@ -169,7 +176,7 @@ def annotate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     notes = notes.filter(F.col("end_time").isNull() | (F.col("end_time") >= F.col("start_time")))
     start = F.col("day").cast("timestamp")
     touch = (F.col("start_time") < start + F.expr("INTERVAL 1 DAY")) & (F.col("_end") >= start)
-    out = days.join(F.broadcast(notes), touch, "left")
+    out = days.join(notes, touch, "left")
     return out.select("day", "readings", "annotation_id", "layer", "short_descr")
 
 
@@ -189,7 +196,7 @@ def attach_country(spark: SparkSession, data_dir: str) -> DataFrame:
     region = read_table(spark, data_dir, "region").select("r_regionkey", "r_name")
     countries = nation.join(F.broadcast(region), nation.n_regionkey == region.r_regionkey, "left")
     cust = read_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey")
-    out = cust.join(F.broadcast(countries), cust.c_nationkey == countries.n_nationkey, "left")
+    out = cust.join(countries, cust.c_nationkey == countries.n_nationkey, "left")
     return out.select("c_custkey", F.coalesce("n_name", F.lit("XXX")).alias("country_name"),
                       F.when(F.col("n_nationkey").isNotNull(), F.col("r_name")).alias("region_name"))
 

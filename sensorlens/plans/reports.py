@@ -72,10 +72,12 @@ def paired_t_test(spark: SparkSession, data_dir: str, control: str = CAPITAL, al
     paired = F.col("c").isNotNull()
     g = pairs.groupBy("municipality").agg(
         F.count("c").alias("n"), F.sum(F.when(paired, F.col("v"))).alias("sv"), F.sum("c").alias("sc"),
-        F.sum("d").alias("sd"), F.sum(F.col("d") * F.col("d")).alias("sd2"))
+        F.sum("d").alias("sd"), F.sum(F.col("d") * F.col("d")).alias("sd2"),
+        F.min(F.round("d", 9)).alias("least"), F.max(F.round("d", 9)).alias("most"))
     n = F.col("n")
     denom = n * F.col("sd2") - F.col("sd") * F.col("sd")
-    t = F.when((n >= 2) & (denom != 0), -F.abs(F.col("sd") * F.sqrt((n - 1) / denom)))
+    # The denominator is zero exactly when all differences are equal; sums of doubles would miss it.
+    t = F.when((n >= 2) & (F.col("most") > F.col("least")) & (denom > 0), -F.abs(F.col("sd") * F.sqrt((n - 1) / denom)))
     out = g.withColumns({"lift": F.try_divide(100 * (F.col("sv") - F.col("sc")), F.col("sc")), "t": t})
     out = out.withColumn("p_value", F.when(F.col("t").isNotNull(), student_t_p_value(F.col("t"), n - 1)))
     return out.select("municipality", "n", "lift", "t", "p_value",

@@ -57,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     already = sc.getCheckpointDir()
     if already:
         return already
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     app = spark.sparkContext.applicationId
     if app not in _LOCAL_CHECKPOINTS:
         _LOCAL_CHECKPOINTS[app] = tempfile.mkdtemp(prefix="sensorlens-ckpt-")

@@ -22,10 +22,10 @@ from pyspark.sql import types as T
 READING_COLUMNS = ["id", "pm2_5", "humidity", "temperature", "pressure", "last_seen", "rssi",
                    "channel_status", "confidence", "date"]
 
-# Wire schema of a message body. ``date`` is kept as a variant so that ISO-8601 text and an
-# epoch-seconds number can be told apart exactly; ``last_seen`` is integral epoch seconds.
+# Wire schema of a message body. ``id`` and ``date`` are kept as variants so that text, numbers
+# and other kinds can be told apart exactly; ``last_seen`` is integral epoch seconds.
 MESSAGE_WIRE_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
+    T.StructField("id", T.VariantType()),
     T.StructField("pm2_5", T.DoubleType()),
     T.StructField("humidity", T.IntegerType()),
     T.StructField("temperature", T.DoubleType()),
@@ -60,7 +60,7 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 _ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 _INTEGRAL_VARIANTS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 # Epoch seconds that Spark timestamps can hold (years 1 to 9999).
@@ -79,7 +79,7 @@ def parse_iso_instant(text: Column) -> Column:
 
     Any other form, and impossible calendar dates, give NULL.
     """
-    normalized = F.regexp_replace(text, " ", "T")
+    normalized = F.regexp_replace(F.regexp_replace(text, " ", "T"), r"(\.\d{9})\d+", "$1")
     zoned = F.when(F.regexp_like(text, F.lit(r"(Z|[+-]\d{2}:\d{2})$")), normalized).otherwise(
         F.concat(normalized, F.lit("Z")))
     return F.when(F.regexp_like(text, F.lit(ISO_INSTANT)),
@@ -103,14 +103,20 @@ def _decoded_date(v: Column) -> Column:
                   epoch_seconds(F.try_variant_get(v, "$", "bigint"))))
 
 
-def is_json_object(value: Column, corrupt: Column) -> Column:
-    """Whether a body is a JSON object, given the decoder's corrupt-record column.
+def is_json_object(value: Column) -> Column:
+    """Whether a body is exactly one JSON object.
 
-    A clean decode of a body starting with '{' is an object. When the decoder flagged the
-    body (a mistyped field or a broken body), the exact test runs, only for those rows.
+    The body is read as the only element of an array: text after the object, a second object or
+    single-quoted names, which a plain decode lets pass, break the array.
     """
-    return (F.when(corrupt.isNull(), F.coalesce(F.regexp_like(value, F.lit(r"^\s*\{")), F.lit(False)))
-            .otherwise(F.json_object_keys(value).isNotNull()))
+    one = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.regexp_like(value, F.lit(r"^\s*\{")) & (F.size(one) == 1) & F.get(one, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def _decoded_id(v: Column) -> Column:
+    """An id given as text or as a number; other kinds give NULL."""
+    kind = F.schema_of_variant(v)
+    return F.when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "BOOLEAN")), F.try_variant_get(v, "$", "string"))
 
 
 def parse_messages(raw: DataFrame, keep: tuple[str, ...] = ("message_id",)) -> ParsedMessages:
@@ -122,10 +128,10 @@ def parse_messages(raw: DataFrame, keep: tuple[str, ...] = ("message_id",)) -> P
     wire = raw.select(*keep, "value", F.from_json(
         "value", MESSAGE_WIRE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
     ).alias("m"))
-    flagged = wire.withColumn("_ok", is_json_object(F.col("value"), F.col("m._corrupt")))
+    flagged = wire.withColumn("_ok", is_json_object(F.col("value")))
     readings = flagged.filter("_ok").select(
         *keep,
-        F.col("m.id").alias("id"),
+        _decoded_id(F.col("m.id")).alias("id"),
         _finite(F.col("m.pm2_5")).alias("pm2_5"),
         F.col("m.humidity").alias("humidity"),
         _finite(F.col("m.temperature")).alias("temperature"),

@@ -188,3 +188,22 @@ def test_read_history_csv(spark, tmp_path):
     rows = load_history_csv(read_history_csv(spark, str(tmp_path / "h.csv"))).collect()
     assert [(r["municipality"], r["pm2_5"]) for r in rows] == [("Vila Açaí ", 7.2), ("Outra", 12.0)]
     assert rows[1]["date"] is None
+
+
+def test_bodies_that_are_not_exactly_one_object(spark):
+    # Deliberately odd bodies, made up for this test.
+    bodies = ['{"id":"6"} trailing', '{"id":"6"} {"id":"7"}', '{"id":"6"},{"id":"7"}', "{'id':'6'}", "", None, "[1]", '{"id":']
+    good = ['{"id":true}', '{"id":{"a":1}}', '{"id":[1]}', '{"id":13579,"humidity":"x"}', '{"id":"9","date":"2026-03-01T10:00:00.1234567891Z"}', "{}"]
+    raw = spark.createDataFrame(list(enumerate(bodies + good)), "message_id long, value string")
+    parsed = parse_messages(raw)
+    assert {r.message_id for r in parsed.quarantine.collect()} == set(range(len(bodies)))
+    rows = sorted(parsed.readings.collect(), key=lambda r: r.message_id)
+    assert [r.id for r in rows] == [None, None, None, "13579", "9", None]
+    assert rows[4].date.microsecond == 123456
+
+
+def test_extreme_readings_do_not_stop_a_job(spark):
+    from sensorlens.functions import readings
+    row = spark.createDataFrame([(1e25, 2147483600, " 1234567890123456789 ", "9" * 30)], "pm double, rssi int, id string, long_id string").select(
+        readings.calibrate_pm25(F.col("pm")), readings.wifi_strength(F.col("rssi")), readings.integer_id(F.col("id")), readings.integer_id(F.col("long_id"))).first()
+    assert tuple(row) == (5e24, 2147483647, 1234567890123456789, None)

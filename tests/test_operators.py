@@ -174,10 +174,11 @@ def test_shifted_interpolation_brute_force(spark):
 
 
 def test_global_positions_are_consecutive(spark):
-    df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("v")).repartition(7)
-    out = S.global_positions(df, [F.desc("v")], partitions=5).orderBy("position").collect()
-    assert [r["position"] for r in out] == list(range(1, 1001))
-    assert [r["v"] for r in out] == list(range(999, -1, -1))
+    n = 100_000
+    df = spark.range(0, n).select((F.col("id") * 7919 % n).alias("v"), F.rand(1).alias("a"), F.rand(2).alias("b"), F.col("id")).repartition(7)
+    out = S.global_positions(df, [F.desc("v")], partitions=5)
+    assert out.where(F.col("position") != n - F.col("v")).count() == 0
+    assert out.select("position").distinct().count() == n
 
 
 def test_rolling_weighted(spark):
