@@ -8,8 +8,8 @@ more bits than any similar pair would are left out before the exact comparison.
 
 No group is ever compared pair by pair as a whole. Documents with equal sets count as one. In a
 bucket, all members are first compared with one leader only, and the links found are closed
-into components. Only members that are then outside the bucket's main component are compared
-with the others, so copies by the thousand cost thousands of comparisons, not millions.
+into components. Members outside the bucket's main component are next compared with its hub, the
+member with most links. Only those that are still outside are compared with all others.
 
 Texts without words (null and empty ones included) have no shingles and no links. Rows without
 an id take no part: their ``component_id`` is null and they are kept. Rows that share an id and
@@ -35,6 +35,8 @@ BANDS = 2 * PERMUTATIONS // BAND_VALUES
 #: Of the 128 signature bits, a pair of similarity 0.8 differs in 13 on average; over 36 is
 #: seven standard deviations away.
 MOST_BITS_APART = 36
+#: Times that members outside a bucket's main component are compared with its hub alone.
+HUB_ROUNDS = 2
 
 _SEEDS = np.random.default_rng(7_151).integers(0, 2**63, (2, PERMUTATIONS), dtype=np.uint64)
 _SCALE, _SHIFT = _SEEDS[0] * np.uint64(2) + np.uint64(1), _SEEDS[1]
@@ -126,6 +128,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(work, "a binary, b binary")
 
 
+def _divided_buckets(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the buckets that ``links`` leave in several components: bucket, member, its
+    component, the bucket's main component and that one's hub (the member with most links)."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    placed = buckets.select("bucket", "member", F.col("member.set_key").alias("node")) \
+        .join(connected_components(links).join(degrees, "node"), "node", "left") \
+        .select("bucket", "member", F.coalesce("component", "node").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree"))
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.max_by("member", F.struct("degree", "member")).alias("hub"))
+    mains = parts.groupBy("bucket").agg(F.max_by(F.struct("component", "hub"), F.struct("n", "component")).alias("m"), F.count("*").alias("parts")) \
+        .where("parts > 1").select("bucket", F.col("m.component").alias("main"), F.col("m.hub").alias("hub"))
+    return written(placed.drop("degree").join(mains, "bucket"), "buckets")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles share at least ``percent`` % of
     their union; return doc_id, n_shingles, component_id (smallest doc_id reachable) and kept
@@ -144,19 +159,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                     .select(*ends("member", "leader")).distinct(), "pairs")
     wanted = buckets.select("member.doc_id").distinct()
     full = written(_shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), width).dropDuplicates(["set_key"]), "sets")
-    links = written(_confirmed(first, full, percent), "links")
-    so_far = connected_components(links)
-
-    placed = buckets.select("bucket", "member", F.col("member.set_key").alias("node")).join(so_far, "node", "left") \
-        .select("bucket", "member", F.coalesce("component", "node").alias("component"))
-    mains = placed.groupBy("bucket", "component").count().groupBy("bucket") \
-        .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    split = written(placed.join(mains, "bucket"), "buckets")
+    links, tried = written(_confirmed(first, full, percent), "links"), first
+    for _ in range(HUB_ROUNDS):
+        split = _divided_buckets(buckets, links)
+        pairs = split.where("component <> main").where(_may_link(percent, "member", "hub")).select(*ends("member", "hub")).distinct()
+        pairs = written(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        links, tried = written(links.union(_confirmed(pairs, full, percent)), "links"), tried.union(pairs)
+
+    split = _divided_buckets(buckets, links)
     outside = split.where("component <> main").select("bucket", F.col("member").alias("one"), F.col("component").alias("of_one"))
-    second = outside.join(split, "bucket").where("component <> of_one") \
+    rest = outside.join(split, "bucket").where("component <> of_one") \
         .where((F.col("component") == F.col("main")) | (F.col("one.set_key") < F.col("member.set_key"))) \
         .where(_may_link(percent, "one", "member")).select(*ends("one", "member")).distinct()
-    more = _confirmed(written(second.join(first, ["a", "b"], "left_anti"), "pairs"), full, percent)
+    more = _confirmed(written(rest.join(tried, ["a", "b"], "left_anti"), "pairs"), full, percent)
 
     found = written(connected_components(links.union(more)), "components")
     named = sets.select("set_key", "doc_id").join(found.withColumnRenamed("node", "set_key"), "set_key", "left") \
