@@ -6,10 +6,11 @@ Documents that agree in a whole band of values become candidates, and a link nee
 similarity of the full sets. One bit of every value is kept as well: pairs that differ in far
 more bits than any similar pair would are left out before the exact comparison.
 
-No group is ever compared pair by pair as a whole. Documents with equal sets count as one. In a
-bucket, all members are first compared with one leader only, and the links found are closed
-into components. Members outside the bucket's main component are next compared with its hub, the
-member with most links. Only those that are still outside are compared with all others.
+Pairs within a group are never listed. Documents with equal sets count as one. In a bucket, all
+members are first compared with one leader only, and the links found are closed into components.
+Where members of a bucket are still apart, their sets are brought together in blocks of bounded
+size, and a task compares two blocks. It passes over pairs that are already connected and returns
+only the links that connect something, so at most one for each set.
 
 Texts without words (null and empty ones included) have no shingles and no links. Rows without
 an id take no part: their ``component_id`` is null and they are kept. Rows that share an id and
@@ -35,8 +36,9 @@ BANDS = 2 * PERMUTATIONS // BAND_VALUES
 #: Of the 128 signature bits, a pair of similarity 0.8 differs in 13 on average; over 36 is
 #: seven standard deviations away.
 MOST_BITS_APART = 36
-#: Times that members outside a bucket's main component are compared with its hub alone.
-HUB_ROUNDS = 2
+#: Sets, and shingles in them, that a block holds on average at most.
+BLOCK_SETS = 1_000
+BLOCK_SHINGLES = 1_000_000
 
 _SEEDS = np.random.default_rng(7_151).integers(0, 2**63, (2, PERMUTATIONS), dtype=np.uint64)
 _SCALE, _SHIFT = _SEEDS[0] * np.uint64(2) + np.uint64(1), _SEEDS[1]
@@ -128,17 +130,72 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(work, "a binary, b binary")
 
 
-def _divided_buckets(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of the buckets that ``links`` leave in several components: bucket, member, its
-    component, the bucket's main component and that one's hub (the member with most links)."""
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-    placed = buckets.select("bucket", "member", F.col("member.set_key").alias("node")) \
-        .join(connected_components(links).join(degrees, "node"), "node", "left") \
-        .select("bucket", "member", F.coalesce("component", "node").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree"))
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.max_by("member", F.struct("degree", "member")).alias("hub"))
-    mains = parts.groupBy("bucket").agg(F.max_by(F.struct("component", "hub"), F.struct("n", "component")).alias("m"), F.count("*").alias("parts")) \
-        .where("parts > 1").select("bucket", F.col("m.component").alias("main"), F.col("m.hub").alias("hub"))
-    return written(placed.drop("degree").join(mains, "bucket"), "buckets")
+def _differences(sizes: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How each set differs from what most of the sets hold: the number of differences, where each
+    set's list of them ends, and the lists (without differences that only one set has)."""
+    code = np.unique(shingles, return_inverse=True)[1]
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    core = np.flatnonzero(2 * np.bincount(code) > len(sizes))
+    place = np.full(code.max() + 1, -1)
+    place[core] = np.arange(len(core))
+    usual = place[code] >= 0
+    missing = np.ones((len(sizes), len(core)), dtype=bool)  # at most two cells for each shingle
+    missing[owner[usual], place[code[usual]]] = False
+    who, what = np.nonzero(missing)
+    owner, code = np.concatenate([owner[~usual], who]), np.concatenate([code[~usual], core[what]])
+    number = np.bincount(owner, minlength=len(sizes))
+    several = np.bincount(code, minlength=1)[code] > 1
+    owner, code = owner[several], code[several]
+    order = np.argsort(owner, kind="stable")
+    return number, np.cumsum(np.bincount(owner, minlength=len(sizes))), code[order]
+
+
+def _connecting(group: pa.Table, percent: int) -> pa.Table:
+    """Links between sets of two blocks (or within one) that connect different components."""
+    group = group.sort_by("block")
+    column = lambda name: group[name].to_numpy()
+    sizes, second = column("n_shingles"), column("block") == column("high")
+    bits_a, bits_b = column("bits_a").view(np.uint64), column("bits_b").view(np.uint64)
+    part = group["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    number, ends, listed = _differences(sizes, np.frombuffer(b"".join(group["shingles"].to_pylist()), np.uint64))
+    held, found = np.zeros(listed.max(initial=0) + 1, dtype=np.int32), []
+    for n in range(len(sizes) - 1):
+        size, later = sizes[n], slice(n + 1, None)
+        apart = np.bitwise_count(bits_a[later] ^ bits_a[n]) + np.bitwise_count(bits_b[later] ^ bits_b[n])
+        able = second[later] & (part[later] != part[n]) & (apart <= MOST_BITS_APART) \
+            & (100 * np.minimum(sizes[later], size) >= percent * np.maximum(sizes[later], size))
+        if not able.any():
+            continue
+        own = listed[ends[n - 1] if n else 0:ends[n]]
+        held[own] = 1
+        both = np.diff(np.append(0, np.cumsum(held[listed[ends[n]:]]))[ends[n:] - ends[n]])
+        held[own] = 0
+        different = number[later] + number[n] - 2 * both
+        union = (sizes[later] + size + different) // 2
+        linked = n + 1 + np.flatnonzero(able & (100 * (union - different) >= percent * union))
+        for other, at in zip(*np.unique(part[linked], return_index=True)):
+            found.append((n, linked[at]))
+            part[part == other] = part[n]
+    pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+    return pa.table({"a": group["set_key"].take(pa.array(pairs[:, 0])), "b": group["set_key"].take(pa.array(pairs[:, 1]))})
+
+
+def _links_within_buckets(buckets: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that are still missing between members of a bucket which ``links`` leave apart."""
+    others = buckets.where("member.set_key <> leader.set_key").select("bucket", "member.*") \
+        .join(connected_components(links).withColumnRenamed("node", "set_key"), "set_key", "left") \
+        .withColumn("component", F.coalesce("component", "set_key"))
+    blocks = F.ceil(F.count("*") / BLOCK_SETS + F.sum("n_shingles") / BLOCK_SHINGLES).cast("int")
+    divided = others.groupBy("bucket").agg(blocks.alias("blocks"), F.min("component").alias("one"), F.max("component").alias("other")) \
+        .where("one <> other").select("bucket", "blocks")
+    placed = others.join(divided, "bucket").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
+    paired = placed.join(sets, "set_key").withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("bucket", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high"),
+                "block", "set_key", "component", "n_shingles", "bits_a", "bits_b", "shingles")
+    # Comparing takes far longer than the size of the blocks suggests, so a given number of partitions
+    # keeps adaptive execution from putting them all into a few tasks.
+    dealt = paired.repartition(int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket", "low", "high")
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(lambda group: _connecting(group, percent), "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -159,19 +216,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                     .select(*ends("member", "leader")).distinct(), "pairs")
     wanted = buckets.select("member.doc_id").distinct()
     full = written(_shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), width).dropDuplicates(["set_key"]), "sets")
-    links, tried = written(_confirmed(first, full, percent), "links"), first
-    for _ in range(HUB_ROUNDS):
-        split = _divided_buckets(buckets, links)
-        pairs = split.where("component <> main").where(_may_link(percent, "member", "hub")).select(*ends("member", "hub")).distinct()
-        pairs = written(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        links, tried = written(links.union(_confirmed(pairs, full, percent)), "links"), tried.union(pairs)
-
-    split = _divided_buckets(buckets, links)
-    outside = split.where("component <> main").select("bucket", F.col("member").alias("one"), F.col("component").alias("of_one"))
-    rest = outside.join(split, "bucket").where("component <> of_one") \
-        .where((F.col("component") == F.col("main")) | (F.col("one.set_key") < F.col("member.set_key"))) \
-        .where(_may_link(percent, "one", "member")).select(*ends("one", "member")).distinct()
-    more = _confirmed(written(rest.join(tried, ["a", "b"], "left_anti"), "pairs"), full, percent)
+    links = written(_confirmed(first, full, percent), "links")
+    more = _links_within_buckets(buckets, links, full, percent)
 
     found = written(connected_components(links.union(more)), "components")
     named = sets.select("set_key", "doc_id").join(found.withColumnRenamed("node", "set_key"), "set_key", "left") \

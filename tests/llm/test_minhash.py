@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from sensorlens.llm import minhash
 from sensorlens.llm.components import connected_components
 from sensorlens.llm.minhash import near_duplicates, without_near_duplicates
 
@@ -52,6 +53,23 @@ def test_against_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_many_copies_near_the_threshold_in_small_blocks(spark, monkeypatch):
+    """Edited copies of one text, many of them just too different to be linked."""
+    monkeypatch.setattr(minhash, "BLOCK_SETS", 20)
+    rng = random.Random(8)
+    base = [f"w{n}" for n in range(80)]
+    rows = []
+    for i in range(150):
+        copy = list(base)
+        for at in rng.sample(range(80), rng.randint(1, 5)):  # made-up edits
+            copy[at] = f"v{rng.randrange(400)}"
+        rows.append((i, " ".join(copy)))
+    _, label = _components(rows, 2)
+    assert 5 < len(set(label.values())) < 145
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in got} == label
+
+
 def test_odd_rows(spark):
     text = "these eight words stand in both of them"
     rows = [(None, text, "a"), (4, text, "b"), (4, text, "b"), (2, text, "c"), (7, None, None)]
