@@ -13,7 +13,7 @@ from sensorlens.functions.readings import pm25_band
 from sensorlens.operators import aggregates as A
 from sensorlens.operators.sensors import attach_region_code
 from sensorlens.plans import common
-from sensorlens.plans.pipelines import METRICS_SQL
+from sensorlens.plans.pipelines import METRICS_SQL, STATUS_SQL
 
 
 
@@ -148,6 +148,22 @@ def pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("municipality", "band", "municipality_total", "band_total", "readings", "avg_pm2_5")
 
 
+#: Column suffix of each channel status in the monthly status table.
+STATUS_SUFFIXES = {"Normal": "normal", "Medidor A desativado": "a_off", "Medidor B desativado": "b_off", "Desativado": "off"}
+
+
+def pivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and mean wifi of each channel status side by side, per municipality and month."""
+    rows = common.status(spark, data_dir).filter("date IS NOT NULL") \
+        .withColumn("month", F.trunc("date", "month"))
+    wide = A.pivot_metrics(rows, ["municipality", "month"], "status",
+                             {"readings": F.count("status"), "avg_wifi": F.avg("wifi")},
+                             values=list(STATUS_SUFFIXES), drop_missing=False)
+    return wide.select("municipality", "month",
+                       *[F.col(f"`{name}, {status}`").alias(f"{name}_{suffix}")
+                         for name in ("readings", "avg_wifi") for status, suffix in STATUS_SUFFIXES.items()])
+
+
 def pivot_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell counts as fractions of the grand, row and column totals."""
     rows = _with_band(common.metrics(spark, data_dir))
@@ -464,3 +480,13 @@ UNION ALL SELECT 'date', min(epoch_us(date)) / 1e6, max(epoch_us(date)) / 1e6 FR
 UNION ALL SELECT 'latitude', min(latitude), max(latitude) FROM sensor_registry
 UNION ALL SELECT 'longitude', min(longitude), max(longitude) FROM sensor_registry
 """
+
+_STATUS_COLUMNS_SQL = [f"{measure} FILTER (status = '{status}') AS {name}_{suffix}"
+                       for name, measure in (("readings", "count(*)"), ("avg_wifi", "avg(wifi)"))
+                       for status, suffix in STATUS_SUFFIXES.items()]
+PIVOT_METRICS_SQL = f"""
+SELECT municipality, month, {", ".join(f"nullif({c}, 0) AS {c}" if c.startswith("readings") else c for c in
+                                       (sql.rsplit(" ", 1)[1] for sql in _STATUS_COLUMNS_SQL))}
+FROM (SELECT municipality, CAST(date_trunc('month', date) AS DATE) AS month, {", ".join(_STATUS_COLUMNS_SQL)}
+      FROM ({STATUS_SQL}) WHERE date IS NOT NULL GROUP BY ALL)
+"""

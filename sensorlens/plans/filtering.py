@@ -35,6 +35,21 @@ def filter_in(spark: SparkSession, data_dir: str,
     return rows.select(F.when(inside, "in").otherwise("not_in").alias("branch"), *rows.columns)
 
 
+def filter_ip_range(spark: SparkSession, data_dir: str,
+                    networks: tuple = ("192.0.2.0/24", "198.51.100.0/24", "203.0.113.0/24")) -> DataFrame:
+    """Gateway connections that came from one of the public ``networks``."""
+    rows = read_table(spark, data_dir, "sensor_connections")
+    return rows.filter(Fl.ip_range("source_ip", "IN", list(networks))) \
+        .select("connection_id", "received_at", "sensor_id", "source_ip", "bytes_sent")
+
+
+def filter_port(spark: SparkSession, data_dir: str, services: tuple = ("http", "https", "mqtt")) -> DataFrame:
+    """Gateway connections to the ports of the services that sensors report through."""
+    rows = read_table(spark, data_dir, "sensor_connections")
+    return rows.filter(Fl.port_filter("target_port", "IN", list(services))) \
+        .select("connection_id", "received_at", "sensor_id", "target_port", "bytes_sent")
+
+
 def filter_is(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of IS NULL / IS NOT NULL on PM2.5 and IS TRUE / IS FALSE on rule activity."""
     m = common.metrics(spark, data_dir).agg(
@@ -234,3 +249,13 @@ SELECT 'ilike' AS branch, id, municipality, pressure, date FROM m WHERE municipa
 UNION ALL
 SELECT 'like', id, municipality, pressure, date FROM m WHERE CAST(pressure AS VARCHAR) LIKE '10__.%'
 """
+
+FILTER_IP_RANGE_SQL = """
+SELECT connection_id, timezone('UTC', received_at) AS received_at, sensor_id, source_ip, bytes_sent FROM sensor_connections
+WHERE source_ip // 256 IN (192 * 65536 + 2, 198 * 65536 + 51 * 256 + 100, 203 * 65536 + 113)
+"""
+
+FILTER_PORT_SQL = """
+SELECT connection_id, timezone('UTC', received_at) AS received_at, sensor_id, target_port, bytes_sent FROM sensor_connections
+WHERE target_port IN (80, 443, 1883, 8883)
+"""

@@ -62,6 +62,15 @@ def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
                              "polled_at string").json(path)
 
 
+def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor registry exported as a spreadsheet with Portuguese labels, and read back."""
+    sensors = read_table(spark, data_dir, "sensor_registry").select("id", "name", "municipality", "latitude", "longitude")
+    path = scratch_path(spark, "registry-csv")
+    files.export_csv(sensors, path, labels={"id": "ID", "name": "Nome", "municipality": "Município",
+                                            "latitude": "Latitude", "longitude": "Longitude"})
+    return spark.read.schema(sensors.schema).options(header=True, multiLine=True, escape='"').csv(path)
+
+
 def history_import(spark: SparkSession, path: str) -> DataFrame:
     """Typed history rows from a ';'-delimited, quoted CSV file with a header, 'NA' and
     empty fields as NULL, and line numbers in file order."""
@@ -88,3 +97,11 @@ EXPORT_JSON_RECORDS_SQL = """
 SELECT poll_id, time_stamp, data_time_stamp, max_age, strftime(timezone('UTC', polled_at), '%Y-%m-%dT%H:%M:%S.%fZ') AS polled_at
 FROM poll_responses
 """
+
+_SAFE_TEXT_SQL = """
+CASE WHEN regexp_matches({0}, '^(\\s+|"")?[-@+=%|]') AND NOT regexp_full_match({0}, '-[0-9.]+')
+     THEN chr(39) || replace({0}, '|', '\\|') ELSE nullif({0}, '') END AS {0}
+"""
+EXPORT_CSV_SQL = f"""
+SELECT id, {_SAFE_TEXT_SQL.format("name")}, {_SAFE_TEXT_SQL.format("municipality")}, latitude, longitude FROM sensor_registry
+"""

@@ -141,7 +141,7 @@ def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 # Leading characters that make spreadsheet programs evaluate a cell as a formula.
-FORMULA_PREFIX = r"^(\s|\"\")*[-@+=%|]"
+FORMULA_PREFIX = r'^(?:\s+|"")?[-@+=%|]'
 
 
 def defuse_formulas(df: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def defuse_formulas(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.StringType):
-            risky = F.regexp_like(c, F.lit(FORMULA_PREFIX)) & ~F.regexp_like(c, F.lit(r"^-\d+(\.\d+)?$"))
+            risky = F.regexp_like(c, F.lit("(?U)" + FORMULA_PREFIX)) & ~F.regexp_like(c, F.lit(r"^-[0-9.]+\z"))
             c = F.when(risky, F.concat(F.lit("'"), F.replace(c, F.lit("|"), F.lit("\\|")))).otherwise(c)
         name = f.name
         if re.match(FORMULA_PREFIX, name):
@@ -162,10 +162,14 @@ def defuse_formulas(df: DataFrame) -> DataFrame:
 
 def export_csv(df: DataFrame, path: str, labels: dict[str, str] | None = None, sep: str = ",",
                mode: str = "errorifexists") -> None:
-    """Write CSV with display labels and formula-safe text."""
+    """Write CSV with display labels and formula-safe text. Text is kept as it is otherwise, spaces
+    and line breaks included; nulls and NaN become empty fields."""
+    df = df.withColumns({f.name: F.nanvl(f.name, F.lit(None)) for f in df.schema.fields
+                         if isinstance(f.dataType, (T.DoubleType, T.FloatType))})
     if labels:
         df = df.withColumnsRenamed(labels)
-    defuse_formulas(df).write.mode(mode).option("header", True).option("sep", sep).csv(path)
+    defuse_formulas(df).write.mode(mode).option("header", True).option("sep", sep) \
+        .options(escape='"', quoteAll=True, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def read_database(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
