@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 #: How a text is cut into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Chunks and pieces that a worker remembers before it starts afresh; this bounds its memory only.
-REMEMBERED = 1_000_000
+#: Characters of chunks (and 32 for each chunk) that a worker remembers before it starts afresh; this
+#: bounds its memory only.
+REMEMBERED = 8_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -133,10 +134,9 @@ class TextCodec:
         self.wide_space = regex.compile(r" (?=\s|$)").search
         self.pieces: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
+        self.held = 0
 
     def _learn_pieces(self, cut: Iterable[list[str]]) -> None:
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
         new: dict[str, bytes] = {}
         for piece in set().union(*cut) - self.pieces.keys():
             raw = piece.encode("utf-8", "surrogatepass")
@@ -149,8 +149,10 @@ class TextCodec:
             self.pieces[piece] = ids
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        if len(self.chunks) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.chunks.clear()
+            self.pieces.clear()
+            self.held = 0
         rows: list[tuple[list[str], list[str]]] = []  # pieces of the start, then chunks
         for text in texts:
             if not text:
@@ -163,6 +165,7 @@ class TextCodec:
         new = list(set().union(*(chunks for _, chunks in rows)) - self.chunks.keys())
         cut = [self.split(" " + chunk) for chunk in new]
         self._learn_pieces([*(start for start, _ in rows), *cut])
+        self.held += sum(len(part) + 32 for parts in (new, *(start for start, _ in rows)) for part in parts)
         ids_of = self.pieces.__getitem__
         self.chunks.update((chunk, b"".join(map(ids_of, pieces))) for chunk, pieces in zip(new, cut))
         chunk_ids = self.chunks.__getitem__
