@@ -20,7 +20,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out lines that repeat an earlier line, up to one edit."""
+    """Leave out lines that repeat an earlier line, up to a few edits."""
     return lines.without_repeated_lines(docs)
 
 

@@ -1,16 +1,18 @@
 """Repeated and nearly repeated lines across documents, by a segment-partition edit join.
 
-Two lines are linked when at most ``max_edits`` single-character edits lie between them. A line
-is cut into one segment more than that, so a linked line holds at least one segment unchanged,
-and only at places that the lengths of both lines allow. Those substrings are looked up in an
-index of segments; letter counts rule out most chance hits, and the rest is verified by edit
-distance in a band of ``2 * max_edits + 1`` diagonals, each column of which is one integer.
+Two lines are linked when few single-character edits lie between them: as many as ``EDITS`` allows
+for the shorter one. The front of a line, rounded down to one of a few sizes, is cut into one
+segment more than that, so a linked line holds at least one segment unchanged, and only at places
+that the edits on either side of it allow. Those substrings are looked up in an index of segments;
+letter counts rule out most chance hits, and the rest is verified by edit distance in a band of
+``2 * edits + 1`` diagonals, each column of which is one integer.
 
 Of equal and linked lines the first stays (smallest doc_id, then line number): a line goes if it
 repeats an earlier line or is linked to a text that occurs earlier. Lines shorter than
-``SHORTEST`` characters are too common to mean anything; they are never compared and stay.
-Rows without an id take no part and stay as they are; null and empty texts have no lines to
-compare. Repeated rows of one document count once.
+``SHORTEST`` characters are compared for equality only, and always stay: headings and closing
+brackets recur without being copied. Rows without an id take no part and stay as they are; null
+and empty texts have no lines to compare, nor do empty lines. Repeated rows of one document count
+once.
 """
 
 from __future__ import annotations
@@ -23,10 +25,11 @@ from pyspark.sql import functions as F
 from sensorlens.llm.storage import written
 
 SHORTEST = 20
-MAX_EDITS = 1
+#: From so many characters on, so many edits link two lines.
+EDITS = ((20, 1), (40, 2), (60, 3), (80, 4))
 #: Characters whose counts are compared before lines are (a space stands for the word count).
 _COUNTED = "etan "
-_COUNT_BITS = 12
+_COUNT_BITS = 6
 
 
 def _segments(size: Column, max_edits: int) -> list[tuple[Column, Column]]:
@@ -41,32 +44,37 @@ def _segments(size: Column, max_edits: int) -> list[tuple[Column, Column]]:
     return out
 
 
-def _probes(line: Column, size: Column, max_edits: int) -> Column:
-    """Hashes of the index entries that a linked line of equal or smaller size may have: structs
-    of ``entry`` and ``own`` (whether it is this line's own entry)."""
+def _front(size: Column, max_edits: int) -> Column:
+    """How many characters of a line are cut into segments: at least four fifths of a long one.
+    Lines whose sizes differ by up to ``max_edits`` have at most two different fronts."""
+    step = F.greatest(F.lit(float(1 << (max_edits - 1).bit_length())), F.pow(F.lit(2.0), F.length(F.bin(size)) - 3)).cast("int")
+    return size - size % step
+
+
+def _entries(line: Column, size: Column, front: Column, max_edits: int, moved: bool) -> list[Column]:
+    """Hashes of the segments of a line, or if ``moved``, of the substrings that may be segments
+    of a linked line of equal or smaller size."""
     out = []
-    for less in range(max_edits + 1):
-        for n, (start, length) in enumerate(_segments(size - less, max_edits)):
-            low = max(-n, less - (max_edits - n))
-            high = min(n, less + (max_edits - n))
-            for shift in range(low, high + 1):
-                at = start + shift
-                entry = F.xxhash64(F.lit(n), size - less, F.substring(line, at, length))
-                fits = (at >= 1) & (at + length - 1 <= size)
-                out.append(F.when(fits, F.struct(entry.alias("entry"), F.lit(less == 0 and shift == 0).alias("own"))))
-    return F.array_compact(F.array(*out))
+    for n, (start, length) in enumerate(_segments(front, max_edits)):
+        for shift in range(-min(n, max_edits - n), n + 1) if moved else [0]:
+            at = start + shift
+            entry = F.xxhash64(F.lit(max_edits), F.lit(n), front, F.substring(line, at, length))
+            out.append(F.when((at >= 1) & (at + length - 1 <= size), entry))
+    return out
 
 
 def _letter_counts(line: Column) -> Column:
-    """How often each counted character occurs, packed into one integer."""
-    most = (1 << _COUNT_BITS) - 1
-    counts = [F.least(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit(""))), F.lit(most)).cast("long") for c in _COUNTED]
+    """How often each counted character occurs, packed into one integer; each count starts again
+    from 0 when its bits are full."""
+    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))) % (1 << _COUNT_BITS) for c in _COUNTED]
     return reduce(lambda packed, n: F.shiftleft(packed, _COUNT_BITS).bitwiseOR(n), counts)
 
 
 def _counts_apart(a: Column, b: Column) -> Column:
+    """The least difference that the counts of two lines can have in all."""
     part = lambda x, n: F.shiftright(x, n * _COUNT_BITS).bitwiseAND(F.lit((1 << _COUNT_BITS) - 1))
-    return reduce(lambda total, n: total + F.abs(part(a, n) - part(b, n)), range(len(_COUNTED)), F.lit(0))
+    apart = lambda n: F.abs(part(a, n) - part(b, n))
+    return reduce(lambda total, n: total + F.least(apart(n), (1 << _COUNT_BITS) - apart(n)), range(len(_COUNTED)), F.lit(0))
 
 
 def _with(value: Column, body) -> Column:
@@ -115,34 +123,48 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
 
 
 def _numbered_lines(docs: DataFrame, shortest: int) -> DataFrame:
-    """The lines that are compared: doc_id, text_key, line_no (from 0), line and its two keys."""
+    """The lines of at least ``shortest`` characters: doc_id, text_key, line_no (from 0), line and
+    its two keys."""
     cut = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return cut.where(F.length("line") >= shortest).withColumns({"line_key": F.xxhash64("line"), "second_key": F.xxhash64(F.lit("second"), "line")})
 
 
-def linked_lines(docs: DataFrame, max_edits: int = MAX_EDITS, shortest: int = SHORTEST) -> DataFrame:
-    """Pairs of keys of different line texts within ``max_edits`` edits: line_key < other_key."""
-    lines = _numbered_lines(docs, shortest)
-    entries = lines.withColumns({"size": F.length("line"), "counts": _letter_counts(F.col("line"))}) \
-        .select("line_key", "size", "counts", F.explode(_probes(F.col("line"), F.length("line"), max_edits)).alias("e")) \
-        .select("e.entry", "line_key", "size", "counts", "e.own").distinct()
-    index = entries.where("own").select("entry", F.col("line_key").alias("other_key"), F.col("size").alias("other_size"), F.col("counts").alias("other_counts"))
+def linked_lines(docs: DataFrame, max_edits: int | None = None, shortest: int = SHORTEST) -> DataFrame:
+    """Pairs of keys of different line texts within ``max_edits`` edits, or as many as ``EDITS``
+    allows for the shorter one: line_key < other_key."""
+    steps = EDITS if max_edits is None else ((shortest, max_edits),)
+    lines = written(_numbered_lines(docs, shortest).select("line_key", "line").dropDuplicates(["line_key"]), "lines")
+    sized = lines.withColumns({"size": F.length("line"), "counts": _letter_counts(F.col("line"))})
+    probes, index = [], []
+    for n, (least, edits) in enumerate(steps):
+        below = steps[n + 1][0] if n + 1 < len(steps) else 1 << 31
+        line, size = F.col("line"), F.col("size")
+        fronts = sized.where((size >= least) & (size < below + edits)).withColumns({"front": _front(size, edits), "less": _front(size - edits, edits)})
+        own = _entries(line, size, F.col("front"), edits, False)
+        near = _entries(line, size, F.col("front"), edits, True)
+        nearer = [F.when(F.col("less") != F.col("front"), e) for e in _entries(line, size, F.col("less"), edits, True)]
+        entries = lambda some: F.explode(F.array_distinct(F.array_compact(F.array(*some)))).alias("entry")
+        index.append(fronts.where(size < below).select(entries(own), F.col("line_key").alias("other_key"), size.alias("other_size"), F.col("counts").alias("other_counts")))
+        probes.append(fronts.select(entries(near + nearer), "line_key", "size", "counts"))
+    by_size = lambda size, value: reduce(lambda rest, step: F.when(size >= step[0], value(step[1])).otherwise(rest), steps, F.lit(None))
+    allowed = by_size(F.col("other_size"), F.lit)
     near = ((F.col("size") > F.col("other_size")) | (F.col("size") == F.col("other_size")) & (F.col("line_key") < F.col("other_key"))) \
-        & (_counts_apart(F.col("counts"), F.col("other_counts")) <= 2 * max_edits)
-    pairs = written(entries.join(index, "entry").where(near).select(F.least("line_key", "other_key").alias("line_key"),
-                                                                     F.greatest("line_key", "other_key").alias("other_key")).distinct(), "line-pairs")
+        & (F.col("size") - F.col("other_size") <= allowed) & (_counts_apart(F.col("counts"), F.col("other_counts")) <= 2 * allowed)
+    found = reduce(DataFrame.union, probes).join(reduce(DataFrame.union, index), "entry").where(near)
+    pairs = written(found.select(F.least("line_key", "other_key").alias("line_key"), F.greatest("line_key", "other_key").alias("other_key")).distinct(), "line-pairs")
     keys = written(pairs.select("line_key").union(pairs.select("other_key")).distinct(), "line-keys")
-    texts = written(lines.select("line_key", "line").join(keys, "line_key", "left_semi").dropDuplicates(["line_key"]), "line-texts")
+    texts = written(lines.join(keys, "line_key", "left_semi"), "line-texts")
     both = pairs.join(texts, "line_key").join(texts.select(F.col("line_key").alias("other_key"), F.col("line").alias("other")), "other_key")
-    return both.where(within_edits(F.col("line"), F.col("other"), max_edits)).select("line_key", "other_key")
+    linked = by_size(F.least(F.length("line"), F.length("other")), lambda edits: within_edits(F.col("line"), F.col("other"), edits))
+    return both.where(linked).select("line_key", "other_key")
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, shortest: int = SHORTEST) -> DataFrame:
-    """Every compared line once: doc_id, text_key, line_no, line_key (the class of equal lines),
-    copies (lines in the class), links (other classes within the edits), first_doc_id (where the
-    line that stays stands) and kept."""
+def repeated_lines(docs: DataFrame, max_edits: int | None = None, shortest: int = SHORTEST) -> DataFrame:
+    """Every line once, empty ones excepted: doc_id, text_key, line_no, line_key (the class of
+    equal lines), copies (lines in the class), links (other classes within the edits),
+    first_doc_id (where the first of them stands) and kept."""
     links = written(linked_lines(docs, max_edits, shortest), "line-links")
-    places = _numbered_lines(docs, shortest).select("doc_id", "text_key", "line_no", "line_key", "second_key").distinct()
+    places = _numbered_lines(docs, 1).select("doc_id", "text_key", "line_no", "line_key", "second_key", (F.length("line") < shortest).alias("short")).distinct()
     places = written(places, "line-places")
     keys = ["line_key", "second_key"]
     classes = places.groupBy(*keys).agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
@@ -152,10 +174,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, shortest: int =
     judged = classes.join(linked, "line_key", "left").select(*keys, "copies", F.coalesce("links", F.lit(0)).alias("links"),
                                                               F.least("first", "linked_first").alias("stays"))
     return places.join(judged, keys).select("doc_id", "text_key", "line_no", "line_key", "copies", "links", F.col("stays.doc_id").alias("first_doc_id"),
-                                            (F.struct("doc_id", "line_no") == F.col("stays")).alias("kept"))
+                                            (F.col("short") | (F.struct("doc_id", "line_no") == F.col("stays"))).alias("kept"))
 
 
-def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, shortest: int = SHORTEST) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, max_edits: int | None = None, shortest: int = SHORTEST) -> DataFrame:
     """``docs`` without the lines that repeat earlier ones; ``n_chars``, where there is such a
     column, follows the text. A document that has lost every line is left out."""
     gone = repeated_lines(docs, max_edits, shortest).where("NOT kept").groupBy("doc_id", "text_key") \

@@ -53,3 +53,24 @@ def test_lines_removed_from_documents(spark):
     assert got == {1: (f"{notice}\nthe only other line in one", 0), 3: ("first own line of three\nshort\nshort", 35),
                    None: (notice, 7), 5: (None, None), 6: ("", 0)}
     assert lines.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_longer_lines_may_differ_by_a_word(spark):
+    notice = "This made-up notice says that every copy of the text must name the people who wrote it."
+    rows = [(1, notice), (2, notice.replace("name", "list")), (3, "A short made-up line, no. 1"), (4, "A short made-up line, no. 23")]
+    rng = random.Random(4)
+    for n in range(40):
+        base = "".join(rng.choice("abcde ") for _ in range(rng.randint(20, 140)))
+        rows += [(10 * n + m + 10, _changed(rng, base, m)) for m in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    text = docs.where(F.length("text") >= 20).select("text").distinct()
+    edits = F.least(F.floor(F.least(F.length("a.text"), F.length("b.text")) / 20), F.lit(4))
+    pairs = text.alias("a").join(text.alias("b"), F.col("a.text") < F.col("b.text")).where(F.levenshtein("a.text", "b.text") <= edits)
+    assert lines.linked_lines(docs).distinct().count() == pairs.count() > 100
+    assert {r.doc_id for r in lines.repeated_lines(docs).where("doc_id < 5 AND kept").collect()} == {1, 3, 4}
+
+
+def test_short_repeats_are_reported(spark):
+    docs = spark.createDataFrame([(1, "Contents\n\nx"), (2, "Contents"), (3, "Content")], "doc_id long, text string")
+    got = {(r.doc_id, r.line_no): (r.copies, r.links, r.first_doc_id, r.kept) for r in lines.repeated_lines(docs).collect()}
+    assert got == {(1, 0): (2, 0, 1, True), (1, 2): (1, 0, 1, True), (2, 0): (2, 0, 1, True), (3, 0): (1, 0, 3, True)}
