@@ -3,7 +3,8 @@
 Three patterns give the base findings. Then every long token that follows a sensitive word on
 its line is compressed with zstandard, primed with the text around it and with common
 identifiers. A name, a path or a repeated word costs a few bytes more than the surroundings alone;
-a random key costs about a byte for each of its characters, and is reported as ``novel``.
+a random key costs about as much as any random string of its length and alphabet, and is reported
+as ``novel``.
 
 Null and empty texts hold nothing. Whole texts are searched, rows are independent of each other
 (so repeated rows agree), and positions count code points, the end exclusive.
@@ -11,7 +12,10 @@ Null and empty texts hold nothing. Whole texts are searched, rows are independen
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from functools import lru_cache
 
 import pandas as pd
 import zstandard
@@ -36,8 +40,12 @@ IDENTIFIERS = ("access_key account_id api_key api_token application authorizatio
                "private_key production public_key refresh_token repository request response return secret_key service "
                "session_id settings signature string timestamp true undefined username version xxxxxxxxxxxxxxxx").encode()
 AROUND = 400
-#: Bytes that each character of a candidate must add to the compressed surroundings.
+#: Share of a random string's compressed bytes that a candidate must add to its surroundings.
 NOVEL_FROM = 0.85
+#: Alphabets of keys, the smallest first. Words without digits belong to the mixed ones only.
+_ALPHABETS = (string.digits, "0123456789abcdef", "0123456789ABCDEF", string.ascii_uppercase + "234567")
+_MIXED = (string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase, string.digits + string.ascii_letters)
+_LONGEST_SAMPLE = 4096
 
 
 def _added_bytes(around: bytes, candidate: bytes) -> int:
@@ -47,6 +55,21 @@ def _added_bytes(around: bytes, candidate: bytes) -> int:
     return len(squeeze(candidate)) - len(squeeze(b""))
 
 
+@lru_cache(maxsize=4096)
+def _random_bytes(alphabet: str, length: int) -> int:
+    """Compressed bytes that a random string adds; never more than one for each character."""
+    return min(length, _added_bytes(b"", "".join(random.Random(length).choices(alphabet, k=length)).encode()))
+
+
+def _is_novel(around: str, candidate: str) -> bool:
+    letters = set(candidate) - set("+/_=-")
+    alphabets = _ALPHABETS + _MIXED if letters & set(string.digits) else _MIXED
+    alphabet = next(a for a in alphabets if letters <= set(a))
+    sample = min(len(candidate), _LONGEST_SAMPLE)
+    usual = _random_bytes(alphabet, sample) * len(candidate) / sample
+    return _added_bytes(around.encode("utf-8", "surrogatepass"), candidate.encode()) >= NOVEL_FROM * usual
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every finding, sorted."""
     if not text:
@@ -66,7 +89,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
             if (start, end) in novel or any(a < end and start < b for a, _, b in found):
                 continue
             around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
-            if _added_bytes(around.encode("utf-8", "surrogatepass"), m[0].encode()) >= NOVEL_FROM * (end - start):
+            if _is_novel(around, m[0]):
                 novel.add((start, end))
     return sorted(found + [(start, 3, end) for start, end in novel])
 

@@ -58,6 +58,18 @@ def test_secrets(spark):
     assert rows[2].spans == "" and rows[None].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_long_random_keys_are_secrets():
+    # Random strings made up for this test.
+    rng = random.Random(5)
+    for alphabet in ("0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"):
+        for size in (20, 40, 72, 128, 300, 512, 2000, 9000):
+            key = "".join(rng.choices(alphabet, k=size))
+            assert secrets.find_secrets(f"the bearer {key} is new") == [(11, 3, 11 + size)], (alphabet, size)
+    for plain in ("-" * 200, "AB" * 90, "the/path/to/some/other/folder/with/settings/and/more/settings/of/the/service/that/reads/them",
+                  "a_rather_long_name_of_a_function_that_reads_the_settings_of_every_service_and_checks_them_in_order"):
+        assert secrets.find_secrets(f"the bearer {plain} is new") == []
+
+
 def _luhn(digits):
     return sum(sum(divmod(2 * int(d), 10)) if n % 2 else int(d) for n, d in enumerate(reversed(digits))) % 10 == 0
 
