@@ -1,7 +1,7 @@
 """Credentials in texts: known forms, and strings that no dictionary explains.
 
-Three patterns give the base findings. Then every long token that follows a sensitive word on
-its line is compressed with zstandard, primed with the text around it and with common
+Three patterns give the base findings. Then every long token that follows a sensitive word,
+on its line or the next, is compressed with zstandard, primed with the text around it and with common
 identifiers. A name, a path or a repeated word costs a few bytes more than the surroundings alone;
 a random key costs about as much as any random string of its length and alphabet, and is reported
 as ``novel``.
@@ -29,7 +29,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
 _ASSIGNED = re.compile(r"password|passwd|secret|token|api_?key", re.I | re.A)
-_SENSITIVE = re.compile(r"(?:secret|token|passw|passphrase|api_?key|private_?key|access_?key|credential|bearer|authorization)[^\n]{0,80}", re.I | re.A)
+_SENSITIVE = re.compile(r"(?:secret|token|passw|passphrase|api_?key|private_?key|access_?key|credential|bearer|authorization)", re.I | re.A)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
 #: Identifiers that code and settings often hold near credentials.
@@ -40,6 +40,8 @@ IDENTIFIERS = ("access_key account_id api_key api_token application authorizatio
                "private_key production public_key refresh_token repository request response return secret_key service "
                "session_id settings signature string timestamp true undefined username version xxxxxxxxxxxxxxxx").encode()
 AROUND = 400
+#: Characters after a sensitive word in which a candidate may start.
+REACH = 80
 #: Share of a random string's compressed bytes that a candidate must add to its surroundings.
 NOVEL_FROM = 0.85
 #: Alphabets of keys, the smallest first. Words without digits belong to the mixed ones only.
@@ -70,6 +72,20 @@ def _is_novel(around: str, candidate: str) -> bool:
     return _added_bytes(around.encode("utf-8", "surrogatepass"), candidate.encode()) >= NOVEL_FROM * usual
 
 
+def _candidates(text: str):
+    """Long tokens that start at most ``REACH`` characters after a sensitive word, each once."""
+    at, m = 0, None
+    for word in _SENSITIVE.finditer(text):
+        if m is None or m.start() < word.start():
+            m = _CANDIDATE.search(text, max(at, word.start()))
+        while m and m.start() < word.end() + REACH:
+            yield m
+            at = m.end()
+            m = _CANDIDATE.search(text, at)
+        if m is None:
+            return
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every finding, sorted."""
     if not text:
@@ -80,17 +96,13 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    novel = set()
-    for context in _SENSITIVE.finditer(text):
-        for m in _CANDIDATE.finditer(text, context.start()):
-            start, end = m.span()
-            if start >= context.end():
-                break
-            if (start, end) in novel or any(a < end and start < b for a, _, b in found):
-                continue
-            around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
-            if _is_novel(around, m[0]):
-                novel.add((start, end))
+    novel = []
+    for m in _candidates(text):
+        start, end = m.span()
+        if any(a < end and start < b for a, _, b in found):
+            continue
+        if _is_novel(text[max(0, start - AROUND):start] + text[end:end + AROUND], m[0]):
+            novel.append((start, end))
     return sorted(found + [(start, 3, end) for start, end in novel])
 
 

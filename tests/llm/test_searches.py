@@ -70,6 +70,14 @@ def test_long_random_keys_are_secrets():
         assert secrets.find_secrets(f"the bearer {plain} is new") == []
 
 
+def test_keys_after_any_sensitive_word():
+    # The key is made up for this test.
+    key = "q7Xz0Lw9Vb3Ks8Tn2Rp5"
+    for text in ("authorization" + " is" * 19 + f" token, then comes the {key}", f"private_key:\n  {key}\n", f"secret token {key}"):
+        assert [text[a:b] for a, _, b in secrets.find_secrets(text)] == [key]
+    assert secrets.find_secrets("token" + " is" * 30 + f" {key}") == []
+
+
 def _luhn(digits):
     return sum(sum(divmod(2 * int(d), 10)) if n % 2 else int(d) for n, d in enumerate(reversed(digits))) % 10 == 0
 
