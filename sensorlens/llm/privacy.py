@@ -1,15 +1,14 @@
 """Personal data in texts, and the words that give it away.
 
-Four patterns find e-mail addresses, IP addresses, card numbers and phone numbers. What stands
-near them may reveal them as well: a name that the corpus shows only beside one address is as
-telling as the address. For every term near an item of personal data the corpus tells how often
-the term occurs at all, and how often beside that item. From this follows the share of the item's
-information that the term discloses (1: whoever reads the term knows the item). Terms above
-``DISCLOSES_FROM`` are found too, wherever they stand in a document with that item.
-
-Null and empty texts hold nothing. Rows without an id are searched as well, but their terms are
-not. Repeated rows and copies of a context count once as evidence, so copying a text makes none
-of its words telling. Positions count code points, the end exclusive.
+Four patterns find e-mail addresses, IP addresses, card numbers and phone numbers. Other words of
+the same texts may reveal them as well: a name that the corpus shows only together with one address
+is as telling as the address. For every term of a document with an item of personal data the corpus
+tells how often the term occurs at all, and how often together with that item. From this follows
+the share of the item's information that the term discloses (1: whoever reads the term knows the
+item). Terms above ``DISCLOSES_FROM`` are found too, in every document, with the item or without.
+
+Null and empty texts hold nothing. Copies of a text count once towards ``LEAST_TEXTS``, so copying
+a text makes none of its words telling. Positions count code points, the end exclusive.
 """
 
 from __future__ import annotations
@@ -30,10 +29,8 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-#: Characters on either side of an item in which terms are looked for.
-AROUND = 80
-#: Different contexts that a term must share with an item before it can count as telling.
-LEAST_CONTEXTS = 3
+#: Different texts that a term must share with an item before it can count as telling.
+LEAST_TEXTS = 3
 DISCLOSES_FROM = 0.8
 
 _WORD_ENDS = r"[^\p{L}\p{N}]+"
@@ -83,40 +80,40 @@ def base_findings(text: Column) -> Column:
         found(text.contains("+"), PHONE, 3, lambda v: size(v).between(10, 15))))
 
 
+def _words(text: str) -> Column:
+    return F.explode(F.filter(F.array_distinct(F.split(F.lower(text), _WORD_ENDS)), lambda word: F.length(word) >= 3)).alias("term")
+
+
 def telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Terms that disclose an item of personal data: value (the item), term, disclosed."""
-    places = found.where("doc_id IS NOT NULL AND size(findings) > 0").select("doc_id", "near")
-    beside = places.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.value", F.xxhash64("n.context").alias("context"),
-                                                                           F.explode(F.array_distinct(F.split(F.lower("n.context"), _WORD_ENDS))).alias("term"))
-    pairs = beside.where(F.length("term") >= 3).groupBy("value", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc_id").alias("together")) \
-        .where(F.col("contexts") >= LEAST_CONTEXTS)
+    """Terms that disclose an item of personal data (``term``), from rows with a ``row_key``."""
+    items = found.select("row_key", "text_key", F.explode(F.array_distinct(F.col("findings.value"))).alias("value")) \
+        .groupBy("text_key", F.xxhash64("value").alias("item")).agg(F.min("row_key").alias("row_key"), F.count("*").alias("copies"))
+    items = written(items, "items")
+    holders = items.groupBy("item").agg(F.count("*").alias("texts"), F.sum("copies").alias("holding")).where(F.col("texts") >= LEAST_TEXTS)
+    shared = items.join(holders.select("item"), "item").groupBy("row_key").agg(F.collect_list(F.struct("item", "copies")).alias("items"))
+    holding = docs.join(shared, "row_key").dropDuplicates(["row_key"])
+    pairs = holding.select("items", _words("text")).select("term", F.explode("items").alias("i")).groupBy("i.item", "term") \
+        .agg(F.count("*").alias("texts"), F.sum("i.copies").alias("together")).where(F.col("texts") >= LEAST_TEXTS)
     pairs = written(pairs, "term-pairs")
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), _WORD_ENDS))).alias("term"))
-    frequency = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("documents"))
-    holders = places.select("doc_id", F.explode(F.array_distinct(F.col("near.value"))).alias("value")).groupBy("value").agg(F.count("*").alias("holding"))
+    frequency = docs.select(_words("text")).join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("documents"))
     rarity = F.log(F.lit(float(max(docs.count(), 2))) / F.col("holding"))
     disclosed = 1 + F.log(F.least(F.col("together") / F.col("documents"), F.lit(1.0))) / F.greatest(rarity, F.lit(1e-9))
-    return pairs.join(frequency, "term").join(holders, "value").select("value", "term", disclosed.alias("disclosed")) \
-        .where(F.col("disclosed") >= DISCLOSES_FROM)
+    return pairs.join(frequency, "term").join(holders.select("item", "holding"), "item").where(disclosed >= DISCLOSES_FROM).select("term").distinct()
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
     """One row per document with sorted ``findings`` (start, kind, end): doc_id, text_key, findings."""
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    context = lambda s: F.concat_ws(" ", F.substring("text", F.greatest(s["start"] - AROUND, F.lit(0)) + 1, F.least(s["start"], F.lit(AROUND))),
-                                    F.substring("text", s["end"] + 1, F.lit(AROUND)))
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", base_findings(F.col("text")).alias("findings"))
-    found = written(found.withColumn("near", F.transform("findings", lambda s: F.struct(s["value"].alias("value"), context(s).alias("context")))).drop("text"), "personal-data")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
+        .withColumns({"text_key": F.xxhash64("text"), "row_key": F.xxhash64("doc_id", "text")})
+    found = written(docs.select("doc_id", "text_key", "row_key", base_findings(F.col("text")).alias("findings")), "personal-data")
     terms = written(telling_terms(docs, found), "telling-terms")
-    of_doc = found.where("doc_id IS NOT NULL AND size(findings) > 0").select("doc_id", "text_key", F.explode(F.array_distinct(F.col("near.value"))).alias("value")) \
-        .join(terms, "value").groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    of_doc = docs.select("row_key", _words("text")).join(terms, "term").groupBy("row_key").agg(F.array_sort(F.collect_set("term")).alias("terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    revealing = docs.withColumn("text_key", F.xxhash64("text")).join(of_doc, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]) \
-        .select("doc_id", "text_key", _matches(F.col("text"), pattern, 4).alias("more"))
+    revealing = docs.join(of_doc, "row_key").dropDuplicates(["row_key"]).select("row_key", _matches(F.col("text"), pattern, 4).alias("more"))
     bare = lambda spans: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     free = F.filter(F.coalesce("more", F.expr("array()").cast("array<struct<start:int,kind:int,end:int,value:string>>")),
                     lambda t: ~F.exists("findings", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return found.join(revealing, ["doc_id", "text_key"], "left").select("doc_id", "text_key", F.array_sort(F.concat(bare("findings"), bare(free))).alias("findings"))
+    return found.join(revealing, "row_key", "left").select("doc_id", "text_key", F.array_sort(F.concat(bare("findings"), bare(free))).alias("findings"))
 
 
 def sanitised(docs: DataFrame) -> DataFrame:

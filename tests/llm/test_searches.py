@@ -117,6 +117,16 @@ def test_telling_terms_are_removed(spark):
     assert privacy.personal_data_report(docs).count() == len(rows)
 
 
+def test_telling_terms_are_removed_everywhere(spark):
+    # Invented people and addresses: the name stands far from the address, or without it.
+    rows = [(n, f"Quintella wrote part {n}. {'Then came many other words. ' * 9}Write to q@made.up for more.") for n in range(12)]
+    rows += [(n, f"Then came many other words. Quiet part {n} wrote: write for more to p{n}@made.up") for n in range(12, 400)]
+    rows += [(400, "We met Quintella again."), (None, "We saw Quintella again.")]
+    clean = {r.doc_id: r.text for r in privacy.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[400] == "We met [REMOVED] again." and clean[None] == "We saw [REMOVED] again."
+    assert clean[3].startswith("[REMOVED] wrote part 3. Then came") and clean[20].endswith("wrote: write for more to [EMAIL]")
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     v = rng.normal(size=(3000, 16)) + 3 * rng.normal(size=(12, 16))[rng.integers(0, 12, 3000)]
