@@ -4,13 +4,14 @@ Vectors get one more component, which makes the nearest by distance the one with
 inner product. Centroids fitted on a bounded sample stand for posting lists of similar size; a
 vector near the boundary of several lists is stored in each of them. A query finds its centroids
 by walking a graph that links each centroid to its nearest ones, and scans the lists whose
-centroids are not much farther away than the nearest. Lists are scanned in blocks, and so are the
+centroids are not much farther away than the nearest, and more until they hold enough vectors for
+an answer; where the nearest lists hold too few, it scans all. Lists are scanned in blocks, and so are the
 queries of a list, so no task holds more than one block of either however popular a place is.
 
 Every usable vector is indexed. Of exactly equal vectors only as many as can appear in an answer
 are stored: those with the smallest ids. Vectors that are null or zero, hold null or non-finite
 components, or have another length than most take no part, nor do rows without an id. With fewer
-candidates than asked for, all that the scanned lists hold are returned.
+candidates than asked for, all of them are returned.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ class IndexSettings:
     most_lists: int = 4_096
     replicas: int = 4  # lists that a vector is stored in at most
     boundary: float = 1.05  # it is stored where the centroid is at most so many times as far as the nearest
-    probes: int = 64  # lists that a query scans at most
+    probes: int = 64  # lists that a query scans at most, if they hold enough vectors
     scan_ratio: float = 1.25  # and how much farther than the nearest their centroids may be
     block: int = 4_096  # vectors, and queries, that a task compares at a time
 
@@ -125,7 +126,11 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, settings:
     lifted = lambda v: np.column_stack([v, np.sqrt(np.maximum(longest**2 - (v**2).sum(1), 0))])
     graph = spark.sparkContext.broadcast(CentroidGraph(fit_centroids(lifted(sample), min(settings.most_lists, -(-count // settings.list_size)))))
 
-    def placed(most: int, ratio: float, query: bool):
+    def placed(most: int, ratio: float, owned: np.ndarray | None = None):
+        """Lists of each vector, or of each query if ``owned`` tells how many vectors have each
+        list as their nearest; counted like this, no vector counts twice."""
+        query = owned is not None
+
         def work(frames):
             for frame in frames:
                 for start in range(0, len(frame), 512):
@@ -133,13 +138,28 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, settings:
                     v = np.stack(part["vector"].to_numpy())
                     v = np.column_stack([v / np.linalg.norm(v, axis=1, keepdims=True) * longest, np.zeros(len(v))]) if query else lifted(v)
                     lists, far = graph.value.nearest(v, most)
-                    row, place = np.nonzero(far <= ratio * far[:, :1] + 1e-12)
-                    yield pd.DataFrame({"vec_id": part["vec_id"].to_numpy()[row], "vector": part["vector"].to_numpy()[row], "list": lists[row, place]})
+                    taken = far <= ratio * far[:, :1] + 1e-12
+                    if query:
+                        held = np.where(np.isfinite(far), owned[lists], 0)
+                        total = held.cumsum(axis=1)
+                        taken |= np.isfinite(far) & (total - held <= k)
+                        few = np.flatnonzero(total[:, -1] <= k)
+                        taken[few] = False
+                    row, place = np.nonzero(taken)
+                    chosen = lists[row, place]
+                    if query and len(few):
+                        row = np.concatenate([row, np.repeat(few, len(owned))])
+                        chosen = np.concatenate([chosen, np.tile(np.arange(len(owned)), len(few))])
+                    yield pd.DataFrame({"vec_id": part["vec_id"].to_numpy()[row], "vector": part["vector"].to_numpy()[row], "list": chosen,
+                                        "nearest": np.concatenate([place == 0, np.zeros(len(row) - len(place), bool)])})
         return work
 
-    schema = "vec_id long, vector array<double>, list int"
-    postings = written(stored.mapInPandas(placed(settings.replicas, settings.boundary, False), schema), "postings")
-    scans = written(asked.mapInPandas(placed(settings.probes, settings.scan_ratio, True), schema), "scans")
+    schema = "vec_id long, vector array<double>, list int, nearest boolean"
+    postings = written(stored.mapInPandas(placed(settings.replicas, settings.boundary), schema), "postings")
+    owned = np.zeros(len(graph.value.centroids), dtype=np.int64)
+    for r in postings.where("nearest").groupBy("list").count().collect():
+        owned[r["list"]] = r["count"]
+    scans = written(asked.mapInPandas(placed(settings.probes, settings.scan_ratio, owned), schema), "scans")
     blocks = written(_blocks(postings, "blocks", settings.block).join(_blocks(scans, "query_blocks", settings.block), "list"), "blocks")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     held = postings.join(blocks, "list").withColumn("block", _one_of("blocks", "vec_id")).withColumn("query_block", each("query_blocks"))

@@ -146,3 +146,12 @@ def test_neighbours(spark):
         hits += len({n for _, n, _ in found} & set(best))
     assert hits >= 0.9 * 20 * len(got)
     assert neighbours.nearest_vectors(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_small_groups_have_all_neighbours(spark):
+    rng = np.random.default_rng(4)
+    v = np.repeat(rng.normal(size=(60, 16)), 10, axis=0) + 1e-3 * rng.normal(size=(600, 16))
+    table = spark.createDataFrame([(n, [float(x) for x in row]) for n, row in enumerate(v)], "vec_id long, embedding array<double>")
+    for settings in (neighbours.IndexSettings(list_size=10), neighbours.IndexSettings(list_size=10, probes=1)):
+        found = neighbours.nearest_vectors(table, F.col("vec_id") % 20 == 0, settings=settings).groupBy("query_id").count().collect()
+        assert [r["count"] for r in found] == [20] * 30
