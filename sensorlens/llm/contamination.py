@@ -1,13 +1,15 @@
 """Benchmark passages in documents, found by counting shared character q-grams.
 
-Benchmark items are cut into overlapping passages. If a stretch of a document is within the edit
+Benchmark items are cut into overlapping passages: long ones, and short ones so close together that
+every quote of ``QUOTE`` characters holds a whole one. Items shorter than a passage are looked for as
+a whole. If a stretch of a document is within the edit
 budget of a passage, the two share a minimum number of q-grams whose position differences lie
 close together. So the q-grams that every document shares with the passages are counted in
 overlapping bands of that difference, and only bands that reach the minimum are aligned.
 
 Letter case and the kind of white space don't count as differences. Texts of any length are
 read whole, in overlapping parts. Null and empty texts contain nothing; benchmark items that are
-null or shorter than ``SHORTEST`` characters prove nothing and are left out. Repeated documents
+null or shorter than ``Q`` characters prove nothing and are left out. Repeated documents
 are each reported, repeated items too, and an empty table on either side gives an empty result.
 """
 
@@ -23,8 +25,10 @@ from pyspark.sql import functions as F
 
 Q = 12
 PASSAGE = 100
-STEP = 50
-SHORTEST = 40
+#: Size of the passages of an item, and how far apart they begin.
+PASSAGES = ((PASSAGE, 50), (50, 11))
+#: Verbatim quotes of so many characters are always found.
+QUOTE = 60
 #: Edits allowed for each character of a passage.
 EDIT_RATE = 0.06
 
@@ -68,8 +72,9 @@ class PassageIndex:
         owner, grams, passage_of, offsets = [], [], [], []
         for n, (_, text) in enumerate(items):
             codes = _folded(text)
-            size = min(PASSAGE, len(codes))
-            for start in sorted({*range(0, len(codes) - size + 1, STEP), len(codes) - size}):
+            places = {(min(size, len(codes)), start) for size, step in PASSAGES
+                      for start in (*range(0, len(codes) - size + 1, step), max(len(codes) - size, 0))}
+            for size, start in sorted(places, key=lambda place: (-place[0], place[1])):
                 found = _grams(codes[start:start + size])
                 grams.append(found)
                 passage_of.append(np.full(len(found), len(self.passages)))
@@ -176,7 +181,7 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that share a passage: doc_id, item_id,
     start_char and end_char (the stretch that holds all shared passages), passages, least_edits."""
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where(F.length("text") >= SHORTEST)
+    items = benchmark.select("item_id", "text").where(F.length("text") >= Q)
     doc_type, item_type = docs.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
     schema = (f"doc_id {doc_type.simpleString()}, item_id {item_type.simpleString()}, start_char long, end_char long, "
               "passages long, least_edits long")

@@ -63,3 +63,19 @@ def test_rows(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 9), (None, 9)} and len(got) == 6
     assert sorted(r.doc_id or 0 for r in c.without_benchmark(docs, bench).collect()) == [0, 2, 3]
     assert c.shared_passages(docs, bench.limit(0)).count() == 0
+
+
+def test_quotes_and_short_items():
+    rng = random.Random(7)
+    item, short = _prose(rng, 300), "Who lit the lamps?"
+    index = c.PassageIndex([("long", item), ("short", short)])
+    for start in range(0, 300 - c.QUOTE + 1):
+        text = _prose(rng, 200) + item[start:start + c.QUOTE] + _prose(rng, 200)
+        assert [row[1] for row in c._rows_found(index, [text])] == ["long"], start
+    assert [row[1] for row in c._rows_found(index, ["He asked: who lit the lamps? Nobody knew.", "Who lit the lamp"])] == ["short"]
+
+
+def test_short_items_take_part(spark):
+    docs = spark.createDataFrame([(1, "He asked: who lit the lamps? Nobody knew.")], "doc_id long, text string")
+    bench = spark.createDataFrame([(9, "Who lit the lamps?")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in c.shared_passages(docs, bench).collect()] == [(1, 9)]
