@@ -70,7 +70,7 @@ def evaluate_alerts(values: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _grace_states(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Grace-period states of one rule's checks, series by series in time order."""
+    """Grace-period states of checks, series by series in time order."""
     pdf = pdf.sort_values(["municipality", "window_start"], na_position="first", kind="stable")
     towns = pdf["municipality"].to_numpy()
     starts = pdf["window_start"].to_numpy(dtype="datetime64[us]").astype("int64")
@@ -96,11 +96,11 @@ def alert_states(checks: DataFrame, rules: DataFrame) -> DataFrame:
     """Notification state of every check: 'fired', 'grace' (within ``grace_seconds`` after
     the last fired check, whatever its value) or 'ok'. Grace checks never extend the period.
 
-    Each rule's checks (one row per municipality and window, so bounded by the time span, not
+    The checks of one rule and municipality (one row per window, so bounded by the time span, not
     by the number of readings) are processed in one pandas call.
     """
     with_grace = checks.join(rules.select("rule_id", "grace_seconds"), "rule_id")
-    return with_grace.groupBy("rule_id").applyInPandas(_grace_states, STATE_SCHEMA)
+    return with_grace.groupBy("rule_id", "municipality").applyInPandas(_grace_states, STATE_SCHEMA)
 
 
 STREAM_STATE_SCHEMA = T.StructType([T.StructField("last_fired", T.TimestampType())])

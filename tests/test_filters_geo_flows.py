@@ -154,6 +154,17 @@ def test_grace_states(spark):
     assert got == ["fired", "grace", "ok", "ok", "fired", "grace"]
 
 
+def test_municipalities_are_processed_apart(spark, monkeypatch):
+    def group_size(pdf):
+        return pdf.assign(state=str(len(pdf)))[["rule_id", "municipality", "window_start", "state"]]
+
+    monkeypatch.setattr(Al, "_grace_states", group_size)
+    checks = spark.createDataFrame([(1, town, dt.datetime(2026, 1, 1, h), True) for town in ("m", "n", None) for h in range(2)],
+                                   "rule_id long, municipality string, window_start timestamp, fired boolean")
+    rules = spark.createDataFrame([(1, 7200)], "rule_id long, grace_seconds long")
+    assert [r["state"] for r in Al.alert_states(checks, rules).collect()] == ["2"] * 6
+
+
 def test_alert_fired_rules(spark):
     df = spark.createDataFrame([(None, ">=", 0.0), (0.0, "not null", None), (5.0, "!=", 5.0), (None, "<", 1.0)],
                                "v double, op string, th double")
