@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorlens.llm import (archive, byte_bpe, contamination, lines, minhash, neighbours, privacy, quality,
-                            secrets, url_rules)
+from sensorlens.llm import (archive, byte_bpe, contamination, lines, minhash, neighbours, passages, privacy, quality,
+                            ranked_search, secrets, url_rules, whitening)
 from sensorlens.session import scratch_path
 from sensorlens.sources.tables import read_table
 
@@ -66,3 +67,23 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
     """Token ids of every document and the text they decode to, as counts and digests."""
     ranks = byte_bpe.read_ranks(vocabulary or byte_bpe.default_vocabulary())
     return byte_bpe.token_digests(read_table(spark, data_dir, "documents"), ranks)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that rank best for the terms of each benchmark item."""
+    return ranked_search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first 16 whitened components, one row for each."""
+    rows = whitening.whiten(read_table(spark, data_dir, "embeddings"), components=16)
+    return rows.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.get("explained", "at").alias("explained"), "identity_error")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words or more that stand elsewhere too."""
+    left = passages.without_repeats(read_table(spark, data_dir, "documents"), width=35)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return left.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
