@@ -39,7 +39,7 @@ def test_equals_comparing_all_windows(spark, monkeypatch, width):
         parts.insert(1, rng.choice(shared))
         docs.append((n, rng.choice([" ", "\n", "\t "]).join(w for part in parts for w in part)))
     docs += [(200 + n, docs[3][1]) for n in range(20)]  # copies
-    docs += [(300, None), (301, ""), (302, " \n "), (303, "same " * 200), (304, "Same " * width), (305, "non breaking " * 3)]
+    docs += [(300, None), (301, ""), (302, " \n "), (303, "same " * 200), (304, "Same " * width), (305, "non\u00a0breaking " * 3)]
     assert found(spark.createDataFrame(docs, "doc_id long, text string"), width) == expected(docs, width)
 
 
