@@ -32,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters of chunks (and 32 for each chunk) that a worker remembers before it starts afresh; this
 #: bounds its memory only.
 REMEMBERED = 8_000_000
+#: Bytes of texts, or of ids, that a worker takes up at a time.
+PART_BYTES = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,7 +51,6 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         merges = {}  # every pair of tokens that together make a token: left << 32 | right
         for token, rank in ranks.items():
@@ -121,7 +122,7 @@ class MergeReplay:
 
 
 class TextCodec:
-    """Encodes and decodes texts, remembering the ids of chunks and pieces it has met.
+    """Encodes texts, remembering the ids of chunks and pieces it has met.
 
     A chunk is what stands between two single spaces, with the space before it. The split
     pattern always cuts before a space that a visible character follows, so chunks can be cut
@@ -171,54 +172,79 @@ class TextCodec:
         chunk_ids = self.chunks.__getitem__
         return [b"".join([*map(ids_of, start), *map(chunk_ids, chunks)]) for start, chunks in rows]
 
-    def decode(self, packed: Iterable[bytes | None]) -> list[bytes]:
-        token = self.replay.tokens.__getitem__
-        return [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in packed]
 
+def _decoder(ranks: dict[bytes, int]):
+    """A function from packed ids to the bytes they stand for."""
+    token = {rank: token for token, rank in ranks.items()}.__getitem__
+    return lambda packed: [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in packed]
 
-def _in_parts(batch: pa.RecordBatch, column: int, most_bytes: int = 16_000_000) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of at most about ``most_bytes`` (one row at least), to bound memory."""
+
+def _in_parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of at most about ``PART_BYTES`` (one row at least), to bound memory."""
     values = batch.column(column)
     sizes = np.cumsum(np.array([len(v.as_buffer()) if v.is_valid else 0 for v in values], dtype=np.int64))
     start = 0
     while start < batch.num_rows:
         floor = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, floor + most_bytes, side="right")))
+        stop = max(start + 1, int(np.searchsorted(sizes, floor + PART_BYTES, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
 
 
-def _with_binary(df: DataFrame, source: str, target: str, ranks, run) -> DataFrame:
-    """``df`` with binary column ``target``, which ``run(codec, values)`` makes from ``source``."""
+def _with_binary(df: DataFrame, source: str, targets: list[str], ranks, prepared) -> DataFrame:
+    """``df`` with the binary columns ``targets``, which the function ``prepared(ranks)`` makes from
+    the values of ``source``."""
     shared = df.sparkSession.sparkContext.broadcast(ranks)
-    kept = [c for c in df.columns if c != target]
+    kept = [c for c in df.columns if c not in targets]
     place = kept.index(source)
-    result = df.select(*[F.col(f"`{c}`") for c in kept], F.lit(None).cast("binary").alias(target))
+    result = df.select(*[F.col(f"`{c}`") for c in kept], *[F.lit(None).cast("binary").alias(c) for c in targets])
 
     def work(batches):
-        codec = TextCodec(shared.value)
+        run = prepared(shared.value)
         for batch in batches:
             for part in _in_parts(batch, place):
-                made = pa.array(run(codec, part.column(place).to_pylist()), pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], names=part.schema.names)
+                made = [pa.array(column, pa.binary()) for column in run(part.column(place).to_pylist())]
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], *made], names=part.schema.names)
 
     return result.mapInArrow(work, result.schema)
 
 
 def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the packed token ids of every whole text."""
-    return _with_binary(df, text, ids, ranks, TextCodec.encode)
+    def prepared(ranks):
+        codec = TextCodec(ranks)
+        return lambda texts: [codec.encode(texts)]
+
+    return _with_binary(df, text, [ids], ranks, prepared)
 
 
 def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that packed token ids stand for."""
-    return _with_binary(df, ids, decoded, ranks, TextCodec.decode)
+    def prepared(ranks):
+        decode = _decoder(ranks)
+        return lambda packed: [decode(packed)]
+
+    return _with_binary(df, ids, [decoded], ranks, prepared)
+
+
+def encode_and_decode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """Add the packed token ids of every whole text, and the bytes that these ids stand for."""
+    def prepared(ranks):
+        codec, decode = TextCodec(ranks), _decoder(ranks)
+
+        def run(texts):
+            packed = codec.encode(texts)
+            return [packed, decode(packed)]
+        return run
+
+    return _with_binary(df, text, [ids, decoded], ranks, prepared)
 
 
 def token_digests(df: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode every document, decode the ids again, and describe both by count and digest:
     doc_id, n_tokens, ids_sha256, decoded_sha256."""
-    coded = decode_ids(encode_texts(df.select("doc_id", "text"), ranks).drop("text"), ranks)
+    coded = encode_and_decode(df.select("doc_id", "text"), ranks)
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -32,7 +32,7 @@ def test_ids_equal_the_library(ranks, tokenizer):
     got = codec.encode(texts)
     for text, ids in zip(texts, got):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode_ordinary(text or "")
-    assert codec.decode(got) == [(t or "").encode() for t in texts]
+    assert byte_bpe._decoder(ranks)(got) == [(t or "").encode() for t in texts]
 
 
 def test_columns_rows_and_odd_values(spark, ranks):
@@ -41,6 +41,8 @@ def test_columns_rows_and_odd_values(spark, ranks):
     got = byte_bpe.encode_texts(df, ranks)
     assert got.columns == ["doc_id", "text", "token_ids"]
     assert {len(r.token_ids) for r in got.filter("doc_id = 1").collect()} == {8}
+    apart, at_once = byte_bpe.decode_ids(got, ranks), byte_bpe.encode_and_decode(df, ranks)
+    assert sorted(map(str, apart.collect())) == sorted(map(str, at_once.collect()))
     digests = byte_bpe.token_digests(df, ranks).collect()
     assert len(digests) == 5
     by_text = {r.decoded_sha256 for r in digests}
