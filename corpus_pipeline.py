@@ -38,7 +38,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Token ids of each document (packed, see ``byte_bpe``), their number, and whether they
     decode to the text."""
     ranks = byte_bpe.read_ranks(byte_bpe.default_vocabulary())
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs.select("doc_id", "text", "lang", "source"), ranks), ranks)
+    coded = byte_bpe.encode_and_decode(docs.select("doc_id", "text", "lang", "source"), ranks)
     same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return coded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         "token_ids", same.alias("decodes"))
