@@ -85,20 +85,26 @@ def _words(text: str) -> Column:
 
 
 def telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Terms that disclose an item of personal data (``term``), from rows with a ``row_key``."""
+    """Terms that disclose an item of personal data (``term``), from rows with a ``row_key``.
+
+    A term that stands in far more documents than an item can't disclose it. Such pairs are
+    left out before terms and items are brought together.
+    """
     items = found.select("row_key", "text_key", F.explode(F.array_distinct(F.col("findings.value"))).alias("value")) \
         .groupBy("text_key", F.xxhash64("value").alias("item")).agg(F.min("row_key").alias("row_key"), F.count("*").alias("copies"))
     items = written(items, "items")
-    holders = items.groupBy("item").agg(F.count("*").alias("texts"), F.sum("copies").alias("holding")).where(F.col("texts") >= LEAST_TEXTS)
-    shared = items.join(holders.select("item"), "item").groupBy("row_key").agg(F.collect_list(F.struct("item", "copies")).alias("items"))
-    holding = docs.join(shared, "row_key").dropDuplicates(["row_key"])
-    pairs = holding.select("items", _words("text")).select("term", F.explode("items").alias("i")).groupBy("i.item", "term") \
-        .agg(F.count("*").alias("texts"), F.sum("i.copies").alias("together")).where(F.col("texts") >= LEAST_TEXTS)
-    pairs = written(pairs, "term-pairs")
-    frequency = docs.select(_words("text")).join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("documents"))
-    rarity = F.log(F.lit(float(max(docs.count(), 2))) / F.col("holding"))
-    disclosed = 1 + F.log(F.least(F.col("together") / F.col("documents"), F.lit(1.0))) / F.greatest(rarity, F.lit(1e-9))
-    return pairs.join(frequency, "term").join(holders.select("item", "holding"), "item").where(disclosed >= DISCLOSES_FROM).select("term").distinct()
+    rarity = F.greatest(F.log(F.lit(float(max(docs.count(), 2))) / F.col("holding")), F.lit(1e-9))
+    holders = items.groupBy("item").agg(F.count("*").alias("texts"), F.sum("copies").alias("holding")).where(F.col("texts") >= LEAST_TEXTS) \
+        .select("item", "holding", rarity.alias("rarity"))
+    most = F.col("holding") * F.exp((1 - DISCLOSES_FROM) * F.col("rarity")) * (1 + 1e-9)
+    items = written(items.join(holders.withColumn("most", most), "item").select("row_key", "item", "copies", "most"), "shared-items")
+    frequency = docs.select(_words("text")).groupBy("term").agg(F.count("*").alias("documents"))
+    holding = docs.join(items.groupBy("row_key").agg(F.max("most").alias("row_most")), "row_key").dropDuplicates(["row_key"])
+    rare = holding.select("row_key", "row_most", _words("text")).join(frequency, "term").where(F.col("documents") <= F.col("row_most"))
+    pairs = rare.join(items, "row_key").where(F.col("documents") <= F.col("most")).groupBy("item", "term") \
+        .agg(F.count("*").alias("texts"), F.sum("copies").alias("together"), F.first("documents").alias("documents")).where(F.col("texts") >= LEAST_TEXTS)
+    disclosed = 1 + F.log(F.least(F.col("together") / F.col("documents"), F.lit(1.0))) / F.col("rarity")
+    return pairs.join(holders, "item").where(disclosed >= DISCLOSES_FROM).select("term").distinct()
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
