@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: bounds its memory only.
 REMEMBERED = 8_000_000
 #: Bytes of texts, or of ids, that a worker takes up at a time.
-PART_BYTES = 1_000_000
+PART_BYTES = 4_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
