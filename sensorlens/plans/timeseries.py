@@ -310,8 +310,7 @@ def period_over_period(spark: SparkSession, data_dir: str, since: str = "2026-08
 def forecast_series(spark: SparkSession, data_dir: str, cutoff: str = "2026-09-01 00:00:00",
                     horizon_days: int = 14) -> DataFrame:
     """Hourly mean PM2.5 per municipality fitted before ``cutoff`` and forecast hourly for
-    ``horizon_days`` days, with an 80% interval. Series with an hour of rows but no values
-    are skipped."""
+    ``horizon_days`` days, with an 80% interval. Hours without values are left out of the fit."""
     from sensorlens.operators.forecast import forecast_series as fit
     rows = common.metrics(spark, data_dir).filter(F.col("date").isNotNull())
     hourly = rows.groupBy("municipality", epoch_bucket(F.col("date"), 3600).alias("hour")).agg(

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sensorlens.operators import forecast
 from sensorlens.plans import common, dashboards, monitoring, pipelines, reports, timeseries
 
 
@@ -90,20 +91,41 @@ def test_funnel_counts_are_monotone(spark, small_dir):
     assert counts == sorted(counts, reverse=True) or counts[:3] == sorted(counts[:3], reverse=True)
 
 
-def test_forecast_beats_repeating_last_day():
-    from sensorlens.operators.forecast import fit_predict
+def test_forecast_is_better_than_the_last_day_and_its_interval_holds(spark):
     rng = np.random.default_rng(0)
-    hours = np.arange(0, 24 * 70)
-    t = hours * 3600.0 + 1.77e9
-    y = 10 + 4 * np.sin(2 * np.pi * hours / 24) + 1.5 * np.sin(2 * np.pi * hours / 168) + rng.normal(0, 1.5, len(hours))
-    train, test = hours < 24 * 56, hours >= 24 * 56
-    yhat, lo, hi = fit_predict(t[train], y[train], t[test])
-    fut = yhat[train.sum():]
-    naive = np.tile(y[train][-24:], int(test.sum() // 24))
-    assert np.mean(np.abs(fut - y[test])) <= np.mean(np.abs(naive - y[test]))
-    flo, fhi = lo[train.sum():], hi[train.sum():]
-    assert np.all(flo <= fut) and np.all(fut <= fhi)
-    assert np.mean((y[test] >= flo) & (y[test] <= fhi)) >= 0.6
+    hours = pd.date_range("2026-06-01", "2026-09-15", freq="h", inclusive="left")
+    n = np.arange(len(hours))
+    rows = []
+    for name, level in [("a", 5.0), ("b", 40.0), (None, 15.0)]:
+        values = level * np.exp(0.5 * np.sin(2 * np.pi * n / 24) + rng.normal(0, 0.4, len(n)))
+        values[rng.random(len(n)) < 0.2] = np.nan  # unobserved hours
+        rows += [(name, t, None if np.isnan(v) else float(v)) for t, v in zip(hours.to_pydatetime(), values)]
+    rows += [("short", dt.datetime(2026, 8, 31, 5), 7.0), ("later", dt.datetime(2026, 9, 2), 7.0), ("empty", dt.datetime(2026, 8, 1), None)]
+    points = spark.createDataFrame(rows, "place string, hour timestamp, v double")
+    got = forecast.forecast_series(points, "place", "hour", "v", "2026-09-01 00:00:00", 336, 3600).toPandas()
+    assert set(got["place"].fillna("-")) == {"a", "b", "-", "short"}
+    assert got.drop(columns=["place", "v"]).notna().all(axis=None)
+    assert ((got["v__yhat_lower"] <= got["v__yhat"]) & (got["v__yhat"] <= got["v__yhat_upper"])).all()
+    ahead = got[got["hour"] >= "2026-09-01"]
+    assert len(ahead) == 4 * 336 and ahead["v"].isna().all()
+    seen = pd.DataFrame(rows, columns=["place", "hour", "seen"]).dropna(subset=["seen"])
+    last = seen[seen["hour"].between("2026-08-31", "2026-08-31 23:00")].assign(at=lambda x: x["hour"].dt.hour)
+    both = ahead.merge(seen, on=["place", "hour"]).assign(at=lambda x: x["hour"].dt.hour) \
+        .merge(last[["place", "at", "seen"]], on=["place", "at"], suffixes=("", "_last"))
+    assert both["seen"].between(both["v__yhat_lower"], both["v__yhat_upper"]).mean() >= 0.7
+    assert (both["seen"] - both["v__yhat"]).abs().mean() <= (both["seen"] - both["seen_last"]).abs().mean()
+
+
+def test_values_after_the_cutoff_do_not_change_the_forecast(spark):
+    hours = pd.date_range("2026-08-01", "2026-09-03", freq="h").to_pydatetime()
+    points = spark.createDataFrame([("a", t, float(n % 24)) for n, t in enumerate(hours)], "place string, hour timestamp, v double")
+    run = lambda df: forecast.forecast_series(df, "place", "hour", "v", "2026-09-01 00:00:00", 48, 3600).orderBy("hour").collect()
+    assert run(points) == run(points.where("hour < '2026-09-01'"))
+
+
+def test_every_municipality_is_forecast(spark, small_dir):
+    known = common.metrics(spark, small_dir, until="2026-09-01").where("pm2_5 IS NOT NULL").select("municipality").distinct()
+    assert timeseries.forecast_series(spark, small_dir).select("municipality").distinct().count() == known.count()
 
 
 def test_forecast_query_shape(spark, small_dir):
