@@ -127,12 +127,6 @@ def latest_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
         "latitude", "longitude", "wifi", "status", "last_reading_time_diff")
 
 
-def live_air_quality(spark: SparkSession, data_dir: str, window: str = "1 hour") -> DataFrame:
-    """PM2.5 mean, minimum, maximum and count per municipality and epoch-aligned window."""
-    from sensorlens.operators.readings import windowed_pm25
-    return windowed_pm25(common.metrics(spark, data_dir), window)
-
-
 def air_quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PM2.5 per municipality from live and historical readings, tagged by origin."""
     live = common.metrics(spark, data_dir).select(F.lit("live").alias("origin"), "municipality", "pm2_5", "date")

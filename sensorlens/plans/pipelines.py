@@ -1,8 +1,7 @@
-"""Project-layer queries: the outputs of the ingestion and processing jobs, read as tables.
+"""Queries over the processed readings and the history, and the reference SQL of the ingestion
+and processing jobs, which ``sensorlens.plans.streams`` runs.
 
-Each function takes a session and a data folder and returns a lazy DataFrame. The
-streaming versions of the same jobs live in ``sensorlens.streaming.jobs`` and share every
-transform with these batch plans.
+Each function takes a session and a data folder and returns a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -12,8 +11,6 @@ from pyspark.sql import functions as F
 
 from sensorlens.operators.sensors import attach_region_code
 from sensorlens.plans import common
-from sensorlens.sources.polls import unpack_poll_responses as unpack
-from sensorlens.sources.tables import read_table
 
 
 # Reference SQL (DuckDB dialect, tables as views under their own names) for decoded readings:
@@ -96,36 +93,11 @@ SELECT * EXCLUDE (message_id) FROM ({STATUS_ROWS_SQL})
 """
 
 
-def parse_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw message that is a JSON object, as one typed reading row."""
-    return common.parsed(spark, data_dir).readings
-
-
-def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw messages that are not JSON objects, with their id and text."""
-    return common.parsed(spark, data_dir).quarantine
-
-
-def process_sensor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the metrics job: registered sensors, calibrated values, São Paulo time."""
-    return common.metrics(spark, data_dir)
-
-
-def process_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the status job: wifi strength, channel status label and reading age."""
-    return common.status(spark, data_dir)
-
-
 def load_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical CSV lines as typed history readings."""
     return common.history(spark, data_dir)
 
 
-def unpack_poll_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One raw reading per sensor row of every poll envelope."""
-    return unpack(read_table(spark, data_dir, "poll_responses"))
-
-
 def attach_region_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics rows with the region code of their municipality (exact name match)."""
     rows = common.metrics(spark, data_dir)

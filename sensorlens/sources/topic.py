@@ -106,32 +106,32 @@ def _decoded_date(v: Column) -> Column:
 def is_json_object(value: Column) -> Column:
     """Whether a body is exactly one JSON object.
 
-    The body is read as the only element of an array: text after the object, a second object or
-    single-quoted names, which a plain decode lets pass, break the array.
+    The body is read as the only element of an array: text after the object, a second object,
+    single-quoted names, or numbers such as NaN, which a plain decode lets pass, break the array.
     """
-    one = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    one = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>",
+                      {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return F.coalesce(F.regexp_like(value, F.lit(r"^\s*\{")) & (F.size(one) == 1) & F.get(one, F.lit(0)).isNotNull(), F.lit(False))
 
 
-def _decoded_id(v: Column) -> Column:
-    """An id given as text or as a number; other kinds give NULL."""
-    kind = F.schema_of_variant(v)
-    return F.when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "BOOLEAN")), F.try_variant_get(v, "$", "string"))
+def _decoded_id(value: Column, v: Column) -> Column:
+    """An id given as text, or as a number in the digits of the body; other kinds give NULL."""
+    kind, text = F.schema_of_variant(v), F.try_variant_get(v, "$", "string")
+    numbers = F.regexp_extract_all(value, F.lit(r'"id"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(numbers, lambda n: n.try_cast("double") == text.try_cast("double"))  # not those of nested objects
+    number = F.coalesce(F.try_element_at(same, F.lit(-1)), text)
+    return F.when(kind == "STRING", text).when(kind.isin(*_INTEGRAL_VARIANTS, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL"), number)
 
 
-def parse_messages(raw: DataFrame, keep: tuple[str, ...] = ("message_id",)) -> ParsedMessages:
-    """Decode message bodies into typed readings and a quarantine of undecodable ones.
-
-    ``keep`` lists columns of ``raw`` copied to both outputs (the message id by default).
-    Works on batch and streaming DataFrames.
-    """
+def decode_messages(raw: DataFrame, keep: tuple[str, ...] = ("message_id",)) -> DataFrame:
+    """Each message with ``keep``, its typed fields, and ``value``: the body if it can't be decoded,
+    else NULL. ``decoded`` tells the two apart."""
     wire = raw.select(*keep, "value", F.from_json(
         "value", MESSAGE_WIRE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
-    ).alias("m"))
-    flagged = wire.withColumn("_ok", is_json_object(F.col("value")))
-    readings = flagged.filter("_ok").select(
-        *keep,
-        _decoded_id(F.col("m.id")).alias("id"),
+    ).alias("m")).withColumn("decoded", is_json_object(F.col("value")))
+    return wire.select(
+        *keep, "decoded", F.when(~F.col("decoded"), F.col("value")).alias("value"),
+        _decoded_id(F.col("value"), F.col("m.id")).alias("id"),
         _finite(F.col("m.pm2_5")).alias("pm2_5"),
         F.col("m.humidity").alias("humidity"),
         _finite(F.col("m.temperature")).alias("temperature"),
@@ -142,8 +142,21 @@ def parse_messages(raw: DataFrame, keep: tuple[str, ...] = ("message_id",)) -> P
         F.col("m.confidence").alias("confidence"),
         _decoded_date(F.col("m.date")).alias("date"),
     )
-    quarantine = flagged.filter(~F.col("_ok")).select(*keep, "value")
-    return ParsedMessages(readings, quarantine)
+
+
+def split_decoded(messages: DataFrame, keep: tuple[str, ...] = ("message_id",)) -> ParsedMessages:
+    """The two outputs of decoded messages."""
+    return ParsedMessages(messages.filter("decoded").select(*keep, *READING_COLUMNS),
+                          messages.filter(~F.col("decoded")).select(*keep, "value"))
+
+
+def parse_messages(raw: DataFrame, keep: tuple[str, ...] = ("message_id",)) -> ParsedMessages:
+    """Decode message bodies into typed readings and a quarantine of undecodable ones.
+
+    ``keep`` lists columns of ``raw`` copied to both outputs (the message id by default).
+    Works on batch and streaming DataFrames.
+    """
+    return split_decoded(decode_messages(raw, keep), keep)
 
 
 # Timestamps in message bodies keep microseconds, so a decode of the body is exact.

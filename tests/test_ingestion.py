@@ -207,3 +207,13 @@ def test_extreme_readings_do_not_stop_a_job(spark):
     row = spark.createDataFrame([(1e25, 2147483600, " 1234567890123456789 ", "9" * 30)], "pm double, rssi int, id string, long_id string").select(
         readings.calibrate_pm25(F.col("pm")), readings.wifi_strength(F.col("rssi")), readings.integer_id(F.col("id")), readings.integer_id(F.col("long_id"))).first()
     assert tuple(row) == (5e24, 2147483647, 1234567890123456789, None)
+
+
+def test_only_strict_json_counts_and_ids_keep_their_digits(spark):
+    bodies = [('{"id": 6.50}', "6.50"), ('{"id": 1e5, "pm2_5": 2}', "1e5"), ('{"x": {"id": 7}, "id" : 8}', "8"), ('{"id": " 9 "}', " 9 "),
+              ('{"id": true}', None), ('{"id": [1]}', None), ('{"id": null}', None), ('{"pm2_5": NaN}', "bad"), ('{"pm2_5": -Infinity}', "bad"),
+              ('{"id": "NaN"}', "NaN"), ('{"id": 12345678901234567890123}', "12345678901234567890123")]
+    raw = spark.createDataFrame([(n, body) for n, (body, _) in enumerate(bodies)], "message_id long, value string")
+    parsed = parse_messages(raw)
+    assert {r.message_id: r.id for r in parsed.readings.collect()} == {n: want for n, (_, want) in enumerate(bodies) if want != "bad"}
+    assert sorted(r.message_id for r in parsed.quarantine.collect()) == [7, 8]

@@ -9,13 +9,17 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlens.operators.readings import latest_per_sensor, windowed_pm25
 from sensorlens.operators.sensors import metrics_pipeline, status_pipeline
 from sensorlens.plans.streams import METRICS_OUTPUT_SCHEMA
 from sensorlens.sources.topic import parse_messages
 from sensorlens.streaming import jobs
+from sensorlens.streaming import store as store_module
 
 
 def _split_topic(small_dir: str, parts: int) -> tuple[str, list[str]]:
@@ -66,8 +70,9 @@ def test_live_dashboard_partials_equal_batch(spark, small_dir):
     run = tempfile.mkdtemp(prefix="live-")
     registry = spark.read.parquet(os.path.join(small_dir, "sensor_registry.parquet"))
     rows = jobs.metrics_stream(jobs.read_topic_stream(spark, staging, max_files_per_trigger=1), registry)
-    jobs.run_live_air_quality(rows, f"{run}/partials", f"{run}/ckpt").awaitTermination()
-    live = jobs.read_live_air_quality(spark, f"{run}/partials")
+    store = jobs.live_store(spark, f"{run}/store")
+    jobs.run_live_air_quality(rows, store, f"{run}/ckpt").awaitTermination()
+    live = jobs.read_live_air_quality(store)
     raw = spark.read.parquet(os.path.join(small_dir, "sensor_messages.parquet"))
     batch = windowed_pm25(metrics_pipeline(parse_messages(raw.select("message_id", "value")).readings, registry))
     key = ["municipality", "window_start"]
@@ -87,8 +92,9 @@ def test_latest_status_stream_equals_batch(spark, small_dir):
     registry = spark.read.parquet(os.path.join(small_dir, "sensor_registry.parquet"))
     rows = jobs.status_stream(jobs.read_topic_stream(spark, staging, max_files_per_trigger=1), registry,
                               keep=("message_id",))
-    jobs.run_latest_status(rows, f"{run}/partials", f"{run}/ckpt").awaitTermination()
-    live = jobs.read_latest_status(spark, f"{run}/partials")
+    store = jobs.status_store(spark, f"{run}/store", rows.schema)
+    jobs.run_latest_status(rows, store, f"{run}/ckpt").awaitTermination()
+    live = store.read("newest")
     raw = spark.read.parquet(os.path.join(small_dir, "sensor_messages.parquet"))
     batch = latest_per_sensor(status_pipeline(parse_messages(raw.select("message_id", "value")).readings,
                                               registry, keep=("message_id",)))
@@ -141,8 +147,9 @@ def test_time_range_reads_only_matching_day_partitions(spark, small_dir):
     registry = spark.read.parquet(os.path.join(small_dir, "sensor_registry.parquet"))
     staging, _ = _split_topic(small_dir, 2)
     rows = jobs.metrics_stream(jobs.read_topic_stream(spark, staging), registry)
-    jobs.store_readings(rows, f"{run}/table", f"{run}/ckpt").awaitTermination()
-    table = spark.read.parquet(f"{run}/table")
+    store = jobs.day_store(spark, f"{run}/table", rows.schema)
+    jobs.store_readings(rows, store, f"{run}/ckpt").awaitTermination()
+    table = store.read("readings")
     since, until = "2026-07-01 00:00:00", "2026-07-15 12:00:00"
     picked = filter_time_range(table, "date", since, until, partition_col="day")
     buf = io.StringIO()
@@ -173,3 +180,65 @@ def test_streaming_repeat_removal_drops_resends(spark):
     q.awaitTermination()
     kept = sorted(r["message_id"] for r in spark.read.parquet(f"{run}/out").collect())
     assert kept == [1, 2, 3, 5]
+
+
+def test_decoding_splits_each_message_once_across_restarts(spark, small_dir):
+    _, files = _split_topic(small_dir, 3)
+    topic, run = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="decoding-")
+    store = jobs.decoded_store(spark, f"{run}/store")
+    for f in files:  # a stop and a restart after each file
+        os.link(f, os.path.join(topic, os.path.basename(f)))
+        jobs.run_decoding_job(jobs.read_topic_stream(spark, topic), store, f"{run}/ckpt").awaitTermination()
+    want = parse_messages(spark.read.parquet(os.path.join(small_dir, "sensor_messages.parquet")))
+    assert _rows(store.read("readings")) == _rows(want.readings)
+    assert _rows(store.read("quarantine")) == _rows(want.quarantine)
+
+
+def test_store_takes_each_batch_once_and_stays_small(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "FAN", 3)
+    total = store_module.Table(T.StructType.fromDDL("k long, n long"), merge=lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    kept = store_module.Table(T.StructType.fromDDL("k long, day date"), ("day",))
+    store = store_module.BatchStore(spark, tempfile.mkdtemp(prefix="store-") + "/s", {"total": total, "kept": kept})
+    assert store.read("total").count() == 0
+    rows = spark.range(4).select((F.col("id") % 2).alias("k"), F.lit(1).cast("long").alias("n"), F.lit("2026-03-01").cast("date").alias("day"))
+    for batch in range(10):
+        for _ in range(2):  # a batch that runs again adds nothing
+            store.add(batch, {"total": rows, "kept": rows})
+    assert _rows(store.read("total")) == [(0, 20), (1, 20)]
+    assert store.read("kept").count() == 40
+    files = store.read("kept").select(F.input_file_name()).distinct().count()
+    assert files <= 4  # 10 batches: 9 in one part, and the last
+    assert len(store.merged_parts()) == 2 * (9 + 3)
+
+
+def test_batch_that_failed_before_its_entry_is_not_read(spark):
+    table = store_module.Table(T.StructType.fromDDL("k long"))
+    store = store_module.BatchStore(spark, tempfile.mkdtemp(prefix="store-") + "/s", {"a": table, "b": table})
+    rows = spark.range(3).select(F.col("id").alias("k"))
+    with pytest.raises(Exception):
+        store.add(0, {"a": rows, "b": rows.select(F.raise_error(F.lit("lost")).cast("long").alias("k"))})
+    assert store.read("a").count() == store.read("b").count() == 0
+    store.add(0, {"a": rows, "b": rows})
+    assert store.read("a").count() == store.read("b").count() == 3
+
+
+def test_poll_readings_reach_the_topic_once(spark, small_dir):
+    run = tempfile.mkdtemp(prefix="polls-")
+    polls = spark.read.parquet(os.path.join(small_dir, "poll_responses.parquet"))
+    stream = spark.readStream.schema(polls.schema).option("pathGlobFilter", "poll_responses.parquet").parquet(small_dir)
+    topic = jobs.topic_store(spark, f"{run}/topic")
+    for checkpoint in ("a", "a", "b"):  # restarted, then run anew over the same polls
+        jobs.run_poll_job(stream, topic, f"{run}/{checkpoint}").awaitTermination()
+    messages = topic.read("messages")
+    assert messages.count() == messages.select("message_id").distinct().count() == polls.select(F.sum(F.size("data"))).first()[0]
+
+
+def test_kafka_output_is_json_for_the_named_topic(spark, monkeypatch):
+    chosen = {}
+    monkeypatch.setattr(DataStreamWriter, "option", lambda writer, key, value: chosen.update({key: value}) or writer)
+    monkeypatch.setattr(DataStreamWriter, "format", lambda writer, name: chosen.update(format=name) or writer)
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer, path=None: chosen.update(path=path))
+    rows = spark.readStream.format("rate").load()
+    jobs.publish(rows, "processed", "/checkpoint", kafka_servers="broker:9092")
+    assert chosen == {"format": "kafka", "topic": "processed", "kafka.bootstrap.servers": "broker:9092",
+                      "checkpointLocation": "/checkpoint", "path": None}
