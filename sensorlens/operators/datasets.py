@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 _WRITE_WORDS = re.compile(
     r"\b(insert|update|delete|merge|drop|create|alter|truncate|replace|grant|revoke|refresh|"
-    r"cache|uncache|set|reset|add|load|msck|use|call)\b", re.IGNORECASE)
+    r"cache|uncache|set|reset|add|load|msck|use|call)\b(?!\s*\()", re.IGNORECASE)  # replace(...) is a function
 
 
 def _without_literals(sql: str) -> str:

@@ -98,23 +98,33 @@ def time_range(col: str, since: str | dt.datetime | None = None, until: str | dt
     return cond
 
 
+#: Days that a time bucket spans at most, by the start of its grain; shorter ones span one.
+GRAIN_DAYS = {"P1W": 7, "P1M": 31, "P3M": 92, "P1Y": 366}
+
+
+def days_within(day: str, *ranges: tuple, grain: str | None = None) -> Column:
+    """Whether rows of a calendar ``day`` can lie in one of the ranges [since, until), with None
+    for an open end. On a table partitioned by day this decides which partitions are read."""
+    span = GRAIN_DAYS.get(grain[:3], 1) if grain else 0
+    before = span if "ENDING" in (grain or "") else 0  # such buckets bear the name of their last day
+
+    def within(since, until) -> Column:
+        cond = F.col(day).isNotNull()
+        if since is not None:
+            cond = cond & (F.col(day) >= F.date_sub(F.lit(since).cast("timestamp").cast("date"), before))
+        if until is not None:
+            cond = cond & (F.col(day) <= F.date_add(F.lit(until).cast("timestamp").cast("date"), span))
+        return cond
+
+    return reduce(Column.__or__, (within(since, until) for since, until in ranges))
+
+
 def filter_time_range(df: DataFrame, col: str, since=None, until=None, grain: str | None = None,
                       partition_col: str | None = None) -> DataFrame:
     """Keep rows in [since, until). With ``partition_col`` (a date column the table is
-    partitioned by), the same bounds are repeated on it so only matching partitions are read."""
+    partitioned by), only matching partitions are read."""
     out = df.filter(time_range(col, since, until, grain))
-    if partition_col:
-        if since is not None:
-            lo = F.to_date(F.lit(since).cast("timestamp"))
-            if grain:
-                lo = F.date_sub(lo, 366)
-            out = out.filter(F.col(partition_col) >= lo)
-        if until is not None:
-            hi = F.to_date(F.lit(until).cast("timestamp"))
-            if grain:
-                hi = F.date_add(hi, 366)
-            out = out.filter(F.col(partition_col) <= hi)
-    return out
+    return out.filter(days_within(partition_col, (since, until), grain=grain)) if partition_col else out
 
 
 def relative_range(name: str, anchor: dt.datetime) -> tuple[dt.datetime, dt.datetime]:

@@ -80,16 +80,13 @@ def filter_holiday_window(spark: SparkSession, data_dir: str, name_prefix: str =
     hol = read_table(spark, data_dir, "holidays")
     matches = sorted({r["holiday_date"] for r in hol.filter(
         F.lower("name").startswith(name_prefix.lower())).select("holiday_date").collect()})
-    rows = common.metrics(spark, data_dir).select("id", "municipality", "pm2_5", "date")
-    if not matches:
-        return rows.limit(0).withColumn("holiday_date", F.lit(None).cast("date"))
-    tag = None
-    for h in matches:
-        lo = dt.datetime.combine(h - dt.timedelta(days=before_days), dt.time())
-        hi = dt.datetime.combine(h + dt.timedelta(days=after_days), dt.time())
-        cond = (F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi))
-        tag = F.when(cond, F.lit(h)) if tag is None else tag.when(cond, F.lit(h))
-    return rows.withColumn("holiday_date", tag).filter(F.col("holiday_date").isNotNull())
+    windows = [(dt.datetime.combine(h - dt.timedelta(days=before_days), dt.time()),
+                dt.datetime.combine(h + dt.timedelta(days=after_days), dt.time()), h) for h in matches]
+    if not windows:
+        return common.metrics(spark, data_dir).select("id", "municipality", "pm2_5", "date", F.lit(None).cast("date").alias("holiday_date")).limit(0)
+    rows = common.metrics_within(spark, data_dir, *[(lo, hi) for lo, hi, _ in windows]).select("id", "municipality", "pm2_5", "date")
+    tags = [F.when((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi)), F.lit(h)) for lo, hi, h in windows]
+    return rows.withColumn("holiday_date", F.coalesce(*tags)).filter(F.col("holiday_date").isNotNull())
 
 
 def expand_nested(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlens.operators.filters import days_within
 from sensorlens.operators.sensors import enrich_readings, metrics_columns, status_columns
 from sensorlens.session import scratch_path
 from sensorlens.sources.history import load_history_csv
@@ -64,14 +65,14 @@ def _fingerprint(data_dir: str, names: tuple[str, ...]) -> tuple:
 
 
 def stored(spark: SparkSession, data_dir: str, name: str, inputs: tuple[str, ...],
-           build: Callable[[], DataFrame]) -> DataFrame:
+           build: Callable[[], DataFrame], partition_by: tuple[str, ...] = ()) -> DataFrame:
     """``build()`` written once per session, data folder and input version, then read back."""
     folder = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     key = (spark.sparkContext.applicationId, folder, name, _fingerprint(data_dir, inputs))
     path = _STORED.get(key)
     if path is None:
         path = scratch_path(spark, name)
-        build().write.mode("errorifexists").parquet(path)
+        build().write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         _STORED[key] = path
     return spark.read.parquet(path)
 
@@ -129,9 +130,20 @@ def metrics(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), sinc
     return rows
 
 
-def status(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows of the status job (wifi, channel label, reading age, wall time)."""
-    return status_columns(enriched(spark, data_dir), keep=keep)
+def metrics_within(spark: SparkSession, data_dir: str, *ranges: tuple) -> DataFrame:
+    """Rows of the metrics job with their ``day``, from a table partitioned by it. Only the days
+    that touch one of the ranges (since, until) are read, None being an open end; rows outside the
+    ranges may be among them."""
+    rows = stored(spark, data_dir, "metrics-by-day", ("sensor_messages", "sensor_registry"),
+                  lambda: metrics(spark, data_dir).withColumn("day", day_of()).hint("rebalance", "day"), ("day",))
+    return rows.filter(days_within("day", *ranges))
+
+
+def status(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), since: str | None = None,
+           until: str | None = None) -> DataFrame:
+    """Rows of the status job (wifi, channel label, reading age, wall time). ``since`` and ``until``
+    leave out what lies more than a day outside them."""
+    return status_columns(utc_prefilter(enriched(spark, data_dir), since, until), keep=keep)
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ CAPITAL = "Vila Açaí"
 def filter_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """High PM2.5 readings after 1 August 2026 (a number on a time column is epoch ms),
     excluding saturated humidity; flags rows a municipality == NULL filter would keep."""
-    rows = common.metrics(spark, data_dir)
-    kept = Fl.filter_compare(rows, [("pm2_5", ">=", 35), ("date", ">", 1785542400000),
+    after = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
+    rows = common.metrics_within(spark, data_dir, (after.strftime("%Y-%m-%d"), None))
+    kept = Fl.filter_compare(rows, [("pm2_5", ">=", 35), ("date", ">", int(after.timestamp() * 1000)),
                                     ("humidity", "!=", 100)])
     return kept.select("id", "pm2_5", "humidity", "date", "municipality",
                        Fl.compare(rows, "municipality", "==", None).alias("null_town"))
@@ -73,13 +74,13 @@ def filter_like(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw half-open range, the same range on ISO-week buckets, and an open-start range."""
-    rows = common.metrics(spark, data_dir).select("id", "municipality", "pm2_5", "date")
     since, until = "2026-07-01 00:00:00", "2026-07-15 12:00:00"
-    parts = [("raw", Fl.time_range("date", since, until)),
-             ("week", Fl.time_range("date", since, until, grain="P1W")),
-             ("open", Fl.time_range("date", None, "2026-03-02 00:00:00"))]
-    return reduce(DataFrame.unionByName, [rows.filter(c).select(F.lit(n).alias("branch"), *rows.columns)
-                                          for n, c in parts])
+    columns = ["id", "municipality", "pm2_5", "date"]
+    parts = [("raw", since, until, None), ("week", since, until, "P1W"), ("open", None, "2026-03-02 00:00:00", None)]
+    rows = common.metrics_within(spark, data_dir, (None, None))
+    return reduce(DataFrame.unionByName, [
+        Fl.filter_time_range(rows, "date", lo, hi, grain, "day").select(F.lit(name).alias("branch"), *columns)
+        for name, lo, hi, grain in parts])
 
 
 RELATIVE_RANGES = ("last day", "last week", "last month", "last quarter", "previous calendar week",
@@ -93,7 +94,7 @@ def filter_relative_range(spark: SparkSession, data_dir: str,
     All ranges are counted in one scan with conditional counts.
     """
     bounds = {n: Fl.relative_range(n, anchor) for n in RELATIVE_RANGES}
-    rows = common.metrics(spark, data_dir).select("date")
+    rows = common.metrics_within(spark, data_dir, *bounds.values()).select("date")
     counts = rows.agg(*[F.count_if((F.col("date") >= F.lit(a)) & (F.col("date") < F.lit(b))).alias(f"c{i}")
                         for i, (a, b) in enumerate(bounds.values())])
     stack = ", ".join(f"'{n}', timestamp'{a:%Y-%m-%d %H:%M:%S}', timestamp'{b:%Y-%m-%d %H:%M:%S}', c{i}"
@@ -103,9 +104,9 @@ def filter_relative_range(spark: SparkSession, data_dir: str,
 
 def filter_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """A free-form predicate ANDed with a time filter."""
-    rows = common.metrics(spark, data_dir).select("id", "municipality", "pm2_5", "humidity", "date")
-    return Fl.filter_expression(rows, "pm2_5 > humidity / 4 OR municipality IS NULL",
-                                F.col("date") >= F.lit("2026-06-01 00:00:00").cast("timestamp"))
+    since = "2026-06-01 00:00:00"
+    rows = common.metrics_within(spark, data_dir, (since, None)).select("id", "municipality", "pm2_5", "humidity", "date")
+    return Fl.filter_expression(rows, "pm2_5 > humidity / 4 OR municipality IS NULL", F.col("date") >= F.lit(since).cast("timestamp"))
 
 
 def apply_row_policies(spark: SparkSession, data_dir: str,
@@ -118,11 +119,12 @@ def apply_row_policies(spark: SparkSession, data_dir: str,
 
 def cross_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dashboard selection applied to the metrics, status and history datasets."""
-    datasets = {"metrics": common.metrics(spark, data_dir), "status": common.status(spark, data_dir),
+    since, until = "2026-07-01", "2026-08-01"
+    datasets = {"metrics": common.metrics_within(spark, data_dir, (since, until)), "status": common.status(spark, data_dir, since=since, until=until),
                 "history": common.history(spark, data_dir)}
     selection = {"municipality": F.col("municipality").isin(CAPITAL),
                  "status": F.col("status") == "Normal"}
-    applied = Fl.cross_filter(datasets, selection, "date", "2026-07-01", "2026-08-01")
+    applied = Fl.cross_filter(datasets, selection, "date", since, until)
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("dataset"), "rows", F.lit(",".join(skipped)).alias("skipped"))
         for name, (df, skipped) in applied.items()]
@@ -156,7 +158,7 @@ def virtual_dataset(spark: SparkSession, data_dir: str, place: str = CAPITAL,
     from sensorlens.operators.datasets import virtual_dataset as vd
     sql = ("SELECT id, municipality, pm2_5, date FROM metrics "
            "WHERE municipality = :place AND date >= :since")
-    ds = vd(spark, sql, {"metrics": common.metrics(spark, data_dir)},
+    ds = vd(spark, sql, {"metrics": common.metrics_within(spark, data_dir, (since, None))},
             {"place": place, "since": dt.datetime.fromisoformat(since)})
     return ds.groupBy("id").agg(F.count(F.lit(1)).alias("readings"), F.max("pm2_5").alias("max_pm2_5"))
 

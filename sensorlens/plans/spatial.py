@@ -120,16 +120,26 @@ def hex_bins(spark: SparkSession, data_dir: str, size: float = 0.1) -> DataFrame
 
 def cluster_points(spark: SparkSession, data_dir: str, zooms: tuple[int, ...] = (4, 6, 8),
                    radius: int = 60) -> DataFrame:
-    """Wifi statistics per zoom level and clustering cell of ``radius`` Web Mercator pixels."""
+    """Wifi statistics per zoom level and clustering cell of ``radius`` Web Mercator pixels.
+
+    Readings are aggregated once, into the cells of the deepest zoom level. Each level up halves the
+    pixels of a map, so every coarser cell is made of whole finer ones, whose sums are added.
+    """
     rows = common.status(spark, data_dir).filter(
         F.col("latitude").between(-85.05, 85.05) & F.col("longitude").isNotNull())
-    z = rows.withColumn("zoom", F.explode(F.array(*[F.lit(v) for v in zooms])))
-    px, py = mercator_pixel(F.col("longitude"), F.col("latitude"), F.col("zoom"))
-    w = F.col("wifi")
-    return z.groupBy(F.col("zoom").cast("int").alias("zoom"), F.floor(px / radius).cast("bigint").alias("cx"),
-                     F.floor(py / radius).cast("bigint").alias("cy")).agg(
-        F.count(F.lit(1)).alias("count"), F.sum(w).cast("bigint").alias("sum_wifi"),
-        F.avg(w).alias("mean_wifi"), F.var_pop(w).alias("var_wifi"), F.stddev_pop(w).alias("std_wifi"))
+    deepest = max(zooms)
+    px, py = mercator_pixel(F.col("longitude"), F.col("latitude"), F.lit(deepest))
+    w = F.col("wifi").cast("bigint")
+    finest = rows.groupBy(F.floor(px / radius).alias("x"), F.floor(py / radius).alias("y")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(w).alias("total"), F.sum((w * w).cast("decimal(20,0)")).alias("squares"))
+    levels = finest.select("*", F.explode(F.array(*map(F.lit, zooms))).alias("zoom"))
+    up = F.pow(F.lit(2.0), F.lit(deepest) - F.col("zoom"))
+    cells = levels.groupBy(F.col("zoom").cast("int").alias("zoom"), F.floor(F.col("x") / up).alias("cx"), F.floor(F.col("y") / up).alias("cy")) \
+        .agg(F.sum("n").alias("count"), F.sum("total").alias("sum_wifi"), F.sum("squares").alias("squares"))
+    mean = F.col("sum_wifi") / F.col("count")
+    spread = (F.col("count") * F.col("squares") - F.col("sum_wifi").cast("decimal(20,0)") * F.col("sum_wifi")).cast("double")  # exact until here
+    variance = spread / F.col("count") / F.col("count")
+    return cells.select("zoom", "cx", "cy", "count", "sum_wifi", mean.alias("mean_wifi"), variance.alias("var_wifi"), F.sqrt(variance).alias("std_wifi"))
 
 
 def density_surface(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -202,7 +202,7 @@ def join_time_offsets(spark: SparkSession, data_dir: str, since: str = "2026-08-
     Each baseline is aggregated over its own shifted range and joined on the single baseline
     day of each current day, so clamped month ends never duplicate rows.
     """
-    rows = common.metrics(spark, data_dir).withColumn("day", common.day_of())
+    rows = common.metrics_within(spark, data_dir, (None, None))
 
     def daily(lo, hi):
         return rows.filter((F.col("day") >= lo) & (F.col("day") < hi)).groupBy("municipality", "day") \
@@ -296,7 +296,7 @@ def period_over_period(spark: SparkSession, data_dir: str, since: str = "2026-08
         "year earlier": (F.add_months(lo, -12).cast("timestamp"), F.add_months(hi, -12).cast("timestamp")),
     }
     d = F.col("date")
-    rows = common.metrics(spark, data_dir).select("date")
+    rows = common.metrics_within(spark, data_dir, (lo, hi), *ranges.values()).select("date")
     counts = rows.agg(F.count_if((d >= lo) & (d < hi)).alias("current"),
                       *[F.count_if((d >= a) & (d < b)).alias(f"p{i}") for i, (a, b) in enumerate(ranges.values())])
     stack = ", ".join(f"'{name}', p{i}" for i, name in enumerate(ranges))
