@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -157,3 +158,35 @@ def decode_polyline(encoded: Column) -> Column:
     """Encoded polyline text (precision 5) to an array of [lon, lat] positions; malformed
     text gives NULL. Runs as an Arrow-batched pandas UDF (a small per-row helper)."""
     return _polyline_udf(encoded)
+
+
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())])))
+def polyline_points(lines: pd.Series) -> pd.Series:
+    """Vertices of encoded polylines with 5 decimal places. NULL stays NULL, and text that is cut
+    off or no polyline gives NULL as well.
+
+    Every character holds five bits of a number, lowest first, and a sixth that tells whether more
+    follow. Numbers are differences from the vertex before, with the sign in the lowest bit.
+    """
+    def points(line: str | None) -> list[dict] | None:
+        if line is None:
+            return None
+        codes = np.array([ord(c) - 63 for c in line], dtype=np.int64)
+        ends = np.flatnonzero(codes < 32)
+        if len(codes) and (codes.min() < 0 or codes.max() > 63 or codes[-1] >= 32) or len(ends) % 2:
+            return None
+        starts = np.concatenate([[0], ends[:-1] + 1])[:len(ends)]
+        place = np.arange(len(codes)) - np.repeat(starts, ends - starts + 1)
+        numbers = np.add.reduceat((codes & 31) << np.minimum(5 * place, 58), starts) if len(ends) else codes
+        steps = np.where(numbers & 1, ~(numbers >> 1), numbers >> 1).reshape(-1, 2)
+        return [{"lat": lat / 1e5, "lon": lon / 1e5} for lat, lon in np.cumsum(steps, axis=0).tolist()]
+
+    return lines.map(points, na_action=None)
+
+
+def path_points(path: Column, encoding: Column) -> Column:
+    """Vertices (lat, lon) of a path stored as ``polyline`` or as ``json``, an array of [lon, lat]
+    pairs. Other encodings give NULL."""
+    pairs = F.from_json(F.when(encoding == "json", path), "array<array<double>>")
+    return F.when(encoding == "json", F.transform(pairs, lambda p: F.struct(F.get(p, F.lit(1)).alias("lat"), F.get(p, F.lit(0)).alias("lon")))) \
+        .when(encoding == "polyline", polyline_points(F.when(encoding == "polyline", path)))

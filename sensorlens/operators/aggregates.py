@@ -106,6 +106,33 @@ def box_statistics(df: DataFrame, dims: list[str], value: str, whisker: float =
                       F.coalesce("outliers", F.array().cast("array<double>")).alias("outliers"))
 
 
+def percentile_whiskers(df: DataFrame, dims: list[str], value: str, whiskers: dict[str, tuple[int, int]],
+                        decimals: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Whiskers of a box plot at given pairs of percentiles (0 and 100: minimum and maximum), and the
+    values beyond them.
+
+    Values have ``decimals`` decimal places. Positions and whiskers are counted in whole numbers, so a
+    value that equals a whisker is never beyond it. Returns ``dims``, whisker, whisker_low and
+    whisker_high; and ``dims``, whisker, value and readings for each different value beyond.
+    """
+    unit = 10**decimals
+    counts = value_counts(df.select(*dims, F.round(F.col(value) * unit).cast("bigint").alias("_v")), dims, "_v")
+    kinds = F.explode(F.array(*[F.struct(F.lit(name).alias("whisker"), F.lit(low).alias("low"), F.lit(high).alias("high"))
+                                for name, (low, high) in whiskers.items()])).alias("k")
+
+    def at(percent: str, up: int) -> Column:
+        position = F.floor(((F.col("n") - 1) * F.col(f"k.{percent}") + up) / 100)
+        return F.max(F.when((F.col("start") <= position) & (position < F.col("stop")), F.col("_v")))
+
+    def hundredfold(percent: str) -> Column:
+        return at(percent, 0) * 100 + (at(percent, 99) - at(percent, 0)) * F.max((F.col("n") - 1) * F.col(f"k.{percent}") % 100)
+
+    bounds = counts.select("*", kinds).groupBy(*dims, "k.whisker").agg(hundredfold("low").alias("_low"), hundredfold("high").alias("_high"))
+    beyond = join_on_keys(counts.select(*dims, "_v", "cnt"), bounds, dims).where("_v * 100 < _low OR _v * 100 > _high")
+    return (bounds.select(*dims, "whisker", (F.col("_low") / (100 * unit)).alias("whisker_low"), (F.col("_high") / (100 * unit)).alias("whisker_high")),
+            beyond.select(*dims, "whisker", (F.col("_v") / unit).alias(value), F.col("cnt").alias("readings")))
+
+
 def histogram(df: DataFrame, dims: list[str], value: str, bins: int = 20) -> DataFrame:
     """Equal-width bins over the global [min, max] of ``value``; every bin for every group.
 

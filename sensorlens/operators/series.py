@@ -150,6 +150,22 @@ def day_grid(df: DataFrame, keys: list[str], day: str, step_days: int = 1) -> Da
     return df.select(*keys).distinct().crossJoin(F.broadcast(days))
 
 
+def resample(df: DataFrame, keys: list[str], time: str, value: str, period: str) -> DataFrame:
+    """Mean of ``value`` per series on a regular grid of ``period`` (minute, hour, day, week, month,
+    quarter or year), with gaps filled from the value before and after.
+
+    The grid runs from the first to the last period of the whole table, for every series. Rows without a
+    time are left out. Returns ``keys``, period_start, value, value_ffill and value_bfill.
+    """
+    dated = df.where(F.col(time).isNotNull()).select(*keys, F.date_trunc(period, time).alias("period_start"), F.col(value).alias("value"))
+    means = dated.groupBy(*keys, "period_start").agg(F.avg(F.col("value").cast("decimal(38,10)")).cast("double").alias("value"))
+    step = "INTERVAL 3 MONTHS" if period == "quarter" else f"INTERVAL 1 {period.upper()}"
+    bounds = means.agg(F.min("period_start").alias("_a"), F.max("period_start").alias("_b"))  # one row
+    grid = means.select(*keys).distinct().crossJoin(F.broadcast(bounds)).select(*keys, F.explode(F.sequence("_a", "_b", F.expr(step))).alias("period_start"))
+    full = join_on_keys(grid, means, [*keys, "period_start"], "left")
+    return fill_backward(fill_forward(full, keys, "period_start", "value", "value_ffill"), keys, "period_start", "value", "value_bfill")
+
+
 def fill_forward(df: DataFrame, keys: list[str], order: str, column: str, name: str) -> DataFrame:
     """The latest non-null value at or before each row."""
     return df.withColumn(name, F.last(column, ignorenulls=True).over(_running(keys, order)))

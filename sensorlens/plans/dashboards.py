@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from sensorlens.functions.readings import pm25_band
 from sensorlens.operators import aggregates as A
+from sensorlens.operators.aggregates import join_on_keys
 from sensorlens.operators.sensors import attach_region_code
 from sensorlens.plans import common
 from sensorlens.plans.pipelines import METRICS_SQL, STATUS_SQL
-
+from sensorlens.session import scratch_path
 
 
 def aggregate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,6 +187,20 @@ def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.box_statistics(common.metrics(spark, data_dir), ["municipality"], "pm2_5")
 
 
+WHISKERS = {"min/max": (0, 100), "2/98 percentiles": (2, 98), "9/91 percentiles": (9, 91)}
+
+
+def box_whiskers(spark: SparkSession, data_dir: str, outliers_path: str | None = None) -> DataFrame:
+    """Whiskers of PM2.5 per municipality by minimum and maximum and by percentiles, with the number of
+    readings beyond them. The values beyond are written to ``outliers_path`` (by default a scratch table)."""
+    whiskers, beyond = A.percentile_whiskers(common.metrics(spark, data_dir), ["municipality"], "pm2_5", WHISKERS)
+    path = outliers_path or scratch_path(spark, "outliers")
+    beyond.write.parquet(path)
+    keys = ["municipality", "whisker"]
+    counted = spark.read.schema(beyond.schema).parquet(path).groupBy(*keys).agg(F.sum("readings").alias("outliers"))
+    return join_on_keys(whiskers, counted, keys, "left").select(*keys, "whisker_low", "whisker_high", F.coalesce("outliers", F.lit(0)).alias("outliers"))
+
+
 def histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Equal-width PM2.5 histogram per municipality over the global value range."""
     return A.histogram(common.metrics(spark, data_dir), ["municipality"], "pm2_5", bins)
@@ -490,3 +505,18 @@ SELECT municipality, month, {", ".join(f"nullif({c}, 0) AS {c}" if c.startswith(
 FROM (SELECT municipality, CAST(date_trunc('month', date) AS DATE) AS month, {", ".join(_STATUS_COLUMNS_SQL)}
       FROM ({STATUS_SQL}) WHERE date IS NOT NULL GROUP BY ALL)
 """
+
+BOX_WHISKERS_SQL = f"""
+WITH o AS (
+  SELECT municipality, list_sort(list(CAST(round(pm2_5 * 100) AS BIGINT))) AS l, count(*) - 1 AS last
+  FROM ({METRICS_SQL}) WHERE pm2_5 IS NOT NULL GROUP BY municipality),
+k(whisker, a, b) AS (VALUES ('min/max', 0, 100), ('2/98 percentiles', 2, 98), ('9/91 percentiles', 9, 91)),
+w AS (
+  SELECT municipality, whisker, l,
+         l[last * a // 100 + 1] * (100 - last * a % 100) + l[(last * a + 99) // 100 + 1] * (last * a % 100) AS low,
+         l[last * b // 100 + 1] * (100 - last * b % 100) + l[(last * b + 99) // 100 + 1] * (last * b % 100) AS high
+  FROM o, k)
+SELECT municipality, whisker, low / 10000 AS whisker_low, high / 10000 AS whisker_high,
+       len(list_filter(l, lambda v: v * 100 < low OR v * 100 > high)) AS outliers
+FROM w
+"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.functions.geo import geohash_bounds, geohash_encode, hex_cell, mercator_pixel
+from sensorlens.functions.geo import geohash_bounds, geohash_encode, hex_cell, mercator_pixel, path_points
 from sensorlens.operators.quantiles import quantiles
 from sensorlens.operators.aggregates import join_on_keys
 from sensorlens.operators.sensors import calibrate_metrics
@@ -77,6 +77,12 @@ def path_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.element_at("p", 2).alias("lat"))
 
 
+def decode_paths(paths: DataFrame, keys: tuple[str, ...] = ("iso_code",)) -> DataFrame:
+    """One row per vertex of stored paths (``keys``, encoding, path): encoding, keys, vertex_no, lon, lat."""
+    vertices = paths.select("encoding", *keys, F.posexplode(path_points(F.col("path"), F.col("encoding"))).alias("vertex_no", "p"))
+    return vertices.select("encoding", *keys, F.col("vertex_no").cast("int").alias("vertex_no"), "p.lon", "p.lat")
+
+
 def point_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One GeoJSON point feature per sensor position with readings and mean wifi."""
     rows = common.status(spark, data_dir).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())

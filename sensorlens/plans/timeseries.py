@@ -102,6 +102,15 @@ def resample_fill(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce("avg_pm2_5", F.lit(0.0)).alias("value_zero"))
 
 
+def resample_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PM2.5 per municipality on regular grids, gaps filled from either side: live readings by hour,
+    historical ones by month and year."""
+    live, past = common.metrics(spark, data_dir), common.history(spark, data_dir)
+    grids = [S.resample(rows, M, "date", "pm2_5", grid).select(F.lit(grid).alias("grid"), "municipality", "period_start", "value", "value_ffill", "value_bfill")
+             for grid, rows in (("hour", live), ("month", past), ("year", past))]
+    return grids[0].unionByName(grids[1]).unionByName(grids[2])
+
+
 def resample_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily grid with linear interpolation between known daily means."""
     d = daily_means(spark, data_dir)
@@ -578,3 +587,20 @@ r AS (SELECT *, min(CASE WHEN shifted_value IS NOT NULL THEN ts END) OVER (PARTI
              max(CASE WHEN shifted_value IS NOT NULL THEN ts END) OVER (PARTITION BY municipality) AS hi FROM v)
 SELECT municipality, ts, value, shifted_value, value - shifted_value AS diff FROM r WHERE ts >= lo AND ts <= hi
 """
+
+
+def _grid_sql(grid: str, rows: str) -> str:
+    return f"""
+SELECT '{grid}' AS grid, g.municipality, g.period_start, v.value,
+       last_value(v.value IGNORE NULLS) OVER (PARTITION BY g.municipality ORDER BY g.period_start) AS value_ffill,
+       first_value(v.value IGNORE NULLS) OVER (PARTITION BY g.municipality ORDER BY g.period_start
+                                               ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS value_bfill
+FROM (SELECT municipality, unnest(generate_series(a, b, INTERVAL 1 {grid})) AS period_start
+      FROM (SELECT DISTINCT municipality FROM ({rows}) WHERE date IS NOT NULL),
+           (SELECT date_trunc('{grid}', min(date)) AS a, date_trunc('{grid}', max(date)) AS b FROM ({rows}))) g
+LEFT JOIN (SELECT municipality, date_trunc('{grid}', date) AS period_start, CAST(avg(CAST(pm2_5 AS DECIMAL(38, 10))) AS DOUBLE) AS value
+           FROM ({rows}) GROUP BY 1, 2) v
+  ON g.municipality IS NOT DISTINCT FROM v.municipality AND g.period_start = v.period_start"""
+
+
+RESAMPLE_GRIDS_SQL = " UNION ALL ".join([_grid_sql("hour", METRICS_SQL), _grid_sql("month", HISTORY_SQL), _grid_sql("year", HISTORY_SQL)])

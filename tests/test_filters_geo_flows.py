@@ -250,3 +250,12 @@ def test_drop_repeats_matches_window_on_hot_and_disordered_groups(spark):
     got = sorted(r["message_id"] for r in drop_repeats(df, 600).collect())
     exact = _drop_repeats_by_window(df, 600).filter("NOT _repeat")
     assert got == sorted(r["message_id"] for r in exact.collect())
+
+
+def test_stored_paths_are_decoded(spark):
+    from sensorlens.plans.spatial import decode_paths
+    rows = [(1, "polyline", "_p~iF~ps|U_ulLnnqC_mqNvxq`@"), (2, "json", "[[-120.2, 38.5], [-120.95, 40.7]]"), (3, "polyline", ""), (4, "json", "[]"),
+            (5, "polyline", "_p~"), (6, "polyline", "not a line"), (7, "json", "{"), (8, "other", "[[1, 2]]"), (9, "json", None), (10, None, "??"), (11, "polyline", "????")]
+    got = decode_paths(spark.createDataFrame(rows, "k int, encoding string, path string"), ("k",)).orderBy("k", "vertex_no").collect()
+    assert [(r.k, r.vertex_no, r.lat, r.lon) for r in got] == [
+        (1, 0, 38.5, -120.2), (1, 1, 40.7, -120.95), (1, 2, 43.252, -126.453), (2, 0, 38.5, -120.2), (2, 1, 40.7, -120.95), (11, 0, 0.0, 0.0), (11, 1, 0.0, 0.0)]

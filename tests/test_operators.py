@@ -186,3 +186,27 @@ def test_rolling_weighted(spark):
     out = S.rolling_weighted(df, ["k"], "t", "v", [1.0, 2.0, 3.0], "w").orderBy("t").collect()
     assert [r["w"] for r in out][:2] == [None, None]
     assert out[2]["w"] == pytest.approx((0 + 2 * 1 + 3 * 2) / 6)
+
+
+def test_values_equal_to_a_whisker_are_not_beyond_it(spark):
+    from sensorlens.operators.aggregates import percentile_whiskers
+    values = [0.1] * 3 + [0.07 * n for n in range(1, 48)] + [99.99]  # 51 values: the percentiles fall on values
+    df = spark.createDataFrame([("a", round(v, 2)) for v in values] + [(None, 5.0), ("empty", None)], "g string, v double")
+    whiskers, beyond = percentile_whiskers(df, ["g"], "v", {"all": (0, 100), "2/98": (2, 98)})
+    got = {(r.g, r.whisker): (r.whisker_low, r.whisker_high) for r in whiskers.collect()}
+    assert got == {("a", "all"): (0.07, 99.99), ("a", "2/98"): (0.1, 3.29), (None, "all"): (5.0, 5.0), (None, "2/98"): (5.0, 5.0)}
+    assert sorted((r.g, r.whisker, r.v, r.readings) for r in beyond.collect()) == [("a", "2/98", 0.07, 1), ("a", "2/98", 99.99, 1)]
+
+
+def test_resampling_to_periods(spark):
+    import datetime as dt
+
+    from sensorlens.operators.series import resample
+    at = lambda *t: dt.datetime(2025, *t)
+    rows = [("a", at(11, 3), 2.0), ("a", at(11, 9), 4.0), ("b", at(12, 31), None), ("b", at(10, 1), 1.0), ("b", None, 9.0)]
+    df = spark.createDataFrame(rows, "k string, t timestamp, v double")
+    got = {(r.k, r.period_start.month): (r.value, r.value_ffill, r.value_bfill) for r in resample(df, ["k"], "t", "v", "month").collect()}
+    assert got == {("a", 10): (None, None, 3.0), ("a", 11): (3.0, 3.0, 3.0), ("a", 12): (None, 3.0, None),
+                   ("b", 10): (1.0, 1.0, 1.0), ("b", 11): (None, 1.0, None), ("b", 12): (None, 1.0, None)}
+    assert resample(df, ["k"], "t", "v", "quarter").count() == 2 and resample(df, ["k"], "t", "v", "day").count() == 2 * 92
+    assert resample(df.limit(0), ["k"], "t", "v", "hour").count() == 0
