@@ -33,7 +33,7 @@ QUOTE = 60
 EDIT_RATE = 0.06
 
 #: Benchmark characters that one pass over the documents looks for; more take further passes.
-BLOCK_CHARS = 5_000_000
+BLOCK_CHARS = 500_000
 #: Document characters scanned at a time.
 PART = 1_000_000
 _OVERLAP = 2 * PASSAGE
@@ -187,14 +187,15 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
               "passages long, least_edits long")
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS)
     result = spark.createDataFrame([], schema)
+    id_type = benchmark.select("item_id").limit(0).toArrow().schema.types[0]
     for block in range(blocks):
         part = [tuple(row) for row in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
         if part:
-            result = result.union(_search(docs, spark.sparkContext.broadcast(part), schema))
+            result = result.union(_search(docs, spark.sparkContext.broadcast(part), id_type, schema))
     return result
 
 
-def _search(docs: DataFrame, items, schema: str) -> DataFrame:
+def _search(docs: DataFrame, items, id_type: pa.DataType, schema: str) -> DataFrame:
     def work(batches):
         index = PassageIndex(items.value)
         for batch in batches:
@@ -202,10 +203,9 @@ def _search(docs: DataFrame, items, schema: str) -> DataFrame:
             columns = list(zip(*found)) or [()] * 6
             ids = batch.column(0).take(pa.array(columns[0], pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(columns[1], item_kind), *(pa.array(c, pa.int64()) for c in columns[2:])],
+                [ids, pa.array(columns[1], id_type), *(pa.array(c, pa.int64()) for c in columns[2:])],
                 names=["doc_id", "item_id", "start_char", "end_char", "passages", "least_edits"])
 
-    item_kind = pa.array([items.value[0][0]]).type
     return docs.select("doc_id", "text").mapInArrow(work, schema)
 
 

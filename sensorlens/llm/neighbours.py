@@ -9,7 +9,7 @@ an answer; where the nearest lists hold too few, it scans all. Lists are scanned
 queries of a list, so no task holds more than one block of either however popular a place is.
 
 Every usable vector is indexed. Of exactly equal vectors only as many as can appear in an answer
-are stored: those with the smallest ids. Vectors that are null or zero, hold null or non-finite
+are stored: those with the smallest ids. Repeated rows count once. Vectors that are null or zero, hold null or non-finite
 components, or have another length than most take no part, nor do rows without an id. With fewer
 candidates than asked for, all of them are returned.
 """
@@ -115,7 +115,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, settings:
     spark = vectors.sparkSession
     rows = _usable(vectors)
     same = Window.partitionBy("vector").orderBy("vec_id")
-    stored = written(rows.withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1).drop("n"), "vectors")
+    firsts = rows.withColumn("n", F.dense_rank().over(same)).where(F.col("n") <= k + 1)
+    stored = written(firsts.withColumn("n", F.lag("vec_id").over(same)).where("n IS NULL OR n <> vec_id").drop("n"), "vectors")  # each row once
     asked = rows.where(queries)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     count, longest = stored.agg(F.count("*"), F.max(norm)).first()

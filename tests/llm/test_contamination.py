@@ -79,3 +79,13 @@ def test_short_items_take_part(spark):
     docs = spark.createDataFrame([(1, "He asked: who lit the lamps? Nobody knew.")], "doc_id long, text string")
     bench = spark.createDataFrame([(9, "Who lit the lamps?")], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in c.shared_passages(docs, bench).collect()] == [(1, 9)]
+
+
+def test_item_ids_of_any_kind_and_null(spark):
+    text = "The harbour master wrote down every ship that passed the old lighthouse before noon."
+    docs = spark.createDataFrame([(1, f"Before. {text} After.")], "doc_id int, text string")
+    for kind, ids in (("int", [None, 7]), ("string", [None, "a"])):
+        bench = spark.createDataFrame([(i, text) for i in ids], f"item_id {kind}, text string").coalesce(1)
+        got = c.shared_passages(docs, bench)
+        assert got.schema["item_id"].dataType == bench.schema["item_id"].dataType
+        assert {r.item_id for r in got.collect()} == set(ids)

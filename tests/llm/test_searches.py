@@ -155,3 +155,12 @@ def test_small_groups_have_all_neighbours(spark):
     for settings in (neighbours.IndexSettings(list_size=10), neighbours.IndexSettings(list_size=10, probes=1)):
         found = neighbours.nearest_vectors(table, F.col("vec_id") % 20 == 0, settings=settings).groupBy("query_id").count().collect()
         assert [r["count"] for r in found] == [20] * 30
+
+
+def test_repeated_rows_cost_no_neighbours(spark):
+    rng = np.random.default_rng(6)
+    rows = [(n, v.tolist()) for n, v in enumerate(rng.normal(size=(200, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    once, thrice = (sorted(tuple(r) for r in neighbours.nearest_vectors(df, F.col("vec_id") % 20 == 0).collect())
+                    for df in (table, table.union(table).union(table)))
+    assert len(once) == 200 and [r[:3] for r in once] == [r[:3] for r in thrice]
