@@ -31,9 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Characters of chunks (and 32 for each chunk) that a worker remembers before it starts afresh; this
 #: bounds its memory only.
-REMEMBERED = 8_000_000
+REMEMBERED = 24_000_000
 #: Bytes of texts, or of ids, that a worker takes up at a time.
-PART_BYTES = 4_000_000
+PART_BYTES = 8_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -100,7 +100,8 @@ class MergeReplay:
         note(np.arange(total))
         while queue:
             rank = heapq.heappop(queue)
-            places = np.unique(np.concatenate(index.pop(rank)))
+            places = np.sort(np.concatenate(index.pop(rank)))
+            places = places[np.append(True, places[1:] != places[:-1])]
             places = places[self._ranks_of(symbols[places], symbols[after[places]]) == rank]
             if not len(places):
                 continue  # earlier merges have taken these symbols
@@ -163,12 +164,15 @@ class TextCodec:
             else:
                 first, *chunks = text.split(" ")
                 rows.append((self.split(first), chunks))
-        new = list(set().union(*(chunks for _, chunks in rows)) - self.chunks.keys())
-        cut = [self.split(" " + chunk) for chunk in new]
-        self._learn_pieces([*(start for start, _ in rows), *cut])
+        new = set().union(*(chunks for _, chunks in rows)) - self.chunks.keys()
+        words = [chunk for chunk in new if chunk.isalpha()]  # each is a single piece
+        other = list(new.difference(words))
+        spaced, cut = [" " + word for word in words], [self.split(" " + chunk) for chunk in other]
+        self._learn_pieces([spaced, *(start for start, _ in rows), *cut])
         self.held += sum(len(part) + 32 for parts in (new, *(start for start, _ in rows)) for part in parts)
         ids_of = self.pieces.__getitem__
-        self.chunks.update((chunk, b"".join(map(ids_of, pieces))) for chunk, pieces in zip(new, cut))
+        self.chunks.update(zip(words, map(ids_of, spaced)))
+        self.chunks.update((chunk, b"".join(map(ids_of, pieces))) for chunk, pieces in zip(other, cut))
         chunk_ids = self.chunks.__getitem__
         return [b"".join([*map(ids_of, start), *map(chunk_ids, chunks)]) for start, chunks in rows]
 
