@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Characters of chunks (and 32 for each chunk) that a worker remembers before it starts afresh; this
 #: bounds its memory only.
-REMEMBERED = 24_000_000
+REMEMBERED = 12_000_000
 #: Bytes of texts, or of ids, that a worker takes up at a time.
 PART_BYTES = 8_000_000
 
