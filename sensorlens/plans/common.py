@@ -42,17 +42,6 @@ def place_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "place_codes").select("iso_code", "municipality")
 
 
-def spread_for_decoding(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields fewer partitions.
-
-    A large topic already arrives in many more splits than cores, so it is left as it is
-    (no extra shuffle); a small file with few row groups would otherwise decode on a few
-    cores only.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _fingerprint(data_dir: str, names: tuple[str, ...]) -> tuple:
     parts = []
     for name in names:
@@ -78,7 +67,8 @@ def stored(spark: SparkSession, data_dir: str, name: str, inputs: tuple[str, ...
 
 
 def _decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = spread_for_decoding(raw_messages(spark, data_dir).select("message_id", "received_at", "value"))
+    # A file can be read only in its row groups, which may be few, so the messages are dealt out first.
+    raw = raw_messages(spark, data_dir).select("message_id", "received_at", "value").repartition("message_id")
     return parse_messages(raw, ("message_id", "received_at")).readings
 
 
