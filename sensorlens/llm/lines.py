@@ -27,21 +27,8 @@ from sensorlens.llm.storage import written
 SHORTEST = 20
 #: From so many characters on, so many edits link two lines.
 EDITS = ((20, 1), (40, 2), (60, 3), (80, 4))
-#: Characters whose counts are compared before lines are (a space stands for the word count).
-_COUNTED = "etan "
-_COUNT_BITS = 6
-
-
-def _segments(size: Column, max_edits: int) -> list[tuple[Column, Column]]:
-    """Start (from 1) and length of each segment of a line of ``size`` characters."""
-    parts = max_edits + 1
-    short = F.floor(size / parts).cast("int")
-    longer = size - short * parts  # so many segments, the last ones, are longer by one
-    out = []
-    for n in range(parts):
-        before = F.greatest(F.lit(0), longer - (parts - n))
-        out.append((1 + n * short + before, short + (longer >= parts - n).cast("int")))
-    return out
+#: Characters whose counts are compared before lines are.
+_COUNTED = "abcdefghijklmnopqrstuvwxyz ,."
 
 
 def _front(size: Column, max_edits: int) -> Column:
@@ -51,30 +38,32 @@ def _front(size: Column, max_edits: int) -> Column:
     return size - size % step
 
 
-def _entries(line: Column, size: Column, front: Column, max_edits: int, moved: bool) -> list[Column]:
-    """Hashes of the segments of a line, or if ``moved``, of the substrings that may be segments
-    of a linked line of equal or smaller size."""
-    out = []
-    for n, (start, length) in enumerate(_segments(front, max_edits)):
-        for shift in range(-min(n, max_edits - n), n + 1) if moved else [0]:
-            at = start + shift
-            entry = F.xxhash64(F.lit(max_edits), F.lit(n), front, F.substring(line, at, length))
-            out.append(F.when((at >= 1) & (at + length - 1 <= size), entry))
-    return out
+def _places(max_edits: int, moved: bool) -> Column:
+    """The segments of a line, each (number, shift); if ``moved``, all shifts at which a linked line
+    of equal or smaller size may hold it."""
+    return F.array(*(F.struct(F.lit(n).alias("segment"), F.lit(shift).alias("shift")) for n in range(max_edits + 1)
+                     for shift in (range(-min(n, max_edits - n), n + 1) if moved else [0])))
+
+
+def _entries(cuts: DataFrame, steps: tuple[tuple[int, int], ...], moved: bool) -> DataFrame:
+    """``entry`` (the hash of a substring and its place) and ``id`` for lines with their ``cut``
+    (edits, front). Rows are made one by one, so that each costs one substring and one hash."""
+    places = reduce(lambda rest, edits: F.when(F.col("cut.edits") == edits, _places(edits, moved)).otherwise(rest),
+                    sorted({edits for _, edits in steps}), F.lit(None))
+    return cuts.select("id", "line", "size", "cut.edits", "cut.front", F.explode(places).alias("place")) \
+        .selectExpr("id", "line", "size", "edits", "front", "place.segment", "front * place.segment div (edits + 1) + place.shift AS start",
+                    "front * (place.segment + 1) div (edits + 1) + place.shift AS stop") \
+        .where("start >= 0 AND stop <= size") \
+        .selectExpr("xxhash64(edits, segment, front, substring(line, int(start + 1), int(stop - start))) AS entry", "id")
 
 
 def _letter_counts(line: Column) -> Column:
-    """How often each counted character occurs, packed into one integer; each count starts again
-    from 0 when its bits are full."""
-    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))) % (1 << _COUNT_BITS) for c in _COUNTED]
-    return reduce(lambda packed, n: F.shiftleft(packed, _COUNT_BITS).bitwiseOR(n), counts)
+    return F.array(*(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit(""))) for c in _COUNTED))
 
 
 def _counts_apart(a: Column, b: Column) -> Column:
-    """The least difference that the counts of two lines can have in all."""
-    part = lambda x, n: F.shiftright(x, n * _COUNT_BITS).bitwiseAND(F.lit((1 << _COUNT_BITS) - 1))
-    apart = lambda n: F.abs(part(a, n) - part(b, n))
-    return reduce(lambda total, n: total + F.least(apart(n), (1 << _COUNT_BITS) - apart(n)), range(len(_COUNTED)), F.lit(0))
+    """The difference that the letter counts of two lines have in all."""
+    return reduce(Column.__add__, [F.abs(F.get(a, F.lit(n)) - F.get(b, F.lit(n))) for n in range(len(_COUNTED))])
 
 
 def _with(value: Column, body) -> Column:
@@ -129,34 +118,50 @@ def _numbered_lines(docs: DataFrame, shortest: int) -> DataFrame:
     return cut.where(F.length("line") >= shortest).withColumns({"line_key": F.xxhash64("line"), "second_key": F.xxhash64(F.lit("second"), "line")})
 
 
+def _alike(a: Column, b: Column) -> Column:
+    """How many characters two texts have in common at their start, by halving steps."""
+    shorter = F.least(F.length(a), F.length(b))
+    steps = F.transform(F.sequence(F.length(F.bin(shorter)) - 1, F.lit(0), F.lit(-1)), lambda bit: F.pow(F.lit(2.0), bit).cast("int"))
+    same = lambda at, step: (at + step <= shorter) & (F.substring(a, at + 1, step) == F.substring(b, at + 1, step))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(same(at, step), at + step).otherwise(at))
+
+
+def _middles(a: Column, b: Column) -> Column:
+    """Two texts (x, y) without the start and the end they share; their edit distance stays the same."""
+    rest = lambda text, at: F.reverse(F.substring(text, at + 1, F.length(text)))
+    cut = lambda pair: _with(_alike(pair["x"], pair["y"]), lambda at: F.struct(rest(pair["x"], at).alias("x"), rest(pair["y"], at).alias("y")))
+    return _with(_with(F.struct(a.alias("x"), b.alias("y")), cut), cut)
+
+
 def linked_lines(docs: DataFrame, max_edits: int | None = None, shortest: int = SHORTEST) -> DataFrame:
     """Pairs of keys of different line texts within ``max_edits`` edits, or as many as ``EDITS``
     allows for the shorter one: line_key < other_key."""
     steps = EDITS if max_edits is None else ((shortest, max_edits),)
-    lines = written(_numbered_lines(docs, shortest).select("line_key", "line").dropDuplicates(["line_key"]), "lines")
-    sized = lines.withColumns({"size": F.length("line"), "counts": _letter_counts(F.col("line"))})
-    probes, index = [], []
-    for n, (least, edits) in enumerate(steps):
-        below = steps[n + 1][0] if n + 1 < len(steps) else 1 << 31
-        line, size = F.col("line"), F.col("size")
-        fronts = sized.where((size >= least) & (size < below + edits)).withColumns({"front": _front(size, edits), "less": _front(size - edits, edits)})
-        own = _entries(line, size, F.col("front"), edits, False)
-        near = _entries(line, size, F.col("front"), edits, True)
-        nearer = [F.when(F.col("less") != F.col("front"), e) for e in _entries(line, size, F.col("less"), edits, True)]
-        entries = lambda some: F.explode(F.array_distinct(F.array_compact(F.array(*some)))).alias("entry")
-        index.append(fronts.where(size < below).select(entries(own), F.col("line_key").alias("other_key"), size.alias("other_size"), F.col("counts").alias("other_counts")))
-        probes.append(fronts.select(entries(near + nearer), "line_key", "size", "counts"))
-    by_size = lambda size, value: reduce(lambda rest, step: F.when(size >= step[0], value(step[1])).otherwise(rest), steps, F.lit(None))
-    allowed = by_size(F.col("other_size"), F.lit)
-    near = ((F.col("size") > F.col("other_size")) | (F.col("size") == F.col("other_size")) & (F.col("line_key") < F.col("other_key"))) \
-        & (F.col("size") - F.col("other_size") <= allowed) & (_counts_apart(F.col("counts"), F.col("other_counts")) <= 2 * allowed)
-    found = reduce(DataFrame.union, probes).join(reduce(DataFrame.union, index), "entry").where(near)
-    pairs = written(found.select(F.least("line_key", "other_key").alias("line_key"), F.greatest("line_key", "other_key").alias("other_key")).distinct(), "line-pairs")
-    keys = written(pairs.select("line_key").union(pairs.select("other_key")).distinct(), "line-keys")
-    texts = written(lines.join(keys, "line_key", "left_semi"), "line-texts")
-    both = pairs.join(texts, "line_key").join(texts.select(F.col("line_key").alias("other_key"), F.col("line").alias("other")), "other_key")
-    linked = by_size(F.least(F.length("line"), F.length("other")), lambda edits: within_edits(F.col("line"), F.col("other"), edits))
-    return both.where(linked).select("line_key", "other_key")
+    ends = [*(least for least, _ in steps[1:]), 1 << 30]
+    lines = _numbered_lines(docs, shortest).select("line_key", "line").dropDuplicates(["line_key"])
+    lines = written(lines.withColumns({"size": F.length("line"), "id": F.monotonically_increasing_id()}), "lines")
+    size = F.col("size")
+    cut = lambda edits, of: F.struct(F.lit(edits).alias("edits"), _front(of, edits).alias("front"))
+    own = F.coalesce(*(F.when(size.between(least, end - 1), cut(edits, size)) for (least, edits), end in zip(steps, ends)))
+    reached = [F.when(size.between(least, end - 1 + edits), cut(edits, of)) for (least, edits), end in zip(steps, ends) for of in (size, size - edits)]
+    index = _entries(lines.select("id", "line", "size", own.alias("cut")), steps, False)
+    probes = _entries(lines.select("id", "line", "size", F.explode(F.array_distinct(F.array_compact(F.array(*reached)))).alias("cut")), steps, True)
+    found = probes.join(index.withColumnRenamed("id", "other_id"), "entry").where("id <> other_id")
+    pairs = written(found.select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")).distinct(), "line-pairs")
+    texts = written(lines.join(pairs.select("id").union(pairs.select("other_id")).distinct(), "id", "left_semi")
+                    .withColumn("counts", _letter_counts(F.col("line"))), "line-texts")
+    sketches = texts.select("id", "line_key", "size", "counts")
+    others = lambda table: table.select(*(F.col(c).alias(f"other_{c}") for c in table.columns))
+    shorter = F.least("size", "other_size")
+    allowed = reduce(lambda rest, step: F.when(shorter >= step[0], F.lit(step[1])).otherwise(rest), steps, F.lit(None))
+    close = pairs.join(sketches, "id").join(others(sketches), "other_id").withColumn("allowed", allowed) \
+        .where((F.abs(size - F.col("other_size")) <= F.col("allowed")) & (_counts_apart(F.col("counts"), F.col("other_counts")) <= 2 * F.col("allowed")))
+    both = close.select("id", "other_id", "allowed").join(texts.select("id", "line_key", "line"), "id") \
+        .join(texts.select(F.col("id").alias("other_id"), F.col("line_key").alias("other_key"), F.col("line").alias("other")), "other_id")
+    verified = lambda pair: reduce(lambda rest, edits: F.when(F.col("allowed") == edits, within_edits(pair["x"], pair["y"], edits)).otherwise(rest),
+                                   sorted({edits for _, edits in steps}), F.lit(False))
+    linked = _with(_middles(F.col("line"), F.col("other")), verified)
+    return both.where(linked).select(F.least("line_key", "other_key").alias("line_key"), F.greatest("line_key", "other_key").alias("other_key"))
 
 
 def repeated_lines(docs: DataFrame, max_edits: int | None = None, shortest: int = SHORTEST) -> DataFrame:
