@@ -74,3 +74,15 @@ def test_short_repeats_are_reported(spark):
     docs = spark.createDataFrame([(1, "Contents\n\nx"), (2, "Contents"), (3, "Content")], "doc_id long, text string")
     got = {(r.doc_id, r.line_no): (r.copies, r.links, r.first_doc_id, r.kept) for r in lines.repeated_lines(docs).collect()}
     assert got == {(1, 0): (2, 0, 1, True), (1, 2): (1, 0, 1, True), (2, 0): (2, 0, 1, True), (3, 0): (1, 0, 3, True)}
+
+
+def test_repetitive_and_long_lines_are_linked(spark):
+    long = "".join(random.Random(8).choice("abcdefgh é") for _ in range(5000))
+    texts = ["ab" * n for n in range(10, 50)] + ["a" * n for n in range(20, 60, 3)] + [long, "x" + long[1:-1] + "🙂", long[::-1], long[3:-3]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    edits = F.least(F.floor(F.least(F.length("a.text"), F.length("b.text")) / 20), F.lit(4))
+    pairs = docs.alias("a").join(docs.alias("b"), F.col("a.text") < F.col("b.text")).where(F.levenshtein("a.text", "b.text") <= edits) \
+        .select(F.xxhash64("a.text").alias("a"), F.xxhash64("b.text").alias("b"))
+    expected = {frozenset(pair) for pair in pairs.collect()}
+    assert {frozenset(pair) for pair in lines.linked_lines(docs).collect()} == expected
+    assert frozenset(r[0] for r in docs.where("doc_id IN (54, 55)").select(F.xxhash64("text")).collect()) in expected
