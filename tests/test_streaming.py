@@ -114,6 +114,21 @@ def test_history_replay_blocks(spark, small_dir):
     assert _rows(out) == _rows(lines)
 
 
+def test_history_blocks_share_files(spark):
+    from sensorlens.sources.history import HISTORY_SCHEMA
+    run = tempfile.mkdtemp(prefix="history-")
+    lines = spark.range(300, numPartitions=2).selectExpr("if(id % 7 = 0, null, 'M' || id) AS municipality", "id / 4 AS pm2_5",
+                                                         "timestamp_seconds(id) AS date")
+    jobs.write_history_blocks(lines, f"{run}/topic", 5)
+    blocks = spark.read.text(f"{run}/topic").select(F.size(F.from_json("value", "array<string>")).alias("lines"), F.input_file_name().alias("file"))
+    most, total, files = blocks.agg(F.max("lines"), F.sum("lines"), F.countDistinct("file")).first()
+    assert (most, total) == (5, 300) and files <= 30  # of 60 blocks
+    spark.createDataFrame([('{"municipality": "alone", "pm2_5": "x"}',), ("cut {",)], "value string").coalesce(1).write.mode("append").text(f"{run}/topic")
+    jobs.run_history_job(spark, f"{run}/topic", f"{run}/out", f"{run}/ckpt", files_per_batch=8).awaitTermination()
+    out = jobs.read_processed(spark, f"{run}/out", HISTORY_SCHEMA)
+    assert _rows(out) == _rows(lines.union(spark.createDataFrame([("alone", None, None), (None, None, None)], HISTORY_SCHEMA)))
+
+
 def test_alert_states_stream_equals_batch(spark):
     import datetime as dt
 
