@@ -217,3 +217,15 @@ def test_only_strict_json_counts_and_ids_keep_their_digits(spark):
     parsed = parse_messages(raw)
     assert {r.message_id: r.id for r in parsed.readings.collect()} == {n: want for n, (_, want) in enumerate(bodies) if want != "bad"}
     assert sorted(r.message_id for r in parsed.quarantine.collect()) == [7, 8]
+
+
+def test_a_body_is_decoded_once(spark, capsys):
+    # Deliberately broken bodies, made up for this test.
+    bodies = ['{"id":[1,u],"date":1}', '{"id":{"a":[1,{"id":3t}]}}', '{"id":"1","date":{"a":}}', '{"id":"1","date":5}']
+    raw = spark.createDataFrame(list(enumerate(bodies)), "message_id long, value string")
+    parsed = parse_messages(raw)
+    assert sorted(r.message_id for r in parsed.quarantine.collect()) == [0, 1, 2]
+    assert [(r.id, r.date.second) for r in parsed.readings.collect()] == [("1", 5)]
+    capsys.readouterr()
+    parsed.readings.explain()
+    assert capsys.readouterr().out.count("from_json(") == 2  # the second only where an id or a date is missing
