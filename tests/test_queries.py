@@ -142,3 +142,20 @@ def test_flagship_entry_columns(spark, small_dir):
     out = pipelines.daily_pm25_by_municipality(spark, small_dir)
     assert out.columns == ["day", "municipality", "iso_code", "avg_pm2_5", "readings"]
     assert isinstance(out.first()["day"], dt.date)
+
+
+def test_joined_readings_are_stored_in_one_pass(spark, tmp_path, monkeypatch):
+    from sensorlens.plans import common
+    folder = str(tmp_path)
+    bodies = [(n, '{"id":"%d","pm2_5":%d,"date":%d}' % (n % 4, n, 1000 * n)) for n in range(12)]
+    spark.createDataFrame(bodies, "message_id long, value string").selectExpr("message_id", "timestamp_seconds(message_id) AS received_at", "0 AS partition_no", "value") \
+        .write.parquet(f"{folder}/sensor_messages.parquet")
+    spark.createDataFrame([(1, "a", "M", 0.5, 1.5), (2, "b", None, None, None)], "id long, name string, municipality string, latitude double, longitude double") \
+        .write.parquet(f"{folder}/sensor_registry.parquet")
+    results = []
+    for before, tables in ((lambda: None, {"registered-readings"}), (lambda: common.decoded(spark, folder), {"decoded-readings", "registered-readings"})):
+        monkeypatch.setattr(common, "_STORED", {})
+        before()
+        results.append(sorted(map(str, common.enriched(spark, folder).collect())))
+        assert {key[2] for key in common._STORED} == tables
+    assert results[0] == results[1] and len(results[0]) == 6
