@@ -47,14 +47,15 @@ def _places(max_edits: int, moved: bool) -> Column:
 
 def _entries(cuts: DataFrame, steps: tuple[tuple[int, int], ...], moved: bool) -> DataFrame:
     """``entry`` (the hash of a substring and its place) and ``id`` for lines with their ``cut``
-    (edits, front). Rows are made one by one, so that each costs one substring and one hash."""
+    (edits, front). Rows are made one by one, so that each costs one substring and one hash, of which
+    48 bits are kept: there are dozens of rows to a line, and chance hits are verified anyway."""
     places = reduce(lambda rest, edits: F.when(F.col("cut.edits") == edits, _places(edits, moved)).otherwise(rest),
                     sorted({edits for _, edits in steps}), F.lit(None))
     return cuts.select("id", "line", "size", "cut.edits", "cut.front", F.explode(places).alias("place")) \
         .selectExpr("id", "line", "size", "edits", "front", "place.segment", "front * place.segment div (edits + 1) + place.shift AS start",
                     "front * (place.segment + 1) div (edits + 1) + place.shift AS stop") \
         .where("start >= 0 AND stop <= size") \
-        .selectExpr("xxhash64(edits, segment, front, substring(line, int(start + 1), int(stop - start))) AS entry", "id")
+        .selectExpr("xxhash64(edits, segment, front, substring(line, int(start + 1), int(stop - start))) & -65536L AS entry", "id")
 
 
 def _letter_counts(line: Column) -> Column:
@@ -133,6 +134,17 @@ def _middles(a: Column, b: Column) -> Column:
     return _with(_with(F.struct(a.alias("x"), b.alias("y")), cut), cut)
 
 
+def _perhaps_among(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``id`` is in ``ids``, and a few others: a bitmap of a fixed 8 MB
+    tells most of the rest apart before their texts are shuffled."""
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 26)) + 1
+    bitmap = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    byte = F.conv(F.hex(F.expr("substring(bits, int(at div 8) + 1, 1)")), 16, 10).cast("int")
+    return table.withColumns({"part": F.bitmap_bucket_number(place), "at": F.bitmap_bit_position(place)}).join(F.broadcast(bitmap), "part") \
+        .where(F.getbit(byte, (F.col("at") % 8).cast("int")) == 1) \
+        .select(table.columns)
+
+
 def linked_lines(docs: DataFrame, max_edits: int | None = None, shortest: int = SHORTEST) -> DataFrame:
     """Pairs of keys of different line texts within ``max_edits`` edits, or as many as ``EDITS``
     allows for the shorter one: line_key < other_key."""
@@ -148,7 +160,8 @@ def linked_lines(docs: DataFrame, max_edits: int | None = None, shortest: int =
     probes = _entries(lines.select("id", "line", "size", F.explode(F.array_distinct(F.array_compact(F.array(*reached)))).alias("cut")), steps, True)
     found = probes.join(index.withColumnRenamed("id", "other_id"), "entry").where("id <> other_id")
     pairs = written(found.select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")).distinct(), "line-pairs")
-    texts = written(lines.join(pairs.select("id").union(pairs.select("other_id")).distinct(), "id", "left_semi")
+    paired = pairs.select("id").union(pairs.select("other_id")).distinct()
+    texts = written(_perhaps_among(lines, paired).join(paired, "id")
                     .withColumn("counts", _letter_counts(F.col("line"))), "line-texts")
     sketches = texts.select("id", "line_key", "size", "counts")
     others = lambda table: table.select(*(F.col(c).alias(f"other_{c}") for c in table.columns))

@@ -86,3 +86,13 @@ def test_repetitive_and_long_lines_are_linked(spark):
     expected = {frozenset(pair) for pair in pairs.collect()}
     assert {frozenset(pair) for pair in lines.linked_lines(docs).collect()} == expected
     assert frozenset(r[0] for r in docs.where("doc_id IN (54, 55)").select(F.xxhash64("text")).collect()) in expected
+
+
+def test_rows_without_a_partner_are_left_out_before_texts_move(spark):
+    table = spark.range(50000).select((F.col("id") * 8589934593).alias("id"), F.lit("text").alias("line"))
+    wanted = table.where("id % 100 = 0").select("id")
+    left = lines._perhaps_among(table, wanted)
+    assert left.columns == table.columns
+    assert wanted.join(left, "id", "left_anti").count() == 0
+    assert wanted.count() <= left.count() < wanted.count() + 50
+    assert lines._perhaps_among(table, wanted.limit(0)).count() == 0
