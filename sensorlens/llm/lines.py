@@ -4,8 +4,8 @@ Two lines are linked when few single-character edits lie between them: as many a
 for the shorter one. The front of a line, rounded down to one of a few sizes, is cut into one
 segment more than that, so a linked line holds at least one segment unchanged, and only at places
 that the edits on either side of it allow. Those substrings are looked up in an index of segments;
-letter counts rule out most chance hits, and the rest is verified by edit distance in a band of
-``2 * edits + 1`` diagonals, each column of which is one integer.
+letter counts rule out most chance hits, and the rest is verified by edit distance. For long lines it
+is walked in a band of ``2 * edits + 1`` diagonals, each column of which is one integer.
 
 Of equal and linked lines the first stays (smallest doc_id, then line number): a line goes if it
 repeats an earlier line or is linked to a text that occurs earlier. Lines shorter than
@@ -27,6 +27,8 @@ from sensorlens.llm.storage import written
 SHORTEST = 20
 #: From so many characters on, so many edits link two lines.
 EDITS = ((20, 1), (40, 2), (60, 3), (80, 4))
+#: Up to so many characters Spark's own edit distance is faster; its time grows with their square.
+LONG = 2000
 #: Characters whose counts are compared before lines are.
 _COUNTED = "abcdefghijklmnopqrstuvwxyz ,."
 
@@ -134,6 +136,14 @@ def _middles(a: Column, b: Column) -> Column:
     return _with(_with(F.struct(a.alias("x"), b.alias("y")), cut), cut)
 
 
+def _linked(a: Column, b: Column, allowed: Column, limits: set[int]) -> Column:
+    """Whether at most ``allowed`` edits, one of ``limits``, turn ``a`` into ``b``."""
+    walked = lambda pair: reduce(lambda rest, edits: F.when(allowed == edits, within_edits(pair["x"], pair["y"], edits)).otherwise(rest),
+                                 sorted(limits), F.lit(False))
+    return F.when(F.greatest(F.length(a), F.length(b)) <= LONG, F.call_function("levenshtein", a, b, allowed) >= 0) \
+        .otherwise(_with(_middles(a, b), walked))
+
+
 def _perhaps_among(table: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``table`` whose ``id`` is in ``ids``, and a few others: a bitmap of a fixed 8 MB
     tells most of the rest apart before their texts are shuffled."""
@@ -171,9 +181,7 @@ def linked_lines(docs: DataFrame, max_edits: int | None = None, shortest: int =
         .where((F.abs(size - F.col("other_size")) <= F.col("allowed")) & (_counts_apart(F.col("counts"), F.col("other_counts")) <= 2 * F.col("allowed")))
     both = close.select("id", "other_id", "allowed").join(texts.select("id", "line_key", "line"), "id") \
         .join(texts.select(F.col("id").alias("other_id"), F.col("line_key").alias("other_key"), F.col("line").alias("other")), "other_id")
-    verified = lambda pair: reduce(lambda rest, edits: F.when(F.col("allowed") == edits, within_edits(pair["x"], pair["y"], edits)).otherwise(rest),
-                                   sorted({edits for _, edits in steps}), F.lit(False))
-    linked = _with(_middles(F.col("line"), F.col("other")), verified)
+    linked = _linked(F.col("line"), F.col("other"), F.col("allowed"), {edits for _, edits in steps})
     return both.where(linked).select(F.least("line_key", "other_key").alias("line_key"), F.greatest("line_key", "other_key").alias("other_key"))
 
 

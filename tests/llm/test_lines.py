@@ -30,6 +30,17 @@ def test_verification_equals_edit_distance(spark):
         assert wrong.count() == 0
 
 
+def test_short_and_long_lines_are_verified_alike(spark, monkeypatch):
+    rng = random.Random(2)
+    texts = ["".join(rng.choice("abc é🙂") for _ in range(rng.randint(0, 60))) for _ in range(400)]
+    pairs = spark.createDataFrame([(t, _changed(rng, t, rng.randint(0, 6)), rng.randint(1, 4)) for t in texts], "a string, b string, k int")
+    expected = pairs.where(F.levenshtein("a", "b") <= F.col("k")).count()
+    for long in (0, 30, 2000):
+        monkeypatch.setattr(lines, "LONG", long)
+        linked = lines._linked(F.col("a"), F.col("b"), F.col("k"), {1, 2, 3, 4})
+        assert pairs.where(linked & (F.levenshtein("a", "b") <= F.col("k"))).count() == pairs.where(linked).count() == expected > 100
+
+
 def test_links_equal_all_pairs(spark):
     rng = random.Random(6)
     texts = []
